@@ -76,3 +76,178 @@ def mart_daily_generation_mix(spark: SparkSession, source_dir: str) -> DataFrame
 def mart_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily forecast-accuracy mart, built with its upstream models and checked."""
     return star_schema(spark, source_dir).mart_forecast_accuracy
+
+
+# -- analyses over the facts -------------------------------------------------------------------
+def _intensity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridmetrics.plans.analytics import distinct_intensity_rows
+    s = star_schema(spark, source_dir, persist=False)
+    return distinct_intensity_rows(s.stg_national_intensity, s.stg_regional)
+
+
+def _generation_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridmetrics.plans.analytics import distinct_generation_rows
+    s = star_schema(spark, source_dir, persist=False)
+    return distinct_generation_rows(s.stg_generation, s.stg_regional)
+
+
+def hourly_intensity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean forecast per region, half-hour slot and weekday-or-weekend."""
+    from gridmetrics.plans import analytics
+    return analytics.hourly_intensity_profile(_intensity_rows(spark, source_dir))
+
+
+def monthly_intensity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly intensity per region."""
+    from gridmetrics.plans import analytics
+    return analytics.monthly_intensity_summary(_intensity_rows(spark, source_dir))
+
+
+def intensity_grouping_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and mean forecast by region, index, both and overall."""
+    from gridmetrics.plans import analytics
+    return analytics.intensity_grouping_sets(_intensity_rows(spark, source_dir))
+
+
+def intensity_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact forecast percentiles per region and month."""
+    from gridmetrics.plans import analytics
+    return analytics.intensity_percentiles(_intensity_rows(spark, source_dir))
+
+
+def forecast_bias_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National forecast error by half-hour slot."""
+    from gridmetrics.plans import analytics
+    return analytics.forecast_bias_by_hour(_intensity_rows(spark, source_dir))
+
+
+def greenest_window_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lowest-mean three-hour window per region and day."""
+    from gridmetrics.plans import analytics
+    return analytics.greenest_window_per_day(_intensity_rows(spark, source_dir))
+
+
+def index_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Index band changes between consecutive periods per region."""
+    from gridmetrics.plans import analytics
+    return analytics.index_transition_counts(_intensity_rows(spark, source_dir))
+
+
+def low_carbon_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest low-carbon run per region and day."""
+    from gridmetrics.plans import series
+    return series.low_carbon_streaks(_intensity_rows(spark, source_dir))
+
+
+def monthly_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly forecast-accuracy roll-up over fact rows with an actual."""
+    from gridmetrics.plans import analytics
+    s = star_schema(spark, source_dir, persist=False)
+    return analytics.monthly_forecast_accuracy(s.fct_half_hourly_intensity)
+
+
+def daily_renewable_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily renewable share per region."""
+    from gridmetrics.plans import analytics
+    return analytics.daily_renewable_share(_generation_rows(spark, source_dir))
+
+
+def mix_sum_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods whose fuel shares do not sum to about 100."""
+    from gridmetrics.plans import analytics
+    return analytics.mix_sum_deviation(_generation_rows(spark, source_dir))
+
+
+def fuel_share_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per period and region, one share column per standard fuel."""
+    from gridmetrics.plans import analytics
+    s = star_schema(spark, source_dir, persist=False)
+    return analytics.fuel_share_pivot(s.stg_generation, s.stg_regional)
+
+
+def daily_top_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fuel with the largest mean daily share per region and day."""
+    from gridmetrics.plans import analytics
+    return analytics.daily_top_fuel(star_schema(spark, source_dir, persist=False).mart_daily_generation_mix)
+
+
+def rolling_7day_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing seven-day mean of the daily mean forecast per region."""
+    from gridmetrics.plans import analytics
+    return analytics.rolling_7day_intensity(star_schema(spark, source_dir, persist=False).mart_daily_intensity)
+
+
+def region_daily_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regions ranked each day by mean forecast, cleanest first."""
+    from gridmetrics.plans import analytics
+    return analytics.region_daily_rank(star_schema(spark, source_dir, persist=False).mart_daily_intensity)
+
+
+def regional_spread_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleanest and dirtiest region each day against the national mean."""
+    from gridmetrics.plans import analytics
+    return analytics.regional_spread_daily(star_schema(spark, source_dir, persist=False).mart_daily_intensity)
+
+
+def _national_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridmetrics.plans import series
+    return series.national_periods(star_schema(spark, source_dir, persist=False).stg_national_intensity)
+
+
+def actual_gap_interpolation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National actuals with gaps filled by straight-line interpolation in time."""
+    from gridmetrics.plans import series
+    return series.actual_gap_interpolation(_national_periods(spark, source_dir))
+
+
+def ewma_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exponentially smoothed national forecast."""
+    from gridmetrics.plans import series
+    return series.ewma_intensity(_national_periods(spark, source_dir))
+
+
+def dim_region_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity interval of every region name pair."""
+    from gridmetrics.plans import dimensions
+    return dimensions.dim_region_history(read_raw_tables(spark, source_dir)["raw_regional"])
+
+
+# -- reports on the loaded history ---------------------------------------------------------------
+def coverage_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, periods and regions loaded per table and batch day."""
+    from gridmetrics.plans import reports
+    return reports.coverage_calendar(read_raw_tables(spark, source_dir))
+
+
+def out_of_day_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded rows whose period starts on another day than their batch."""
+    from gridmetrics.plans import reports
+    return reports.out_of_day_records(read_raw_tables(spark, source_dir))
+
+
+def duplicate_periods_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National periods loaded more than once."""
+    from gridmetrics.plans import reports
+    return reports.duplicate_periods_report(read_raw_tables(spark, source_dir)["raw_national_intensity"])
+
+
+def missing_periods_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected half-hours missing per dataset, region and day."""
+    from gridmetrics.plans import reports
+    return reports.missing_periods_report(read_raw_tables(spark, source_dir))
+
+
+def latest_national_batch(raw_national: DataFrame):
+    """The last batch day loaded nationally (a scalar, for scheduling a run after it)."""
+    from pyspark.sql import functions as F
+    return raw_national.agg(F.max("batch_date")).first()[0]
+
+
+def freshness_gate(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Freshness gate for a run date; by default the day after the last national batch."""
+    from datetime import timedelta
+    from gridmetrics.plans import reports
+    raw = read_raw_tables(spark, source_dir)["raw_national_intensity"]
+    if run_date is None:
+        run_date = latest_national_batch(raw) + timedelta(days=1)
+    return reports.freshness_gate(raw, run_date)

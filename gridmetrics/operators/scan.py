@@ -1,0 +1,63 @@
+"""Prefix scans across an ordered index without gathering a series into one task.
+
+Sequential logic (a smoothed value, the last known reading, the end of a
+run) is split in two levels: windows bounded to one day do the work inside a
+day, and a day-level summary carries state from day to day.  That carry is a
+prefix scan of an associative operator, computed here by recursive doubling:
+after round k each row holds the combination of the 2^k rows up to it, so
+log2(n) equi-joins finish the scan.  Each round is checkpointed to cut the
+lineage, which would otherwise double per round.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridmetrics.session import shared_dir
+
+
+def prefix_scan(df: DataFrame, keys: Sequence[str], index: str, values: Sequence[str],
+                combine: Callable[[dict[str, Column], dict[str, Column]], dict[str, Column]],
+                identity: dict[str, Column], reverse: bool = False,
+                checkpoint: bool = True) -> DataFrame:
+    """Inclusive prefix scan of `values` along integer `index` within each `keys` group.
+
+    `combine(earlier, later)` merges two partial results (each a dict of
+    Columns keyed by value name) and must be associative.  Missing index
+    positions count as `identity`.  With reverse=True the scan runs from the
+    highest index down (a suffix scan).
+    """
+    keys = list(keys)
+    if checkpoint:
+        shared_dir(df.sparkSession)
+    sign = -1 if reverse else 1
+    cur = df.select(*keys, (F.col(index) * sign).alias("__i"), *values)
+    # Every index between a group's first and last becomes a row, missing ones as identity,
+    # so that the scan's output can be looked up at any position of the group.
+    ranges = cur.groupBy(*keys).agg(F.min("__i").alias("__lo"), F.max("__i").alias("__hi"))
+    widest = ranges.agg(F.max(F.col("__hi") - F.col("__lo")).alias("span")).first()
+    if widest is None or widest["span"] is None:
+        return df.select(*keys, index, *values).limit(0)
+    span = int(widest["span"])
+    dense = ranges.select(*keys, F.explode(F.sequence("__lo", "__hi")).alias("__i"))
+    cur = dense.join(cur, keys + ["__i"], "left") if keys else dense.join(cur, "__i", "left")
+    cur = cur.select(*keys, "__i", *[F.coalesce(F.col(v), identity[v]).alias(v) for v in values])
+    step = 1
+    while step <= span:
+        prev = cur.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
+                          (F.col("__i") + step).alias("__j"),
+                          *[F.col(v).alias(f"__p_{v}") for v in values])
+        cond = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys] + [F.col("__i") == F.col("__j")]
+        joined = cur.join(prev, on=[c for c in cond], how="left")
+        matched = F.col("__j").isNotNull()
+        earlier = {v: F.when(matched, F.col(f"__p_{v}")).otherwise(identity[v]) for v in values}
+        later = {v: F.col(v) for v in values}
+        merged = combine(earlier, later)
+        cur = joined.select(*keys, "__i", *[merged[v].alias(v) for v in values])
+        if checkpoint:
+            cur = cur.checkpoint(eager=True)
+        step *= 2
+    return cur.select(*keys, (F.col("__i") * sign).alias(index), *values)
