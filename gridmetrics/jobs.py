@@ -251,3 +251,180 @@ def freshness_gate(spark: SparkSession, source_dir: str, run_date=None) -> DataF
     if run_date is None:
         run_date = latest_national_batch(raw) + timedelta(days=1)
     return reports.freshness_gate(raw, run_date)
+
+
+# -- the fetched feed ---------------------------------------------------------------------------
+def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    from gridmetrics.sources.tables import read_table
+    return read_table(spark, source_dir, "feed_responses")
+
+
+def latest_fetch_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetch counts and the chosen fetch per dataset, day and region group."""
+    from gridmetrics.plans import ingest
+    return ingest.latest_fetch_per_day(_feed(spark, source_dir))
+
+
+def fetch_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily fetch outcomes per dataset."""
+    from gridmetrics.plans import ingest
+    return ingest.fetch_outcome_summary(_feed(spark, source_dir))
+
+
+def ingest_feed_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-zone records of each day's chosen fetch, written per day and read back."""
+    from gridmetrics.plans.pipeline import FeedPipeline
+    p = FeedPipeline(spark, run_dir(spark, "zones"))
+    raw = p.ingest(_feed(spark, source_dir))
+    return raw.select("dataset", "batch_date", "region_group", "position", "from_text", "record")
+
+
+def _records(spark: SparkSession, source_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    from gridmetrics.plans import ingest
+    return ingest.day_records(ingest.chosen_fetches(_feed(spark, source_dir))).select(
+        "dataset", "batch_date", "region_group", "position", "element")
+
+
+def validate_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid national intensity records with coerced values."""
+    from gridmetrics.plans import validation
+    return validation.validate(_records(spark, source_dir), "national_intensity")
+
+
+def validate_generation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid national mix records with coerced values."""
+    from gridmetrics.plans import validation
+    return validation.validate(_records(spark, source_dir), "national_generation_mix")
+
+
+def validate_regional(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid regional records with coerced values."""
+    from gridmetrics.plans import validation
+    return validation.validate(_records(spark, source_dir), "regional_intensity_generation_mix")
+
+
+def rejected_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw record that fails validation, with position and reason."""
+    from gridmetrics.plans import validation
+    return validation.rejected(_records(spark, source_dir))
+
+
+def flatten_generation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid national mix records as one row per period and fuel item."""
+    from gridmetrics.plans import flatten, validation
+    return flatten.flatten_generation(validation.validate(_records(spark, source_dir),
+                                                         "national_generation_mix"))
+
+
+def validate_raw_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest, then validate every stored raw day into the validated zone; kept of total per day."""
+    from gridmetrics.plans.pipeline import FeedPipeline, feed_range
+    feed = _feed(spark, source_dir)
+    p = FeedPipeline(spark, run_dir(spark, "zones"))
+    p.ingest(feed)
+    a, b = feed_range(feed)
+    return p.validate(a, b)
+
+
+def stage_validated_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest, validate and stage every day; staged rows per dataset, day and group."""
+    from gridmetrics.plans.pipeline import FeedPipeline, feed_range
+    feed = _feed(spark, source_dir)
+    p = FeedPipeline(spark, run_dir(spark, "zones"))
+    p.ingest(feed)
+    a, b = feed_range(feed)
+    p.validate(a, b)
+    return p.stage(a, b)
+
+
+def feed_load_time(feed: DataFrame):
+    """A load time after the last fetch, so reloaded rows sort after everything fetched."""
+    from datetime import timedelta
+    from pyspark.sql import functions as F
+    last = feed.agg(F.max("fetched_at")).first()[0]
+    return last + timedelta(hours=1)
+
+
+def load_raw_tables(spark: SparkSession, source_dir: str, loaded_at=None) -> DataFrame:
+    """Reload the raw tables from the whole feed; returns raw_regional after the reload."""
+    from gridmetrics.plans.pipeline import FeedPipeline, feed_range
+    feed = _feed(spark, source_dir)
+    loaded_at = loaded_at or feed_load_time(feed)
+    p = FeedPipeline(spark, run_dir(spark, "zones"))
+    p.ingest(feed)
+    a, b = feed_range(feed)
+    p.validate(a, b)
+    p.stage(a, b)
+    p.init_raw_tables(read_raw_tables(spark, source_dir))
+    p.load(a, b, loaded_at)
+    return p.raw_table("raw_regional")
+
+
+def range_run(spark: SparkSession, source_dir: str, start=None, end=None, skip_ingest=False,
+              skip_load=False, skip_transform=False) -> DataFrame:
+    """The whole chain over a date range (by default every day in the feed)."""
+    from gridmetrics.plans import pipeline
+    feed = _feed(spark, source_dir)
+    a, b = pipeline.feed_range(feed)
+    out, _ = pipeline.range_run(spark, feed, read_raw_tables(spark, source_dir), run_dir(spark, "range"),
+                                start or a, end or b, feed_load_time(feed), skip_ingest, skip_load,
+                                skip_transform)
+    return out
+
+
+def daily_run(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """The scheduled run for a run date (by default the day after the last fetched day)."""
+    from datetime import timedelta
+    from pyspark.sql import functions as F
+    from gridmetrics.plans import pipeline, reports
+    feed = _feed(spark, source_dir)
+    if run_date is None:
+        run_date = pipeline.feed_range(feed)[1] + timedelta(days=1)
+    day = run_date - timedelta(days=1)
+    root = run_dir(spark, "daily")
+    _, _ = pipeline.range_run(spark, feed, read_raw_tables(spark, source_dir), root, day, day,
+                              feed_load_time(feed), skip_transform=True)
+    p = pipeline.FeedPipeline(spark, root)
+    p.init_raw_tables(read_raw_tables(spark, source_dir))
+    raw = p.raw_tables()
+    gate = reports.freshness_gate(raw["raw_national_intensity"], run_date).first()
+    lo, hi = pipeline.widened_spine(raw)
+    models = StarSchema(spark, raw, Warehouse(spark, p.path("models")), lo, hi)
+    if not gate["passed"]:
+        raise RuntimeError(f"freshness gate failed for run date {run_date}")
+    models.build_all()
+    return (models.mart_daily_intensity.where(F.col("period_date") == F.lit(day))
+            .select("period_date", "region_id", "periods_count", "avg_forecast_intensity",
+                    "avg_actual_intensity", "actual_completeness_pct", "dominant_index"))
+
+
+def backfill_windows(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Reload history window by window (14 days) without rebuilding models; rows loaded per window."""
+    from pyspark.sql import functions as F
+    from gridmetrics.plans import pipeline
+    feed = _feed(spark, source_dir)
+    a, b = pipeline.feed_range(feed)
+    start, end = start or a, end or b
+    root = run_dir(spark, "backfill")
+    loaded_at = feed_load_time(feed)
+    rows = []
+    for ws, we in pipeline.backfill_windows(start, end):
+        out, _ = pipeline.range_run(spark, feed, read_raw_tables(spark, source_dir), root, ws, we,
+                                    loaded_at, skip_transform=True)
+        n = out.agg(F.sum("loaded")).first()[0] or 0
+        rows.append((ws, we, (we - ws).days + 1, int(n)))
+    return spark.createDataFrame(rows, "window_start date, window_end date, days int, loaded_rows bigint")
+
+
+def forecast_revision_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National forecasts and actuals of the first and last good fetch of each day."""
+    from gridmetrics.plans import revisions
+    return revisions.forecast_revision_report(_feed(spark, source_dir))
+
+
+def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All declared checks over the raw tables and every model, as failure counts."""
+    s = star_schema(spark, source_dir, run_checks=True)
+    s.build_all()
+    return s.check_report()
