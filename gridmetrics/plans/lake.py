@@ -29,9 +29,9 @@ class NothingToPublish(RuntimeError):
 
 def rename_staged_columns(staged: DataFrame) -> DataFrame:
     """Give the staged dotted and reserved column names plain names."""
-    return staged.withColumnsRenamed({
-        "from": "period_from", "to": "period_to", "intensity.forecast": "forecast_intensity",
-        "intensity.actual": "actual_intensity", "intensity.index": "intensity_index"})
+    names = {"from": "period_from", "to": "period_to", "intensity.forecast": "forecast_intensity",
+             "intensity.actual": "actual_intensity", "intensity.index": "intensity_index"}
+    return staged.select(*[F.col(f"`{c}`").alias(names.get(c, c)) for c in staged.columns])
 
 
 def national_daily(staged: DataFrame, periods_per_day: int = PERIODS_PER_DAY) -> DataFrame:
@@ -66,7 +66,7 @@ def lake_daily_intensity(spark: SparkSession, staged: DataFrame, lake_root: str)
     """Publish, then write the curated national daily mart partitioned by day; returns (mart, rows)."""
     raw_path = publish_staged(spark, staged, lake_root)
     lake_rows = spark.read.schema(staged.schema).parquet(raw_path)
-    daily = national_daily(lake_rows.select(*STAGED_NATIONAL_INTENSITY.fieldNames()))
+    daily = national_daily(lake_rows.select(*[f"`{c}`" for c in STAGED_NATIONAL_INTENSITY.fieldNames()]))
     out = f"{lake_root.rstrip('/')}/curated/mart_daily_intensity"
     obs = Observation("curated")
     (daily.observe(obs, F.count(F.lit(1)).alias("rows"))

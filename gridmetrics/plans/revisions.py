@@ -25,10 +25,12 @@ def forecast_revision_report(feed: DataFrame) -> DataFrame:
     ids = (ends.select("batch_date", F.col("first_id").alias("fetch_id"), F.lit("first").alias("which"))
            .unionByName(ends.select("batch_date", F.col("last_id").alias("fetch_id"), F.lit("last").alias("which"))))
     fetches = feed.join(ids.select("fetch_id"), "fetch_id", "left_semi")
-    recs = ingest.day_records(fetches, day_filter=False)
-    valid = (recs.where(validation.passes(NATIONAL_INTENSITY, F.col("element")))
-             .select("fetch_id", "batch_date", "position",
-                     *validation.sanitized(NATIONAL_INTENSITY, F.col("element"))))
+    recs = ingest.day_records(fetches, day_filter=False).select(
+        "dataset", "batch_date", "region_group", "position", "fetch_id", "element")
+    valid = (validation.assess(recs, NATIONAL_INTENSITY).where(F.col("reason").isNull())
+             .select("fetch_id", "batch_date", "position", "from",
+                     F.col("intensity.forecast").alias("forecast"),
+                     F.col("intensity.actual").alias("actual")))
     first_occ = (valid.groupBy("fetch_id", "batch_date", "from")
                  .agg(F.min(F.struct("position", "forecast", "actual")).alias("r")))
     tagged = first_occ.join(ids, ["fetch_id", "batch_date"])

@@ -1,9 +1,11 @@
 """Record validation of the three datasets, as Column expressions over a DataFrame of records.
 
-A record passes when every required field has the right JSON type (with the
+Each record is first read into typed fields (NULL where a field does not
+coerce), then judged on those fields, so the JSON work is done once.  A
+record passes when every required field has the right JSON type (with the
 feed's lenient number rules) and every closed value is in its set.  Passing
-records are emitted with coerced values in the declared schema; failing
-records go to quarantine with their position and the first rule they break.
+records are emitted in the declared schema; failing ones go to quarantine
+with their position and the first rule they break.
 """
 
 from __future__ import annotations
@@ -15,129 +17,129 @@ from gridmetrics.constants import INTENSITY_INDEX_VALUES, NATIONAL_GENERATION, N
 from gridmetrics.functions.jsonvalues import as_array, as_float, as_int32, as_string, get, is_json_null
 
 SHARE_MIN, SHARE_MAX = 0.0, 100.0
+KEYS = ["dataset", "batch_date", "region_group", "position"]
 
 
-# -- field rules ---------------------------------------------------------------------------------
-def _intensity_checks(obj: Column, actual_allowed: bool = True) -> list[tuple[str, Column]]:
-    forecast = as_int32(get(obj, "$.forecast"))
-    actual_raw = get(obj, "$.actual")
-    actual_ok = actual_raw.isNull() | F.coalesce(is_json_null(actual_raw), F.lit(False)) \
-        | as_int32(actual_raw).isNotNull()
-    index = as_string(get(obj, "$.index"))
-    checks = [("intensity.forecast", forecast.isNotNull()),
-              ("intensity.index", F.coalesce(index.isin(*INTENSITY_INDEX_VALUES), F.lit(False)))]
-    if actual_allowed:
-        checks.insert(1, ("intensity.actual", actual_ok))
-    return checks
+def _ok(c: Column) -> Column:
+    return F.coalesce(c, F.lit(False))
 
 
-def _intensity_value(obj: Column) -> Column:
+# -- typed reads ---------------------------------------------------------------------------------
+def _typed_intensity(obj: Column) -> Column:
     actual_raw = get(obj, "$.actual")
-    return F.struct(as_int32(get(obj, "$.forecast")).alias("forecast"),
-                    as_int32(actual_raw).alias("actual"),
-                    as_string(get(obj, "$.index")).alias("index"))
-
-
-def _mix_item_ok(item: Column) -> Column:
-    share = as_float(get(item, "$.perc"))
-    return (as_string(get(item, "$.fuel")).isNotNull()
-            & F.coalesce(share.between(SHARE_MIN, SHARE_MAX), F.lit(False)))
-
-
-def _mix_ok(mix: Column) -> Column:
-    return mix.isNotNull() & F.coalesce(F.forall(mix, lambda x: F.coalesce(_mix_item_ok(x), F.lit(False))),
-                                        F.lit(False))
+    actual = as_int32(actual_raw)
+    actual_ok = actual_raw.isNull() | _ok(is_json_null(actual_raw)) | actual.isNotNull()
+    return F.struct(as_int32(get(obj, "$.forecast")).alias("forecast"), actual.alias("actual"),
+                    actual_ok.alias("actual_ok"), as_string(get(obj, "$.index")).alias("index"))
 
 
-def _mix_value(mix: Column) -> Column:
+def _typed_mix(mix: Column) -> Column:
     return F.transform(mix, lambda x: F.struct(as_string(get(x, "$.fuel")).alias("fuel"),
                                                as_float(get(x, "$.perc")).alias("perc")))
 
 
-def _region_ok(r: Column) -> Column:
-    ok = (as_int32(get(r, "$.regionid")).isNotNull()
-          & as_string(get(r, "$.dnoregion")).isNotNull()
-          & as_string(get(r, "$.shortname")).isNotNull())
-    for _, c in _intensity_checks(get(r, "$.intensity")):
-        ok = ok & c
-    return ok & _mix_ok(as_array(r, "$.generationmix"))
-
-
-def _region_value(r: Column) -> Column:
+def _typed_region(r: Column) -> Column:
+    mix = as_array(r, "$.generationmix")
     return F.struct(as_int32(get(r, "$.regionid")).alias("regionid"),
                     as_string(get(r, "$.dnoregion")).alias("dnoregion"),
                     as_string(get(r, "$.shortname")).alias("shortname"),
-                    _intensity_value(get(r, "$.intensity")).alias("intensity"),
-                    _mix_value(as_array(r, "$.generationmix")).alias("generationmix"))
-
+                    _typed_intensity(get(r, "$.intensity")).alias("intensity"),
+                    _typed_mix(mix).alias("generationmix"))
 
-def _bounds_checks(e: Column) -> list[tuple[str, Column]]:
-    return [("from", as_string(get(e, "$.from")).isNotNull()),
-            ("to", as_string(get(e, "$.to")).isNotNull())]
 
-
-def rules(dataset: str, e: Column) -> list[tuple[str, Column]]:
-    """(field, passes) pairs of a dataset's record rules, in the order they are reported."""
+def typed_fields(dataset: str, e: Column) -> list[Column]:
+    """The record's fields read with their coercion rules (NULL where a field fails)."""
+    bounds = [as_string(get(e, "$.from")).alias("from"), as_string(get(e, "$.to")).alias("to")]
     if dataset == NATIONAL_INTENSITY:
-        return _bounds_checks(e) + [(n, c) for n, c in _intensity_checks(get(e, "$.intensity"))]
+        return bounds + [_typed_intensity(get(e, "$.intensity")).alias("intensity")]
     if dataset == NATIONAL_GENERATION:
-        return _bounds_checks(e) + [("generationmix", _mix_ok(as_array(e, "$.generationmix")))]
+        return bounds + [_typed_mix(as_array(e, "$.generationmix")).alias("generationmix")]
     if dataset == REGIONAL:
-        regions = as_array(e, "$.regions")
-        ok = regions.isNotNull() & F.coalesce(
-            F.forall(regions, lambda r: F.coalesce(_region_ok(r), F.lit(False))), F.lit(False))
-        return _bounds_checks(e) + [("regions", ok)]
+        return bounds + [F.transform(as_array(e, "$.regions"), _typed_region).alias("regions")]
     raise ValueError(f"unknown dataset {dataset}")
 
 
-def first_failure(dataset: str, e: Column) -> Column:
-    """Text naming the first rule a record breaks; NULL when it passes."""
+# -- rules on typed fields -------------------------------------------------------------------------
+def _intensity_ok(i: Column) -> Column:
+    return (i.isNotNull() & i["forecast"].isNotNull() & _ok(i["actual_ok"])
+            & _ok(i["index"].isin(*INTENSITY_INDEX_VALUES)))
+
+
+def _item_ok(m: Column) -> Column:
+    return m["fuel"].isNotNull() & _ok(m["perc"].between(SHARE_MIN, SHARE_MAX))
+
+
+def _mix_ok(mix: Column) -> Column:
+    return mix.isNotNull() & _ok(F.forall(mix, lambda m: _ok(_item_ok(m))))
+
+
+def _region_ok(r: Column) -> Column:
+    return (r["regionid"].isNotNull() & r["dnoregion"].isNotNull() & r["shortname"].isNotNull()
+            & _intensity_ok(r["intensity"]) & _mix_ok(r["generationmix"]))
+
+
+def rules(dataset: str) -> list[tuple[str, Column]]:
+    """(field, passes) pairs over the typed fields, in the order they are reported."""
+    out = [("from", F.col("from").isNotNull()), ("to", F.col("to").isNotNull())]
+    if dataset == NATIONAL_INTENSITY:
+        i = F.col("intensity")
+        out += [("intensity", i.isNotNull()), ("intensity.forecast", i["forecast"].isNotNull()),
+                ("intensity.actual", _ok(i["actual_ok"])),
+                ("intensity.index", _ok(i["index"].isin(*INTENSITY_INDEX_VALUES)))]
+    elif dataset == NATIONAL_GENERATION:
+        out += [("generationmix", _mix_ok(F.col("generationmix")))]
+    else:
+        regions = F.col("regions")
+        out += [("regions", regions.isNotNull() & _ok(F.forall(regions, lambda r: _ok(_region_ok(r)))))]
+    return out
+
+
+def _reason(dataset: str) -> Column:
     out = None
-    for name, ok in rules(dataset, e):
-        cond = ~F.coalesce(ok, F.lit(False))
+    for name, ok in rules(dataset):
+        cond = ~_ok(ok)
         out = F.when(cond, F.lit(f"invalid {name}")) if out is None else out.when(cond, F.lit(f"invalid {name}"))
     return out
 
 
-def passes(dataset: str, e: Column) -> Column:
-    out = F.lit(True)
-    for _, ok in rules(dataset, e):
-        out = out & F.coalesce(ok, F.lit(False))
-    return out
+def assess(records: DataFrame, dataset: str) -> DataFrame:
+    """Records of one dataset (variant `element`) with typed fields and `reason` (NULL when valid)."""
+    rows = records.where(F.col("dataset") == dataset)
+    extra = [c for c in rows.columns if c not in KEYS and c != "element"]
+    typed = rows.select(*KEYS, *extra, "element", *typed_fields(dataset, F.col("element")))
+    return typed.withColumn("reason", _reason(dataset))
 
 
-def sanitized(dataset: str, e: Column) -> list[Column]:
-    """The coerced fields of a passing record, in the declared schema."""
-    bounds = [as_string(get(e, "$.from")).alias("from"), as_string(get(e, "$.to")).alias("to")]
+def _sanitized(dataset: str) -> list[Column]:
+    bounds = [F.col("from"), F.col("to")]
     if dataset == NATIONAL_INTENSITY:
-        v = _intensity_value(get(e, "$.intensity"))
-        return bounds + [v["forecast"].alias("forecast"), v["actual"].alias("actual"),
-                         v["index"].alias("index")]
+        i = F.col("intensity")
+        return bounds + [i["forecast"].alias("forecast"), i["actual"].alias("actual"), i["index"].alias("index")]
     if dataset == NATIONAL_GENERATION:
-        return bounds + [_mix_value(as_array(e, "$.generationmix")).alias("generationmix")]
-    return bounds + [F.transform(as_array(e, "$.regions"), _region_value).alias("regions")]
+        return bounds + [F.col("generationmix")]
+    return bounds + [F.transform("regions", lambda r: F.struct(
+        r["regionid"].alias("regionid"), r["dnoregion"].alias("dnoregion"), r["shortname"].alias("shortname"),
+        F.struct(r["intensity"]["forecast"].alias("forecast"), r["intensity"]["actual"].alias("actual"),
+                 r["intensity"]["index"].alias("index")).alias("intensity"),
+        r["generationmix"].alias("generationmix"))).alias("regions")]
 
 
-# -- validation of record rows --------------------------------------------------------------------
-def with_verdict(records: DataFrame, dataset: str) -> DataFrame:
-    """Records of one dataset (variant `element`) with `reason` (NULL when valid)."""
-    return records.where(F.col("dataset") == dataset).withColumn(
-        "reason", first_failure(dataset, F.col("element")))
+def valid_records(assessed: DataFrame, dataset: str) -> DataFrame:
+    """Passing records of an assessed dataset in the declared schema."""
+    keys = ["batch_date", "region_group", "position"] if dataset == REGIONAL else ["batch_date", "position"]
+    return assessed.where(F.col("reason").isNull()).select(*keys, *_sanitized(dataset))
 
 
 def validate(records: DataFrame, dataset: str) -> DataFrame:
     """Passing records of one dataset with their coerced values."""
-    e = F.col("element")
-    rows = records.where((F.col("dataset") == dataset) & passes(dataset, e))
-    keys = ["batch_date", "region_group", "position"] if dataset == REGIONAL else ["batch_date", "position"]
-    return rows.select(*keys, *sanitized(dataset, e))
+    return valid_records(assess(records, dataset), dataset)
 
 
 def rejected(records: DataFrame) -> DataFrame:
     """Every record that fails its dataset's rules, with position, reason and JSON text."""
     out = None
     for ds in (NATIONAL_INTENSITY, NATIONAL_GENERATION, REGIONAL):
-        part = (with_verdict(records, ds).where(F.col("reason").isNotNull())
+        part = (assess(records, ds).where(F.col("reason").isNotNull())
                 .select("dataset", "batch_date", "region_group", "position", "reason",
                         F.to_json("element").alias("record")))
         out = part if out is None else out.unionByName(part)
@@ -146,11 +148,12 @@ def rejected(records: DataFrame) -> DataFrame:
 
 def validation_counts(records: DataFrame, chosen: DataFrame) -> DataFrame:
     """Kept of total per dataset, day and group that has a chosen fetch (empty days give 0 of 0)."""
-    verdict = F.lit(None).cast("boolean")
+    verdicts = None
     for ds in (NATIONAL_INTENSITY, NATIONAL_GENERATION, REGIONAL):
-        verdict = F.when(F.col("dataset") == ds, passes(ds, F.col("element"))).otherwise(verdict)
-    counts = (records.withColumn("ok", verdict)
-              .groupBy("dataset", "batch_date", "region_group")
+        part = assess(records, ds).select("dataset", "batch_date", "region_group",
+                                          F.col("reason").isNull().alias("ok"))
+        verdicts = part if verdicts is None else verdicts.unionByName(part)
+    counts = (verdicts.groupBy("dataset", "batch_date", "region_group")
               .agg(F.count(F.lit(1)).alias("total_records"), F.count_if("ok").alias("kept_records")))
     keys = chosen.select("dataset", "batch_date", "region_group")
     cond = [keys[k].eqNullSafe(counts[k]) for k in ("dataset", "batch_date", "region_group")]
