@@ -18,12 +18,24 @@ from gridmetrics.functions.jsonvalues import as_array, as_string, get
 GROUP_KEYS = ["dataset", "batch_date", "region_group"]
 
 
+def spread(feed: DataFrame) -> DataFrame:
+    """Spread fetches over the cluster's cores before parsing their bodies.
+
+    A response body is large (a whole day of every region in a group) and a
+    file holds few of them, so parsing straight from the scan would leave
+    most cores idle.
+    """
+    n = feed.sparkSession.sparkContext.defaultParallelism
+    return feed.repartition(n, "fetch_id")
+
+
 def classify_fetches(feed: DataFrame) -> DataFrame:
     """Feed rows with an outcome: ok, server_error, timeout or unusable.
 
     A fetch is good (ok) when its status is 200 and its body is valid JSON
     whose top level holds a 'data' array; an empty array is good.
     """
+    feed = spread(feed)
     data = as_array(F.try_parse_json("body"), "$.data")
     status = F.col("http_status")
     outcome = (F.when(status.isNull(), "timeout")
@@ -81,7 +93,7 @@ def day_records(fetches: DataFrame, day_filter: bool = True) -> DataFrame:
     'from' stay so that validation can reject them.
     """
     data = as_array(F.try_parse_json("body"), "$.data")
-    rows = fetches.select("fetch_id", *GROUP_KEYS, "fetched_at",
+    rows = spread(fetches).select("fetch_id", *GROUP_KEYS, "fetched_at",
                           F.posexplode(data).alias("position", "element"))
     from_text = as_string(get(F.col("element"), "$.from"))
     rows = rows.withColumn("from_text", from_text)

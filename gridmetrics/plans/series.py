@@ -1,8 +1,9 @@
 """Sequential measures over half-hour series: low-carbon runs, gap filling and smoothing.
 
-Work inside a day uses windows partitioned by day (at most a day of rows);
-state that crosses midnight is carried by a prefix scan over one summary row
-per day, so no task ever orders a whole series.
+Two levels: windows partitioned by day do the work inside a day (at most a
+day of rows each), and state that crosses midnight is carried by ordered
+windows over one summary row per day of a series, 48 times fewer rows than
+the half-hours themselves.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gridmetrics.constants import LOW_CARBON_INDEX_VALUES, PERIODS_PER_DAY
 from gridmetrics.functions.time import period_number
-from gridmetrics.operators.scan import prefix_scan
 
 
 def _pn(c="period_from"):
@@ -42,12 +42,11 @@ def low_carbon_streaks(rows: DataFrame, low_values=LOW_CARBON_INDEX_VALUES,
                              F.min(F.when(F.col("kind") == 1, F.col("n"))).over(w))
     day_first_end = (marks.groupBy("region_id", "day")
                      .agg(F.min(F.when(F.col("kind") == 1, F.col("n"))).alias("first_end")))
-    # Suffix scan: the first end on this day or any later day.
-    later = prefix_scan(day_first_end, ["region_id"], "day", ["first_end"],
-                        lambda a, b: {"first_end": F.least(a["first_end"], b["first_end"])},
-                        {"first_end": F.lit(None).cast("long")}, reverse=True)
-    later = later.select("region_id", (F.col("day") - 1).alias("day"),
-                         F.col("first_end").alias("end_later"))
+    # The first end on any later day, from the day summaries of the region.
+    w_later = (Window.partitionBy("region_id").orderBy("day")
+               .rowsBetween(1, Window.unboundedFollowing))
+    later = day_first_end.select("region_id", "day",
+                                 F.min("first_end").over(w_later).alias("end_later"))
     runs = (marks.where(F.col("kind") == 0)
             .join(later, ["region_id", "day"], "left")
             .select("region_id", "n",
@@ -93,16 +92,11 @@ def actual_gap_interpolation(periods: DataFrame) -> DataFrame:
     p = (p.withColumn("prev_in_day", F.max(known).over(w_before))
           .withColumn("next_in_day", F.min(known).over(w_after)))
     days = p.groupBy("day").agg(F.max(known).alias("last"), F.min(known).alias("first"))
-    struct_t = "struct<n:bigint,v:int>"
-    prior = prefix_scan(days.select("day", "last"), [], "day", ["last"],
-                        lambda a, b: {"last": F.greatest(a["last"], b["last"])},
-                        {"last": F.lit(None).cast(struct_t)})
-    after = prefix_scan(days.select("day", "first"), [], "day", ["first"],
-                        lambda a, b: {"first": F.least(a["first"], b["first"])},
-                        {"first": F.lit(None).cast(struct_t)}, reverse=True)
-    prior = prior.select((F.col("day") + 1).alias("day"), F.col("last").alias("prev_day"))
-    after = after.select((F.col("day") - 1).alias("day"), F.col("first").alias("next_day"))
-    p = p.join(prior, "day", "left").join(after, "day", "left")
+    w_prior = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    w_after = Window.orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    days = days.select("day", F.max("last").over(w_prior).alias("prev_day"),
+                       F.min("first").over(w_after).alias("next_day"))
+    p = p.join(days, "day", "left")
     prev = F.coalesce("prev_in_day", "prev_day")
     nxt = F.coalesce("next_in_day", "next_day")
     span = (nxt["n"] - prev["n"]).cast("decimal(20,0)")
@@ -116,14 +110,14 @@ def actual_gap_interpolation(periods: DataFrame) -> DataFrame:
                     filled.alias("filled"))
 
 
-def ewma_intensity(periods: DataFrame, alpha: float = 0.1) -> DataFrame:
+def ewma_intensity(periods: DataFrame, alpha: float = 0.1, horizon: int = 2000) -> DataFrame:
     """Exponentially smoothed national forecast, row by row in time; a NULL forecast carries the state.
 
     Within a day, smoothing is affine in the state entering the day:
     s = a x s_in + b, with a = (1 - alpha)^k after k forecasts and b the
-    smoothed value from a zero start.  Days are chained by a prefix scan of
-    these affine maps, which compose associatively.  The very first forecast
-    starts the series at its own value.
+    smoothed value from a zero start; windows partitioned by day compute
+    both.  Days are chained through one summary row per day.  The very first
+    forecast starts the series at its own value.
     """
     beta = 1.0 - alpha
     p = periods.select("period_from", "forecast", _pn().alias("n"), _day_of().alias("day"))
@@ -135,25 +129,34 @@ def ewma_intensity(periods: DataFrame, alpha: float = 0.1) -> DataFrame:
                      * F.sum(F.when(has, alpha * F.pow(F.lit(beta), -F.col("k")) * F.col("forecast"))
                              .otherwise(0.0)).over(w))
     p = p.withColumn("a", F.pow(F.lit(beta), F.col("k")))
-    days = p.groupBy("day").agg(F.max_by("a", "n").alias("A"), F.max_by("b", "n").alias("B"),
+    days = p.groupBy("day").agg(F.max("k").alias("m"), F.max_by("b", "n").alias("B"),
                                 F.min_by(F.when(has, F.col("forecast")), F.when(has, F.col("n")))
                                 .alias("first_f"))
-    # State after each day from the start: compose (A, B) maps left to right.
-    scanned = prefix_scan(days.select("day", "A", "B"), [], "day", ["A", "B"],
-                          lambda e, l: {"A": l["A"] * e["A"], "B": l["A"] * e["B"] + l["B"]},
-                          {"A": F.lit(1.0), "B": F.lit(0.0)})
-    # Whether any forecast came before a day, and the very first forecast.
+    # k_before = forecasts before the day.  Day e's end state contributes B_e x beta^(k_before_d - k_end_e)
+    # to the state entering day d; contributions more than `horizon` forecasts back are
+    # below beta^horizon of the state and vanish in double precision, so each day folds
+    # only the day summaries within that horizon, in order.
+    w_all = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("k_before", F.coalesce(F.sum("m").over(w_all), F.lit(0)))
+    days = days.withColumn("k_end", F.col("k_before") + F.col("m"))
+    # An order key that grows with the day and steps by 2^20 per forecast.
+    days = days.withColumn("okey", F.col("k_end") * (1 << 20) + F.col("day"))
+    w_near = Window.orderBy("okey").rangeBetween(-horizon * (1 << 20), -1)
+    near = F.collect_list(F.struct("k_end", "B")).over(w_near)
+    days = days.withColumn("near", near)
+    days = days.withColumn("carry", F.aggregate(
+        "near", F.lit(0.0),
+        lambda acc, x: acc + x["B"] * F.pow(F.lit(beta), F.col("k_before") - x["k_end"])))
     first = (days.where(F.col("first_f").isNotNull())
              .agg(F.min_by("first_f", "day").alias("f0"), F.min("day").alias("d0")).first())
     if first is None:
         return p.select("period_from", "forecast", F.lit(None).cast("double").alias("smoothed"))
     f0, d0 = float(first["f0"]), int(first["d0"])
-    # Entering day d: s_in = A_{<d} x f0 + B_{<d}, where the scan starts at the first day d0 with s = f0.
-    entering = scanned.select((F.col("day") + 1).alias("day"),
-                              (F.col("A") * F.lit(f0) + F.col("B")).alias("s_prev_raw"))
-    p = p.join(entering, "day", "left")
+    # The series starts at f0 on day d0; that start decays like any earlier state.
+    p = p.join(days.select("day", "k_before", "carry"), "day", "left")
+    k0 = days.where(F.col("day") == d0).select("k_before").first()["k_before"]
     s_in = (F.when(F.col("day") <= d0, F.lit(f0))
-            .otherwise(F.col("s_prev_raw")))
+            .otherwise(F.col("carry") + F.lit(f0) * F.pow(F.lit(beta), F.col("k_before") - F.lit(int(k0)))))
     smoothed = F.col("a") * s_in + F.col("b")
     started = (F.col("day") > d0) | ((F.col("day") == d0) & (F.col("k") > 0))
     return p.select("period_from", "forecast", F.when(started, smoothed).alias("smoothed"))
