@@ -5,27 +5,34 @@ from pyspark.sql import functions as F
 
 # The feed writes a period bound as text such as 2022-01-01T00:30Z (UTC).
 PERIOD_TEXT_PATTERN = "yyyy-MM-dd'T'HH:mm'Z'"
-PERIOD_TEXT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}Z$"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def period_form_ok(c) -> Column:
+    """Whether text has the period form: 17 characters, 'T' at 11 and 'Z' at 17."""
+    c = _col(c)
+    return (F.length(c) == 17) & (F.substring(c, 11, 1) == "T") & (F.substring(c, 17, 1) == "Z") \
+        & (F.substring(c, 5, 1) == "-") & (F.substring(c, 14, 1) == ":")
+
+
 def try_parse_period(c) -> Column:
     """Period text to a zone-less timestamp keeping the clock value; NULL when not in the form."""
     c = _col(c)
     clock = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 5), F.lit(":00"))
-    return F.when(c.rlike(PERIOD_TEXT_REGEX), clock.try_cast("timestamp_ntz"))
+    return F.when(period_form_ok(c), clock.try_cast("timestamp_ntz"))
 
 
 def parse_period(c, name: str = "period") -> Column:
-    """Like try_parse_period, but a non-NULL text outside the period form fails the job."""
+    """Like try_parse_period, but a non-NULL text outside the period form fails the job.
+
+    The parse is written once, inside coalesce, so it runs once per row.
+    """
     c = _col(c)
-    parsed = try_parse_period(c)
-    return F.when(c.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"invalid {name} text: "), c))
-                  ).otherwise(parsed).cast("timestamp_ntz")
+    fail = F.when(c.isNotNull(), F.raise_error(F.concat(F.lit(f"invalid {name} text: "), c)))
+    return F.coalesce(try_parse_period(c), fail.cast("timestamp_ntz"))
 
 
 def period_day(ts) -> Column:

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_row_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per `keys`: the row whose `order` columns sort first (ascending, NULLs last).
 
-    Written as a grouped min over a struct so that Spark combines rows on the
-    map side before the shuffle; a window would sort every row instead.
-    Columns not in `order` break remaining ties in their frame order.
+    Written as row_number() = 1 so that Catalyst adds a group limit before the
+    shuffle: each task keeps only its first row per key, and only those rows
+    move.  Columns not in `order` do not take part in the choice.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    sort_fields = []
-    for i, c in enumerate(order + rest):
-        sort_fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    best = F.min(F.struct(*sort_fields)).alias("best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"best.v{i}").alias(c) for i, c in enumerate(order + rest)]
-                      ).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_last(c) for c in order])
+    return (df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
+              .drop("__rn"))

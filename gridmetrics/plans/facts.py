@@ -23,14 +23,16 @@ def regional_intensity_rows(stg_regional: DataFrame) -> DataFrame:
 
     Intensity repeats on every fuel row of a period and region, so one row
     carries it; the other columns break ties so the choice is deterministic.
+    Columns after the index cannot change the output once those tie, so
+    they are left out of the ordering.
     """
     one = first_row_per_key(
         stg_regional.select("period_from", "region_id", "fuel_type", "period_to", "dno_region",
                             "region_shortname", "forecast_intensity", "intensity_index",
-                            "fuel_percentage", "period_date", "loaded_at"),
+                            "period_date"),
         keys=["period_from", "region_id"],
         order=["fuel_type", "period_to", "dno_region", "region_shortname", "forecast_intensity",
-               "intensity_index", "fuel_percentage", "period_date", "loaded_at"])
+               "intensity_index"])
     return one.select("period_from", "period_to", "period_date", "region_id",
                       "forecast_intensity", F.lit(None).cast("int").alias("actual_intensity"),
                       "intensity_index")

@@ -2,8 +2,8 @@
 
 Two levels: windows partitioned by day do the work inside a day (at most a
 day of rows each), and state that crosses midnight is carried by ordered
-windows over one summary row per day of a series, 48 times fewer rows than
-the half-hours themselves.
+windows over one summary row per day of a series (or, for runs, over the
+run boundaries only), far fewer rows than the half-hours themselves.
 """
 
 from __future__ import annotations
@@ -24,34 +24,33 @@ def low_carbon_streaks(rows: DataFrame, low_values=LOW_CARBON_INDEX_VALUES,
     """Longest run per region and day of consecutive periods indexed low or very low.
 
     A period counts when any of its rows has a low index.  A run belongs to
-    the day of its first period.  Run starts and ends are found with anti
-    joins on the neighbouring period; each start is matched with the first
-    end at or after it inside its day, and a run that reaches midnight takes
-    the first end of a later day from a suffix scan over day summaries.
+    the day of its first period.  Each low period marks itself and its two
+    neighbours, so one grouped shuffle tells starts (no low predecessor) and
+    ends (no low successor) apart.  Each start then takes the first end at or
+    after it from a running minimum over the region's boundary rows only, two
+    per run, never over the region's whole series.
     """
-    low = (rows.where(F.col("intensity_index").isin(*low_values))
-           .select("region_id", _pn().alias("n")).distinct())
-    prev = low.select("region_id", (F.col("n") + 1).alias("n"))
-    nxt = low.select("region_id", (F.col("n") - 1).alias("n"))
-    starts = low.join(prev, ["region_id", "n"], "left_anti").select("region_id", "n", F.lit(0).alias("kind"))
-    ends = low.join(nxt, ["region_id", "n"], "left_anti").select("region_id", "n", F.lit(1).alias("kind"))
-    marks = starts.unionByName(ends).withColumn("day", F.floor(F.col("n") / per_day).cast("long"))
-    w = (Window.partitionBy("region_id", "day").orderBy("n", "kind")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    marks = marks.withColumn("end_same_day",
-                             F.min(F.when(F.col("kind") == 1, F.col("n"))).over(w))
-    day_first_end = (marks.groupBy("region_id", "day")
-                     .agg(F.min(F.when(F.col("kind") == 1, F.col("n"))).alias("first_end")))
-    # The first end on any later day, from the day summaries of the region.
-    w_later = (Window.partitionBy("region_id").orderBy("day")
-               .rowsBetween(1, Window.unboundedFollowing))
-    later = day_first_end.select("region_id", "day",
-                                 F.min("first_end").over(w_later).alias("end_later"))
-    runs = (marks.where(F.col("kind") == 0)
-            .join(later, ["region_id", "day"], "left")
-            .select("region_id", "n",
-                    F.coalesce("end_same_day", "end_later").alias("end_n")))
-    runs = runs.select("region_id", "n", (F.col("end_n") - F.col("n") + 1).alias("len"))
+    n = _pn()
+    low = rows.where(F.col("intensity_index").isin(*low_values)).select("region_id", n.alias("n"))
+    marks = low.select("region_id", F.explode(F.array(
+        F.struct(F.col("n").alias("n"), F.lit(1).alias("self"), F.lit(0).alias("p"), F.lit(0).alias("q")),
+        F.struct((F.col("n") + 1).alias("n"), F.lit(0).alias("self"), F.lit(1).alias("p"), F.lit(0).alias("q")),
+        F.struct((F.col("n") - 1).alias("n"), F.lit(0).alias("self"), F.lit(0).alias("p"), F.lit(1).alias("q")),
+    )).alias("m")).select("region_id", "m.*")
+    flags = (marks.groupBy("region_id", "n")
+             .agg(F.max("self").alias("self"), F.max("p").alias("has_prev"), F.max("q").alias("has_next"))
+             .where(F.col("self") == 1))
+    bounds = (flags.where((F.col("has_prev") == 0) | (F.col("has_next") == 0))
+              .select("region_id", "n", F.explode(F.array(
+                  F.when(F.col("has_prev") == 0, F.lit(0)),
+                  F.when(F.col("has_next") == 0, F.lit(1)))).alias("kind"))
+              .where(F.col("kind").isNotNull()))
+    # Latest-first running minimum of end positions: the first end at or after each start.
+    w = (Window.partitionBy("region_id").orderBy(F.desc("n"), F.desc("kind"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = (bounds.withColumn("end_n", F.min(F.when(F.col("kind") == 1, F.col("n"))).over(w))
+            .where(F.col("kind") == 0)
+            .select("region_id", "n", (F.col("end_n") - F.col("n") + 1).alias("len")))
     best = F.min(F.struct((-F.col("len")).alias("neg"), F.col("n")))
     out = (runs.groupBy("region_id", F.floor(F.col("n") / per_day).alias("day"))
            .agg(best.alias("b")))
