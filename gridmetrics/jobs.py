@@ -428,3 +428,65 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star_schema(spark, source_dir, run_checks=True)
     s.build_all()
     return s.check_report()
+
+
+# -- approximate, learned and exploratory ----------------------------------------------------------
+def approx_intensity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based forecast quantiles per region and month."""
+    from gridmetrics.plans import approx
+    return approx.approx_intensity_quantiles(_intensity_rows(spark, source_dir))
+
+
+def approx_distinct_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct periods loaded per region and month."""
+    from gridmetrics.plans import approx
+    return approx.approx_distinct_periods(read_raw_tables(spark, source_dir)["raw_regional"])
+
+
+def approx_median_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based daily median share per region and fuel."""
+    from gridmetrics.plans import approx
+    return approx.approx_median_share(star_schema(spark, source_dir, persist=False).fct_half_hourly_generation)
+
+
+def sampled_daily_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mean regional forecast from a 1% Bernoulli sample of regional rows."""
+    from gridmetrics.plans import approx
+    return approx.sampled_monthly_forecast(read_raw_tables(spark, source_dir)["raw_regional"])
+
+
+def actual_from_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted national actual intensity on held-out periods."""
+    from gridmetrics.plans import learning
+    return learning.actual_from_forecast_model(read_raw_tables(spark, source_dir)["raw_national_intensity"])
+
+
+def index_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted regional index band on held-out periods."""
+    from gridmetrics.plans import learning
+    return learning.index_classifier(read_raw_tables(spark, source_dir)["raw_regional"])
+
+
+def region_profile_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regions grouped by intensity level and fuel-mix shape."""
+    from gridmetrics.plans import profiles
+    s = star_schema(spark, source_dir, persist=False)
+    return profiles.region_profile_clusters(s.mart_daily_intensity, s.mart_daily_generation_mix)
+
+
+def intensity_changepoints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days where a region's intensity level shifts lastingly."""
+    from gridmetrics.plans import profiles
+    return profiles.intensity_changepoints(star_schema(spark, source_dir, persist=False).mart_daily_intensity)
+
+
+def next_day_intensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each region's predicted half-hourly intensity for the day after its last day."""
+    from gridmetrics.plans import profiles
+    return profiles.next_day_intensity_model(_intensity_rows(spark, source_dir))
+
+
+def forecast_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast and error z-scores per period against region, slot and season."""
+    from gridmetrics.plans import profiles
+    return profiles.forecast_anomaly_scores(_intensity_rows(spark, source_dir))

@@ -370,10 +370,11 @@ r as (
   select period_from, 0 as region_id, fuel_type, fuel_percentage, loaded_at from stg_gen
   union all select period_from, region_id, fuel_type, fuel_percentage, loaded_at from stg_reg
 ), best as (
-  select period_from, region_id, fuel_type,
-         arg_max(fuel_percentage::double, (loaded_at, fuel_percentage)) as share
-  from r where fuel_type in ('biomass','coal','imports','gas','nuclear','other','hydro','solar','wind')
-  group by all
+  select period_from, region_id, fuel_type, fuel_percentage::double as share from (
+    select *, row_number() over (partition by period_from, region_id, fuel_type
+                                 order by loaded_at desc nulls last, fuel_percentage desc nulls last) as rn
+    from r where fuel_type in ('biomass','coal','imports','gas','nuclear','other','hydro','solar','wind'))
+  where rn = 1
 )
 select period_from, region_id,
   max(share) filter (where fuel_type = 'biomass') as biomass, max(share) filter (where fuel_type = 'coal') as coal,
