@@ -57,10 +57,11 @@ class StarSchema:
         if self.strict:
             raise_on_failures(rows)
 
-    def _store(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def _store(self, name: str, df: DataFrame, partition_by: str | None = None,
+               sort_by: list[str] | None = None) -> DataFrame:
         if self.warehouse is None:
             return df
-        return self.warehouse.write(name, df, partition_by)
+        return self.warehouse.write(name, df, partition_by, sort_by)
 
     def check_raw_tables(self) -> None:
         """Not-null checks of the loaded raw tables."""
@@ -102,7 +103,8 @@ class StarSchema:
 
     @cached_property
     def dim_fuel(self) -> DataFrame:
-        df = self._store("dim_fuel", dimensions.dim_fuel(self.stg_generation, self.stg_regional))
+        df = self._store("dim_fuel", dimensions.dim_fuel(self.stg_generation, self.stg_regional),
+                         sort_by=["fuel_category", "fuel_type"])
         self._check("dim_fuel", df, TableChecks(
             not_null=["fuel_key", "fuel_type"], unique=["fuel_key", "fuel_type"],
             accepted_values=[("fuel_category", FUEL_CATEGORY_VALUES)]))
@@ -110,7 +112,8 @@ class StarSchema:
 
     @cached_property
     def dim_region(self) -> DataFrame:
-        df = self._store("dim_region", dimensions.dim_region(self.stg_regional, self.spark))
+        df = self._store("dim_region", dimensions.dim_region(self.stg_regional, self.spark),
+                         sort_by=["region_id"])
         self._check("dim_region", df, TableChecks(not_null=["region_key", "region_id"],
                                                   unique=["region_key", "region_id"]))
         return df
@@ -120,7 +123,7 @@ class StarSchema:
     def fct_half_hourly_intensity(self) -> DataFrame:
         df = facts.fct_half_hourly_intensity(self.stg_national_intensity, self.stg_regional,
                                              self.dim_date, self.dim_region, self.date_rows)
-        df = self._store("fct_half_hourly_intensity", df, "period_date")
+        df = self._store("fct_half_hourly_intensity", df, "period_date", ["period_from", "region_id"])
         self._check("fct_half_hourly_intensity", df, TableChecks(
             unique_combination=[["period_from", "region_id"]],
             unique=["intensity_key"],
@@ -133,7 +136,8 @@ class StarSchema:
     def fct_half_hourly_generation(self) -> DataFrame:
         df = facts.fct_half_hourly_generation(self.stg_generation, self.stg_regional, self.dim_date,
                                               self.dim_region, self.dim_fuel, self.date_rows)
-        df = self._store("fct_half_hourly_generation", df, "period_date")
+        df = self._store("fct_half_hourly_generation", df, "period_date",
+                         ["period_from", "region_id", "fuel_type"])
         self._check("fct_half_hourly_generation", df, TableChecks(
             unique_combination=[["period_from", "region_id", "fuel_type"]],
             unique=["generation_key"],
@@ -147,7 +151,8 @@ class StarSchema:
     # -- marts ----------------------------------------------------------------
     @cached_property
     def mart_daily_intensity(self) -> DataFrame:
-        df = self._store("mart_daily_intensity", marts.mart_daily_intensity(self.fct_half_hourly_intensity))
+        df = self._store("mart_daily_intensity", marts.mart_daily_intensity(self.fct_half_hourly_intensity),
+                         sort_by=["period_date", "region_id"])
         self._check("mart_daily_intensity", df, TableChecks(
             not_null=["daily_intensity_key", "period_date", "region_id"],
             unique=["daily_intensity_key"]))
@@ -156,7 +161,8 @@ class StarSchema:
     @cached_property
     def mart_daily_generation_mix(self) -> DataFrame:
         df = self._store("mart_daily_generation_mix",
-                         marts.mart_daily_generation_mix(self.fct_half_hourly_generation))
+                         marts.mart_daily_generation_mix(self.fct_half_hourly_generation),
+                         sort_by=["period_date", "region_id", "fuel_type"])
         self._check("mart_daily_generation_mix", df, TableChecks(
             not_null=["daily_generation_key", "period_date", "fuel_type"],
             unique=["daily_generation_key"]))
@@ -165,7 +171,8 @@ class StarSchema:
     @cached_property
     def mart_forecast_accuracy(self) -> DataFrame:
         df = self._store("mart_forecast_accuracy",
-                         marts.mart_forecast_accuracy(self.fct_half_hourly_intensity))
+                         marts.mart_forecast_accuracy(self.fct_half_hourly_intensity),
+                         sort_by=["period_date", "region_id"])
         self._check("mart_forecast_accuracy", df, TableChecks(
             not_null=["forecast_accuracy_key", "period_date"], unique=["forecast_accuracy_key"]))
         return df

@@ -20,14 +20,24 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None,
+              sort_by: list[str] | None = None) -> DataFrame:
+        """Replace table `name` with `df` and return it read back.
+
+        `sort_by` orders rows within each written file (the table's natural
+        order), which also helps Parquet compress and skip row groups.
+        """
         columns = df.columns
         writer = df
         if partition_by:
             writer = df.hint("rebalance", partition_by)
+            if sort_by:
+                writer = writer.sortWithinPartitions(*sort_by)
             w = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
             w.partitionBy(partition_by).parquet(self.path(name))
         else:
+            if sort_by:
+                writer = writer.sortWithinPartitions(*sort_by)
             writer.write.mode("overwrite").parquet(self.path(name))
         return self.read(name, df.schema).select(*columns)
 
