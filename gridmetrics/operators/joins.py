@@ -12,12 +12,14 @@ BROADCAST_MAX_ROWS = 1_000_000
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
                    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
                    known_rows: int | None = None) -> DataFrame:
-    """Join a dimension to the fact, broadcasting it only when its row count is checked small.
+    """Join a dimension to the fact, broadcasting it only when its size is known to be small.
 
-    `known_rows` passes a bound that is already proven (a date spine of fixed
-    length); otherwise the dimension is counted first.  Above the limit the
-    join is left to Spark, which shuffles both sides on the key.
+    `known_rows` is a proven bound (the length of a date spine, or the count
+    observed while the dimension was written).  Without one, the join is left
+    to Spark: adaptive execution measures the dimension's actual size at run
+    time and switches to a broadcast only below its threshold, otherwise both
+    sides are shuffled on the key.
     """
-    n = known_rows if known_rows is not None else dim.count()
-    side = F.broadcast(dim) if n <= max_broadcast_rows else dim
-    return fact.join(side, on, how)
+    if known_rows is not None and known_rows <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim, on, how)

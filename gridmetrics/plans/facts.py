@@ -54,34 +54,35 @@ def combined_generation_rows(stg_generation: DataFrame, stg_regional: DataFrame)
 
 
 def _with_date_and_region(rows: DataFrame, dim_date: DataFrame, dim_region: DataFrame,
-                          date_rows: int | None) -> DataFrame:
+                          date_rows: int | None, region_rows: int | None = None) -> DataFrame:
     dates = dim_date.select(F.col("full_date").alias("period_date"), "date_key")
     regions = dim_region.select("region_id", "region_key")
     out = join_dimension(rows, dates, "period_date", known_rows=date_rows)
-    return join_dimension(out, regions, "region_id")
+    return join_dimension(out, regions, "region_id", known_rows=region_rows)
 
 
 def fct_half_hourly_intensity(stg_national: DataFrame, stg_regional: DataFrame,
                               dim_date: DataFrame, dim_region: DataFrame,
-                              date_rows: int | None = None) -> DataFrame:
+                              date_rows: int | None = None, region_rows: int | None = None) -> DataFrame:
     """Half-hourly intensity fact: region 0 plus one row per regional period, with keys.
 
     date_key is NULL outside the spine; a region id with two name rows in
     dim_region gives each of its fact rows twice.
     """
     rows = combined_intensity_rows(stg_national, stg_regional)
-    out = _with_date_and_region(rows, dim_date, dim_region, date_rows)
+    out = _with_date_and_region(rows, dim_date, dim_region, date_rows, region_rows)
     return (out.withColumn("intensity_key", surrogate_key_md5("period_from", "region_id"))
                .select(*INTENSITY_COLUMNS))
 
 
 def fct_half_hourly_generation(stg_generation: DataFrame, stg_regional: DataFrame,
                                dim_date: DataFrame, dim_region: DataFrame, dim_fuel: DataFrame,
-                               date_rows: int | None = None) -> DataFrame:
+                               date_rows: int | None = None, region_rows: int | None = None,
+                               fuel_rows: int | None = None) -> DataFrame:
     """Half-hourly fuel-share fact: region 0 plus every regional share, with date, region and fuel keys."""
     rows = combined_generation_rows(stg_generation, stg_regional)
-    out = _with_date_and_region(rows, dim_date, dim_region, date_rows)
-    out = join_dimension(out, dim_fuel.select("fuel_type", "fuel_key"), "fuel_type")
+    out = _with_date_and_region(rows, dim_date, dim_region, date_rows, region_rows)
+    out = join_dimension(out, dim_fuel.select("fuel_type", "fuel_key"), "fuel_type", known_rows=fuel_rows)
     return (out.withColumn("generation_key",
                            surrogate_key_md5("period_from", "region_id", "fuel_type"))
                .select(*GENERATION_COLUMNS))

@@ -101,6 +101,10 @@ class StarSchema:
     def date_rows(self) -> int:
         return dimensions.spine_days(self.spine_start, self.spine_end)
 
+    def _rows(self, name: str) -> int | None:
+        """Row count observed when a model was written; None for lazy models."""
+        return self.warehouse.row_counts.get(name) if self.warehouse is not None else None
+
     @cached_property
     def dim_fuel(self) -> DataFrame:
         df = self._store("dim_fuel", dimensions.dim_fuel(self.stg_generation, self.stg_regional),
@@ -122,7 +126,8 @@ class StarSchema:
     @cached_property
     def fct_half_hourly_intensity(self) -> DataFrame:
         df = facts.fct_half_hourly_intensity(self.stg_national_intensity, self.stg_regional,
-                                             self.dim_date, self.dim_region, self.date_rows)
+                                             self.dim_date, self.dim_region, self.date_rows,
+                                             self._rows("dim_region"))
         df = self._store("fct_half_hourly_intensity", df, "period_date", ["period_from", "region_id"])
         self._check("fct_half_hourly_intensity", df, TableChecks(
             unique_combination=[["period_from", "region_id"]],
@@ -135,7 +140,8 @@ class StarSchema:
     @cached_property
     def fct_half_hourly_generation(self) -> DataFrame:
         df = facts.fct_half_hourly_generation(self.stg_generation, self.stg_regional, self.dim_date,
-                                              self.dim_region, self.dim_fuel, self.date_rows)
+                                              self.dim_region, self.dim_fuel, self.date_rows,
+                                              self._rows("dim_region"), self._rows("dim_fuel"))
         df = self._store("fct_half_hourly_generation", df, "period_date",
                          ["period_from", "region_id", "fuel_type"])
         self._check("fct_half_hourly_generation", df, TableChecks(

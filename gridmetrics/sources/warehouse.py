@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class Warehouse:
@@ -16,6 +17,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.row_counts: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -28,9 +30,10 @@ class Warehouse:
         order), which also helps Parquet compress and skip row groups.
         """
         columns = df.columns
-        writer = df
+        obs = Observation(f"rows of {name}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if partition_by:
-            writer = df.hint("rebalance", partition_by)
+            writer = writer.hint("rebalance", partition_by)
             if sort_by:
                 writer = writer.sortWithinPartitions(*sort_by)
             w = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -39,6 +42,7 @@ class Warehouse:
             if sort_by:
                 writer = writer.sortWithinPartitions(*sort_by)
             writer.write.mode("overwrite").parquet(self.path(name))
+        self.row_counts[name] = int(obs.get.get("rows", 0))
         return self.read(name, df.schema).select(*columns)
 
     def read(self, name: str, schema=None) -> DataFrame:
