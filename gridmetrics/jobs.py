@@ -15,10 +15,15 @@ from gridmetrics.sources.tables import read_raw_tables
 from gridmetrics.sources.warehouse import Warehouse
 
 
-def star_schema(spark: SparkSession, source_dir: str, persist: bool = True, **kw) -> StarSchema:
-    """Models over the raw tables in `source_dir`; persisted ones go to a new warehouse folder."""
+def star_schema(spark: SparkSession, source_dir: str, persist: bool | set[str] = True, **kw) -> StarSchema:
+    """Models over the raw tables in `source_dir`.
+
+    persist=True writes every model to a new warehouse folder, a set writes
+    only the named models, and False keeps all of them lazy.
+    """
     wh = Warehouse(spark, run_dir(spark, "warehouse")) if persist else None
-    return StarSchema(spark, read_raw_tables(spark, source_dir), wh, **kw)
+    keep = persist if isinstance(persist, set) else None
+    return StarSchema(spark, read_raw_tables(spark, source_dir), wh, persist=keep, **kw)
 
 
 # -- staging views ----------------------------------------------------------------------------
@@ -37,45 +42,47 @@ def stg_regional(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_schema(spark, source_dir, persist=False).stg_regional
 
 
-# -- dimensions, facts and marts (written and checked) ----------------------------------------
+# -- dimensions, facts and marts ----------------------------------------------------------------
+# Each job writes its own model as a table replacing the previous one and runs that model's
+# declared checks after the build; the models it reads from stay lazy, so Catalyst prunes them.
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dimension over the default spine."""
-    return star_schema(spark, source_dir).dim_date
+    return star_schema(spark, source_dir, persist={"dim_date"}).dim_date
 
 
 def dim_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fuel dimension, written and checked."""
-    return star_schema(spark, source_dir).dim_fuel
+    return star_schema(spark, source_dir, persist={"dim_fuel"}).dim_fuel
 
 
 def dim_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Region dimension, written and checked."""
-    return star_schema(spark, source_dir).dim_region
+    return star_schema(spark, source_dir, persist={"dim_region"}).dim_region
 
 
 def fct_half_hourly_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Half-hourly intensity fact, written and checked with its dimensions."""
-    return star_schema(spark, source_dir).fct_half_hourly_intensity
+    return star_schema(spark, source_dir, persist={"fct_half_hourly_intensity"}).fct_half_hourly_intensity
 
 
 def fct_half_hourly_generation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Half-hourly fuel-share fact, written and checked with its dimensions."""
-    return star_schema(spark, source_dir).fct_half_hourly_generation
+    return star_schema(spark, source_dir, persist={"fct_half_hourly_generation"}).fct_half_hourly_generation
 
 
 def mart_daily_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily intensity mart, built with its upstream models and checked."""
-    return star_schema(spark, source_dir).mart_daily_intensity
+    return star_schema(spark, source_dir, persist={"mart_daily_intensity"}).mart_daily_intensity
 
 
 def mart_daily_generation_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily generation-mix mart, built with its upstream models and checked."""
-    return star_schema(spark, source_dir).mart_daily_generation_mix
+    return star_schema(spark, source_dir, persist={"mart_daily_generation_mix"}).mart_daily_generation_mix
 
 
 def mart_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily forecast-accuracy mart, built with its upstream models and checked."""
-    return star_schema(spark, source_dir).mart_forecast_accuracy
+    return star_schema(spark, source_dir, persist={"mart_forecast_accuracy"}).mart_forecast_accuracy
 
 
 # -- analyses over the facts -------------------------------------------------------------------

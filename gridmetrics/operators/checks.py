@@ -85,10 +85,11 @@ def _unique_checks(table: str, df: DataFrame, spec: TableChecks) -> DataFrame |
 def _relationship_checks(table: str, df: DataFrame, spec: TableChecks) -> list[DataFrame]:
     out = []
     for c, parent, pc in spec.relationships:
+        # Count child rows per key first, so only distinct keys meet the parent.
         keys = parent.select(F.col(pc).alias("__parent")).distinct()
-        orphans = (df.where(F.col(c).isNotNull()).select(c)
-                   .join(keys, F.col(c) == F.col("__parent"), "left_anti"))
-        out.append(orphans.agg(F.count(F.lit(1)).alias("failures")).select(
+        per_key = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("__n"))
+        orphans = per_key.join(keys, F.col(c) == F.col("__parent"), "left_anti")
+        out.append(orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("failures")).select(
             F.lit(table).alias("table_name"), F.lit("relationships").alias("check_name"),
             F.lit(c).alias("column_name"), F.col("failures").cast("long")))
     return out

@@ -117,7 +117,8 @@ def fuel_share_pivot(stg_generation: DataFrame, stg_regional: DataFrame,
     """One row per period and region with one share column per standard fuel.
 
     Several rows of one fuel resolve to the latest load, then the largest
-    share.  A conditional max per fuel does the pivot in a single aggregate.
+    share.  A conditional max per fuel does the pivot in a single aggregate;
+    a pair with no standard fuel still gets its row, all NULL.
     """
     cols = ["period_from", "region_id", "fuel_type", "fuel_percentage", "loaded_at"]
     national = stg_generation.withColumn("region_id", F.lit(NATIONAL_REGION_ID).cast("int"))
@@ -126,8 +127,7 @@ def fuel_share_pivot(stg_generation: DataFrame, stg_regional: DataFrame,
                     F.col("fuel_percentage").isNotNull().alias("has_share"),
                     F.col("fuel_percentage").cast("double").alias("share"))
     aggs = [F.max(F.when(F.col("fuel_type") == f, pick))["share"].alias(f) for f in fuels]
-    return (rows.where(F.col("fuel_type").isin(*fuels))
-            .groupBy("period_from", "region_id").agg(*aggs))
+    return rows.groupBy("period_from", "region_id").agg(*aggs)
 
 
 def mix_sum_deviation(gen_rows: DataFrame, tolerance: float = 0.5) -> DataFrame:
@@ -373,7 +373,7 @@ r as (
   select period_from, region_id, fuel_type, fuel_percentage::double as share from (
     select *, row_number() over (partition by period_from, region_id, fuel_type
                                  order by loaded_at desc nulls last, fuel_percentage desc nulls last) as rn
-    from r where fuel_type in ('biomass','coal','imports','gas','nuclear','other','hydro','solar','wind'))
+    from r)
   where rn = 1
 )
 select period_from, region_id,

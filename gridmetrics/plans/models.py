@@ -21,6 +21,8 @@ from gridmetrics.operators.checks import TableChecks, raise_on_failures, run_tab
 from gridmetrics.plans import dimensions, facts, marts, staging
 from gridmetrics.sources.warehouse import Warehouse
 
+CHECK_REPORT_SCHEMA = "table_name string, check_name string, column_name string, failures bigint"
+
 
 def intensity_range_violation(lo: int = INTENSITY_MIN, hi: int = INTENSITY_MAX):
     """A national forecast or actual outside [lo, hi]; bounds and NULLs pass."""
@@ -34,10 +36,12 @@ class StarSchema:
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame],
                  warehouse: Warehouse | None = None, spine_start: date = SPINE_START,
                  spine_end: date = SPINE_END, run_checks: bool | None = None,
-                 strict: bool = False):
+                 strict: bool = False, persist: set[str] | None = None):
         self.spark = spark
         self.raw = raw
         self.warehouse = warehouse
+        # Models written (and checked) when there is a warehouse; None means all of them.
+        self.persist = persist
         self.spine_start, self.spine_end = spine_start, spine_end
         self.run_checks = (warehouse is not None) if run_checks is None else run_checks
         self.strict = strict
@@ -45,21 +49,22 @@ class StarSchema:
         self.check_rows: list = []
 
     # -- checks -------------------------------------------------------------
+    def _kept(self, name: str) -> bool:
+        return self.warehouse is not None and (self.persist is None or name in self.persist)
+
     def _check(self, table: str, df: DataFrame, spec: TableChecks) -> None:
-        if not self.run_checks:
+        if not self.run_checks or not (self.persist is None or table in self.persist):
             return
-        report = run_table_checks(table, df, spec)
-        if self.warehouse is not None:
-            report = self.warehouse.write(f"checks/{table}", report)
-        rows = report.collect()
-        self.check_reports.append(report)
+        # A report is a few rows: collect it once and keep it as a small local table.
+        rows = run_table_checks(table, df, spec).collect()
+        self.check_reports.append(self.spark.createDataFrame(rows, CHECK_REPORT_SCHEMA))
         self.check_rows.extend(rows)
         if self.strict:
             raise_on_failures(rows)
 
     def _store(self, name: str, df: DataFrame, partition_by: str | None = None,
                sort_by: list[str] | None = None) -> DataFrame:
-        if self.warehouse is None:
+        if not self._kept(name):
             return df
         return self.warehouse.write(name, df, partition_by, sort_by)
 
@@ -103,7 +108,7 @@ class StarSchema:
 
     def _rows(self, name: str) -> int | None:
         """Row count observed when a model was written; None for lazy models."""
-        return self.warehouse.row_counts.get(name) if self.warehouse is not None else None
+        return self.warehouse.row_counts.get(name) if self._kept(name) else None
 
     @cached_property
     def dim_fuel(self) -> DataFrame:
@@ -183,6 +188,11 @@ class StarSchema:
             not_null=["forecast_accuracy_key", "period_date"], unique=["forecast_accuracy_key"]))
         return df
 
+    def register_views(self) -> None:
+        """Expose the staging models as temporary views, for SQL over them."""
+        for name in ("stg_national_intensity", "stg_generation", "stg_regional"):
+            getattr(self, name).createOrReplaceTempView(name)
+
     def build_all(self) -> None:
         """Build every model in dependency order, checks after each."""
         self.check_raw_tables()
@@ -190,10 +200,12 @@ class StarSchema:
                      "fct_half_hourly_intensity", "fct_half_hourly_generation",
                      "mart_daily_intensity", "mart_daily_generation_mix", "mart_forecast_accuracy"):
             getattr(self, name)
+        if self.warehouse is not None and self.run_checks:
+            self.check_report()
 
     def check_report(self) -> DataFrame:
-        """All check results gathered so far as one DataFrame."""
-        out = self.check_reports[0]
-        for r in self.check_reports[1:]:
-            out = out.unionByName(r)
+        """All check results gathered so far as one DataFrame (written when there is a warehouse)."""
+        out = self.spark.createDataFrame([tuple(r) for r in self.check_rows], CHECK_REPORT_SCHEMA)
+        if self.warehouse is not None:
+            out = self.warehouse.write("check_report", out)
         return out
