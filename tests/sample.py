@@ -1,4 +1,7 @@
-"""Small raw tables built in the tests: a loaded sample with known daily results, and odd rows."""
+"""Small raw tables built in the tests: a loaded sample with known daily results, and odd rows.
+
+All values are made up for the tests.
+"""
 
 from datetime import date, datetime
 

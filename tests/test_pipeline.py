@@ -29,6 +29,7 @@ def feed(spark, rows):
 
 
 def test_latest_good_fetch_wins_and_failures_are_counted(spark):
+    # Responses made up for the test, including a broken body (NaN) and a timeout.
     f = feed(spark, [
         (1, "national_intensity", None, D1, datetime(2022, 1, 2, 2), 200, body([nat("2022-01-01", "00:00", 1)])),
         (2, "national_intensity", None, D1, datetime(2022, 1, 3, 2), 500, '{"error": "x"}'),
@@ -70,6 +71,7 @@ def test_replace_batches_is_idempotent_and_keeps_other_days(spark):
 
 def test_range_run_reloads_days_idempotently(spark, tmp_root):
     day1 = [nat("2022-01-01", f"{h:02d}:00", 100 + h, 90 + h) for h in range(3)]
+    # Made up for the test: one good day and one failed fetch ("oops" is not a real body).
     f = feed(spark, [
         (1, "national_intensity", None, D1, datetime(2022, 1, 2, 2), 200, body(day1)),
         (2, "national_intensity", None, D2, datetime(2022, 1, 3, 2), 500, "oops"),

@@ -75,6 +75,7 @@ def intensity(**kw):
 
 
 def test_intensity_cases(spark):
+    # Records made up for the test, most of them deliberately malformed.
     recs = [intensity(), intensity(actual=None), intensity(index="extreme"),
             {"from": "a", "to": "b"}, intensity(forecast="195"), intensity(forecast=195.0),
             intensity(forecast=195.5), intensity(forecast=None), intensity(actual="x"),
@@ -129,7 +130,7 @@ def test_regional_one_bad_value_rejects_the_period(spark):
     assert kept[0].regions[0].intensity.actual is None
 
 
-# Values a feed might send for an integer or a share, good and bad alike.
+# Values a feed might send for an integer or a share, good and bad alike; made up for the test.
 json_values = st.one_of(
     st.integers(min_value=-(2 ** 33), max_value=2 ** 33), st.booleans(), st.none(),
     st.floats(allow_nan=False, allow_infinity=False, min_value=-1e12, max_value=1e12),
