@@ -24,11 +24,12 @@ def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="gridmetrics", description="Run a gridmetrics job.")
     ap.add_argument("job", choices=sorted(known))
     ap.add_argument("source_dir", help="folder with raw_*.parquet and feed_responses.parquet")
-    ap.add_argument("output_dir", help="where the result is written as Parquet")
+    ap.add_argument("output_dir", help="a new folder for the result, written as Parquet")
     ap.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     args = ap.parse_args(argv)
     spark = build_session(args.master)
-    known[args.job](spark, args.source_dir).write.mode("overwrite").parquet(args.output_dir)
+    # The output folder must not exist yet: the launcher never replaces what it did not write.
+    known[args.job](spark, args.source_dir).write.mode("errorifexists").parquet(args.output_dir)
 
 
 if __name__ == "__main__":
