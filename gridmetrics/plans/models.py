@@ -19,6 +19,7 @@ from gridmetrics.constants import (FUEL_CATEGORY_VALUES, INTENSITY_MAX, INTENSIT
                                    SPINE_END, SPINE_START)
 from gridmetrics.operators.checks import TableChecks, raise_on_failures, run_table_checks
 from gridmetrics.plans import dimensions, facts, marts, staging
+from gridmetrics.session import shared_dir
 from gridmetrics.sources.warehouse import Warehouse
 
 CHECK_REPORT_SCHEMA = "table_name string, check_name string, column_name string, failures bigint"
@@ -46,6 +47,7 @@ class StarSchema:
         self.run_checks = (warehouse is not None) if run_checks is None else run_checks
         self.strict = strict
         self.check_reports: list[DataFrame] = []
+        self._small_rows: dict[str, int] = {}
         self.check_rows: list = []
 
     # -- checks -------------------------------------------------------------
@@ -107,13 +109,26 @@ class StarSchema:
         return dimensions.spine_days(self.spine_start, self.spine_end)
 
     def _rows(self, name: str) -> int | None:
-        """Row count observed when a model was written; None for lazy models."""
-        return self.warehouse.row_counts.get(name) if self._kept(name) else None
+        """Row count of a small model: observed when written, or counted once checkpointed."""
+        if self._kept(name):
+            return self.warehouse.row_counts.get(name)
+        return self._small_rows.get(name)
+
+    def _small(self, name: str, df: DataFrame) -> DataFrame:
+        """A dimension used by a lazy fact: checkpointed to the shared folder so that its size is
+        known (and proven) before the fact is planned, and the join can broadcast it."""
+        if self._kept(name):
+            return df
+        shared_dir(self.spark)
+        df = df.checkpoint(eager=True)
+        self._small_rows[name] = df.count()
+        return df
 
     @cached_property
     def dim_fuel(self) -> DataFrame:
         df = self._store("dim_fuel", dimensions.dim_fuel(self.stg_generation, self.stg_regional),
                          sort_by=["fuel_category", "fuel_type"])
+        df = self._small("dim_fuel", df)
         self._check("dim_fuel", df, TableChecks(
             not_null=["fuel_key", "fuel_type"], unique=["fuel_key", "fuel_type"],
             accepted_values=[("fuel_category", FUEL_CATEGORY_VALUES)]))
@@ -123,6 +138,7 @@ class StarSchema:
     def dim_region(self) -> DataFrame:
         df = self._store("dim_region", dimensions.dim_region(self.stg_regional, self.spark),
                          sort_by=["region_id"])
+        df = self._small("dim_region", df)
         self._check("dim_region", df, TableChecks(not_null=["region_key", "region_id"],
                                                   unique=["region_key", "region_id"]))
         return df
