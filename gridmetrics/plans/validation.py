@@ -47,16 +47,18 @@ def _typed_region(r: Column) -> Column:
                     _typed_mix(mix).alias("generationmix"))
 
 
-def typed_fields(dataset: str, e: Column) -> list[Column]:
-    """The record's fields read with their coercion rules (NULL where a field fails)."""
-    bounds = [as_string(get(e, "$.from")).alias("from"), as_string(get(e, "$.to")).alias("to")]
+def typed_fields(dataset: str, e: Column) -> dict[str, Column]:
+    """The record's fields read with their coercion rules (NULL where a field fails), by name."""
+    out = {"from": as_string(get(e, "$.from")), "to": as_string(get(e, "$.to"))}
     if dataset == NATIONAL_INTENSITY:
-        return bounds + [_typed_intensity(get(e, "$.intensity")).alias("intensity")]
-    if dataset == NATIONAL_GENERATION:
-        return bounds + [_typed_mix(as_array(e, "$.generationmix")).alias("generationmix")]
-    if dataset == REGIONAL:
-        return bounds + [F.transform(as_array(e, "$.regions"), _typed_region).alias("regions")]
-    raise ValueError(f"unknown dataset {dataset}")
+        out["intensity"] = _typed_intensity(get(e, "$.intensity"))
+    elif dataset == NATIONAL_GENERATION:
+        out["generationmix"] = _typed_mix(as_array(e, "$.generationmix"))
+    elif dataset == REGIONAL:
+        out["regions"] = F.transform(as_array(e, "$.regions"), _typed_region)
+    else:
+        raise ValueError(f"unknown dataset {dataset}")
+    return out
 
 
 # -- rules on typed fields -------------------------------------------------------------------------
@@ -106,7 +108,13 @@ def assess(records: DataFrame, dataset: str) -> DataFrame:
     """Records of one dataset (variant `element`) with typed fields and `reason` (NULL when valid)."""
     rows = records.where(F.col("dataset") == dataset)
     extra = [c for c in rows.columns if c not in KEYS and c != "element"]
-    typed = rows.select(*KEYS, *extra, "element", *typed_fields(dataset, F.col("element")))
+    fields = typed_fields(dataset, F.col("element"))
+    names = list(fields)
+    typed = rows.select(*KEYS, *extra, "element", F.struct(*[c.alias(n) for n, c in fields.items()]).alias("_t"))
+    # Passing the typed fields through a one-row explode keeps Catalyst from inlining their
+    # expressions into the rule checks and the output: each record is read once.
+    typed = typed.select(*KEYS, *extra, "element", F.explode(F.array("_t")).alias("_t"))
+    typed = typed.select(*KEYS, *extra, "element", *[F.col("_t")[n].alias(n) for n in names])
     return typed.withColumn("reason", _reason(dataset))
 
 
