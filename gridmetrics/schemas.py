@@ -57,3 +57,8 @@ STAGED_REGIONAL = _struct(
     ("from", _S), ("to", _S), ("regionid", _I), ("dnoregion", _S), ("shortname", _S),
     ("intensity.forecast", _I), ("intensity.index", _S), ("fuel", _S), ("percentage", _D),
 )
+
+
+def with_batch_date(schema: T.StructType) -> T.StructType:
+    """A copy of a staged schema with the batch_date partition column added."""
+    return T.StructType(list(schema.fields) + [T.StructField("batch_date", _DATE, True)])

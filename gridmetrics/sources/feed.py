@@ -119,7 +119,7 @@ def read_json_day_files(spark: SparkSession, folder: str) -> DataFrame:
     array gives one row with a NULL position and the reason, so it is reported
     rather than lost.
     """
-    files = (spark.read.option("wholetext", True).text(f"{folder.rstrip('/')}/*/*.json")
+    files = (spark.read.text(f"{folder.rstrip('/')}/*/*.json", wholetext=True)
              .select("value", F.col("_metadata.file_path").alias("path")))
     dataset = F.regexp_extract("path", r"/([^/]+)/[^/]+\.json$", 1)
     day = F.to_date(F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})\.json$", 1))
