@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.constants import (LOW_CARBON_INDEX_VALUES, NATIONAL_REGION_ID, RENEWABLE_FUELS,
-                                   STANDARD_FUELS)
+from gridmetrics.constants import NATIONAL_REGION_ID, RENEWABLE_FUELS, STANDARD_FUELS
 from gridmetrics.functions.accuracy import accuracy_band
 from gridmetrics.functions.calendar import is_weekend
-from gridmetrics.functions.time import add_minutes, month_start, period_number, slot_of_day
-from gridmetrics.plans.facts import combined_generation_rows, combined_intensity_rows
+from gridmetrics.functions.time import add_minutes, month_start, slot_of_day
+from gridmetrics.plans.facts import combined_generation_rows
 from gridmetrics.plans.facts import regional_intensity_rows
 from gridmetrics.plans import facts as _facts
 
