@@ -92,10 +92,10 @@ def _intensity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_intensity_rows(s.stg_national_intensity, s.stg_regional)
 
 
-def _generation_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def _generation_rows(spark: SparkSession, source_dir: str, cluster_by: list[str]) -> DataFrame:
     from gridmetrics.plans.analytics import distinct_generation_rows
     s = star_schema(spark, source_dir, persist=False)
-    return distinct_generation_rows(s.stg_generation, s.stg_regional)
+    return distinct_generation_rows(s.stg_generation, s.stg_regional, cluster_by)
 
 
 def hourly_intensity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,13 +156,13 @@ def monthly_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame
 def daily_renewable_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily renewable share per region."""
     from gridmetrics.plans import analytics
-    return analytics.daily_renewable_share(_generation_rows(spark, source_dir))
+    return analytics.daily_renewable_share(_generation_rows(spark, source_dir, ["region_id", "period_date"]))
 
 
 def mix_sum_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods whose fuel shares do not sum to about 100."""
     from gridmetrics.plans import analytics
-    return analytics.mix_sum_deviation(_generation_rows(spark, source_dir))
+    return analytics.mix_sum_deviation(_generation_rows(spark, source_dir, ["region_id", "period_from"]))
 
 
 def fuel_share_pivot(spark: SparkSession, source_dir: str) -> DataFrame:

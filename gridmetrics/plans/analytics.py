@@ -29,9 +29,18 @@ def distinct_intensity_rows(stg_national: DataFrame, stg_regional: DataFrame) ->
     return national.unionByName(regional_intensity_rows(stg_regional))
 
 
-def distinct_generation_rows(stg_generation: DataFrame, stg_regional: DataFrame) -> DataFrame:
-    """Generation fact rows (period, region, fuel, share) with exact repeats collapsed."""
-    return combined_generation_rows(stg_generation, stg_regional).distinct()
+def distinct_generation_rows(stg_generation: DataFrame, stg_regional: DataFrame,
+                             cluster_by: list[str] | None = None) -> DataFrame:
+    """Generation fact rows (period, region, fuel, share) with exact repeats collapsed.
+
+    With `cluster_by`, rows are hash-partitioned on those columns first; that
+    partitioning serves both the distinct and a later grouping on the same
+    columns, so the largest table is shuffled once instead of twice.
+    """
+    rows = combined_generation_rows(stg_generation, stg_regional)
+    if cluster_by:
+        rows = rows.repartition(*cluster_by)
+    return rows.distinct()
 
 
 # -- daily shapes and summaries ----------------------------------------------------------------
