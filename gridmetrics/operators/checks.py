@@ -1,8 +1,8 @@
 """Data checks.  Each check counts the rows (or repeated values) that violate it.
 
-Checks of one table run together: the row-level ones in a single aggregate,
-the uniqueness ones in a single shuffle over stacked (check, key) pairs, and
-each relationship as an anti join.  The result is a small DataFrame with one
+Checks of one table run together as one job: the row-level ones in a single
+aggregate, each uniqueness check as a typed grouped count, and each
+relationship as an anti join of the child's distinct keys.  The result is a small DataFrame with one
 row per check: (table_name, check_name, column_name, failures).
 """
 
@@ -60,26 +60,21 @@ def _accepted_checks(table: str, df: DataFrame, spec: TableChecks) -> list[DataF
     return out
 
 
-def _unique_checks(table: str, df: DataFrame, spec: TableChecks) -> DataFrame | None:
+def _unique_checks(table: str, df: DataFrame, spec: TableChecks) -> list[DataFrame]:
+    """Repeated values (unique: NULLs skipped) or repeated key combinations (NULLs group together).
+
+    One typed aggregate per check, with a map-side partial count before its shuffle.
+    """
     specs = [("unique", [c]) for c in spec.unique] + \
             [("unique_combination_of_columns", cols) for cols in spec.unique_combination]
-    if not specs:
-        return None
-    keyed = []
-    for i, (name, cols) in enumerate(specs):
-        key = F.array(*[F.col(c).cast("string") for c in cols])
-        keep = F.col(cols[0]).isNotNull() if name == "unique" else F.lit(True)
-        keyed.append(F.when(keep, F.struct(F.lit(i).alias("check"), key.alias("key"))))
-    stacked = (df.select(F.explode(F.array(*keyed)).alias("k")).where(F.col("k").isNotNull())
-                 .select("k.check", "k.key"))
-    repeated = (stacked.groupBy("check", "key").count().where(F.col("count") > 1)
-                .groupBy("check").agg(F.count(F.lit(1)).alias("failures")))
-    labels = df.sparkSession.createDataFrame(
-        [(i, name, ",".join(cols)) for i, (name, cols) in enumerate(specs)],
-        "check int, check_name string, column_name string")
-    return (labels.join(repeated, "check", "left")
-            .select(F.lit(table).alias("table_name"), "check_name", "column_name",
-                    F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures")))
+    out = []
+    for name, cols in specs:
+        rows = df.where(F.col(cols[0]).isNotNull()) if name == "unique" else df
+        repeated = rows.groupBy(*cols).count().where(F.col("count") > 1)
+        out.append(repeated.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(table).alias("table_name"), F.lit(name).alias("check_name"),
+            F.lit(",".join(cols)).alias("column_name"), F.col("failures").cast("long")))
+    return out
 
 
 def _relationship_checks(table: str, df: DataFrame, spec: TableChecks) -> list[DataFrame]:
@@ -97,7 +92,7 @@ def _relationship_checks(table: str, df: DataFrame, spec: TableChecks) -> list[D
 
 def run_table_checks(table: str, df: DataFrame, spec: TableChecks) -> DataFrame:
     """All declared checks of one table as one small DataFrame of failure counts."""
-    parts = [_row_checks(table, df, spec), _unique_checks(table, df, spec)]
+    parts = [_row_checks(table, df, spec)] + _unique_checks(table, df, spec)
     parts += _accepted_checks(table, df, spec) + _relationship_checks(table, df, spec)
     parts = [p for p in parts if p is not None]
     out = parts[0]

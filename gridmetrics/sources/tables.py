@@ -13,8 +13,18 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one table by name with its declared schema."""
-    return spark.read.schema(schemas.RAW_TABLE_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    """Read one table by name with its declared schema.
+
+    A table stored in fewer splits than the session has cores (a small file
+    with one row group) is spread round-robin over the cores, so parsing and
+    the first shuffle run in parallel; a large table keeps its scan splits.
+    Filters and column pruning still reach the scan through the repartition.
+    """
+    df = spark.read.schema(schemas.RAW_TABLE_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -33,9 +33,9 @@ class Warehouse:
         obs = Observation(f"rows of {name}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if partition_by:
-            writer = writer.hint("rebalance", partition_by)
-            if sort_by:
-                writer = writer.sortWithinPartitions(*sort_by)
+            # Rows arrive grouped by day already, so a local sort (which the partitioned writer
+            # needs anyway) keeps files few without shuffling the table.
+            writer = writer.sortWithinPartitions(partition_by, *(sort_by or []))
             w = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
             w.partitionBy(partition_by).parquet(self.path(name))
         else:
