@@ -33,8 +33,10 @@ class Warehouse:
         obs = Observation(f"rows of {name}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if partition_by:
-            # Rows arrive grouped by day already, so a local sort (which the partitioned writer
-            # needs anyway) keeps files few without shuffling the table.
+            # Rebalance on the partition column so each day lands in few files whatever the
+            # input layout (adaptive execution splits a hot day), then sort locally as the
+            # partitioned writer needs.
+            writer = writer.hint("rebalance", partition_by)
             writer = writer.sortWithinPartitions(partition_by, *(sort_by or []))
             w = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
             w.partitionBy(partition_by).parquet(self.path(name))
