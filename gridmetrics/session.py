@@ -32,11 +32,18 @@ def shared_dir(spark: SparkSession) -> str:
     and set as the checkpoint folder.  On a cluster it must be configured,
     because a machine-local folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if conf:
+            return conf
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
     d = sc.getCheckpointDir()
     if d:
         return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
