@@ -70,18 +70,26 @@ class FeedPipeline:
         Returns kept-of-total per dataset, day and group.
         """
         raw = self.raw_zone(start, end, with_markers=True)
-        days = raw.select(*DAY_KEYS).distinct()
+        days = raw.select(*DAY_KEYS).distinct().checkpoint(eager=True)
         recs = (raw.where(F.col("position").isNotNull())
                 .withColumn("element", F.parse_json("record")))
+        rejects, verdicts = None, None
         for ds in DATASETS:
-            valid = validation.validate(recs, ds)
+            # Each record is parsed and judged once; the zone, the rejects and the counts are
+            # all read from that checkpointed result.
+            assessed = validation.assess(recs, ds).checkpoint(eager=True)
+            valid = validation.valid_records(assessed, ds)
             if ds != REGIONAL:
                 valid = valid.withColumn("region_group", F.lit(None).cast("int"))
             ds_days = days.where(F.col("dataset") == ds).select("batch_date", "region_group")
             zones.write_days(valid, self.path("validated", ds), ["batch_date", "region_group"], ds_days)
-        rej = validation.rejected(recs)
-        zones.write_days(rej, self.path("rejected"), DAY_KEYS, days)
-        return validation.validation_counts(recs, days)
+            rej = (assessed.where(F.col("reason").isNotNull())
+                   .select(*DAY_KEYS, "position", "reason", F.to_json("element").alias("record")))
+            ver = assessed.select(*DAY_KEYS, F.col("reason").isNull().alias("ok"))
+            rejects = rej if rejects is None else rejects.unionByName(rej)
+            verdicts = ver if verdicts is None else verdicts.unionByName(ver)
+        zones.write_days(rejects, self.path("rejected"), DAY_KEYS, days)
+        return validation.counts_from_verdicts(verdicts, days)
 
     def _validated_schema(self, dataset: str) -> T.StructType:
         empty = self.spark.createDataFrame([], RAW_ZONE_SCHEMA).withColumn("element", F.parse_json("record"))

@@ -154,13 +154,8 @@ def rejected(records: DataFrame) -> DataFrame:
     return out
 
 
-def validation_counts(records: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Kept of total per dataset, day and group that has a chosen fetch (empty days give 0 of 0)."""
-    verdicts = None
-    for ds in (NATIONAL_INTENSITY, NATIONAL_GENERATION, REGIONAL):
-        part = assess(records, ds).select("dataset", "batch_date", "region_group",
-                                          F.col("reason").isNull().alias("ok"))
-        verdicts = part if verdicts is None else verdicts.unionByName(part)
+def counts_from_verdicts(verdicts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Kept of total per dataset, day and group from (keys, ok) rows; days without records give 0 of 0."""
     counts = (verdicts.groupBy("dataset", "batch_date", "region_group")
               .agg(F.count(F.lit(1)).alias("total_records"), F.count_if("ok").alias("kept_records")))
     keys = chosen.select("dataset", "batch_date", "region_group")
@@ -169,3 +164,13 @@ def validation_counts(records: DataFrame, chosen: DataFrame) -> DataFrame:
             .select(keys["dataset"], keys["batch_date"], keys["region_group"],
                     F.coalesce("total_records", F.lit(0)).cast("long").alias("total_records"),
                     F.coalesce("kept_records", F.lit(0)).cast("long").alias("kept_records")))
+
+
+def validation_counts(records: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Kept of total per dataset, day and group that has a chosen fetch (empty days give 0 of 0)."""
+    verdicts = None
+    for ds in (NATIONAL_INTENSITY, NATIONAL_GENERATION, REGIONAL):
+        part = assess(records, ds).select("dataset", "batch_date", "region_group",
+                                          F.col("reason").isNull().alias("ok"))
+        verdicts = part if verdicts is None else verdicts.unionByName(part)
+    return counts_from_verdicts(verdicts, chosen)
