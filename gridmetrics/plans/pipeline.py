@@ -75,7 +75,7 @@ class FeedPipeline:
                 .withColumn("element", F.parse_json("record")))
         rejects, verdicts = None, None
         for ds in DATASETS:
-            # Each record is parsed and judged once; the zone, the rejects and the counts are
+            # Each record is parsed and checked once; the zone, the rejects and the counts are
             # all read from that checkpointed result.
             assessed = validation.assess(recs, ds).checkpoint(eager=True)
             valid = validation.valid_records(assessed, ds)

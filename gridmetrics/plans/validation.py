@@ -1,7 +1,7 @@
 """Record validation of the three datasets, as Column expressions over a DataFrame of records.
 
 Each record is first read into typed fields (NULL where a field does not
-coerce), then judged on those fields, so the JSON work is done once.  A
+coerce), then checked on those fields, so the JSON work is done once.  A
 record passes when every required field has the right JSON type (with the
 feed's lenient number rules) and every closed value is in its set.  Passing
 records are emitted in the declared schema; failing ones go to quarantine

@@ -17,7 +17,7 @@ from gridmetrics.plans import validation
 DAY = date(2022, 1, 1)
 
 
-# Models of the rules, used only as an independent judge in these tests.
+# Models of the rules, used only as an independent check in these tests.
 class Intensity(BaseModel):
     forecast: int
     actual: Optional[int] = None
@@ -50,7 +50,7 @@ class MixRecord(BaseModel):
     generationmix: list[MixItem]
 
 
-def judge(model, rec) -> bool:
+def accepts(model, rec) -> bool:
     try:
         model.model_validate(rec)
         return True
@@ -145,7 +145,7 @@ def test_intensity_matches_model(spark, cases):
     recs = [intensity(forecast=f, actual=a, index=i) for f, a, i in cases]
     kept, _ = run(spark, "national_intensity", recs)
     for pos, rec in enumerate(recs):
-        assert (pos in kept) == judge(IntensityRecord, rec), rec
+        assert (pos in kept) == accepts(IntensityRecord, rec), rec
         if pos in kept:
             m = IntensityRecord.model_validate(rec)
             assert kept[pos].forecast == m.intensity.forecast
@@ -160,4 +160,4 @@ def test_generation_matches_model(spark, mixes):
     recs = [dict(base, generationmix=[{"fuel": f, "perc": p} for f, p in mix]) for mix in mixes]
     kept, _ = run(spark, "national_generation_mix", recs)
     for pos, rec in enumerate(recs):
-        assert (pos in kept) == judge(MixRecord, rec), rec
+        assert (pos in kept) == accepts(MixRecord, rec), rec
