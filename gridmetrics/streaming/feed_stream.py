@@ -69,8 +69,9 @@ class ChosenFetches:
 
 
 def _records_of(batch: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Records of the chosen fetches, parsed once and checkpointed: every dataset's checks read them."""
     fetches = batch.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
-    return ingest.day_records(fetches).select(*KEYS, "position", "fetch_id", "element")
+    return ingest.day_records(fetches).select(*KEYS, "position", "fetch_id", "element").checkpoint(eager=True)
 
 
 def _validated_rows(records: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def quarantine_rows(batch: DataFrame) -> DataFrame:
     bad = (classified.where(F.col("outcome") != "ok")
            .select("fetch_id", F.lit("fetch").alias("kind"), F.lit(None).cast("int").alias("position")))
     good = batch.join(classified.where(F.col("outcome") == "ok").select("fetch_id"), "fetch_id", "left_semi")
-    recs = ingest.day_records(good).select(*KEYS, "position", "fetch_id", "element")
+    recs = ingest.day_records(good).select(*KEYS, "position", "fetch_id", "element").checkpoint(eager=True)
     out = bad
     for ds in (NATIONAL_INTENSITY, "national_generation_mix", REGIONAL):
         rej = (validation.assess(recs, ds).where(F.col("reason").isNotNull())
