@@ -7,11 +7,16 @@ them in a new folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridmetrics.plans import (analytics, approx, dimensions, flatten, ingest, learning, pipeline,
+                               profiles, reports, revisions, series, validation)
 from gridmetrics.plans.models import StarSchema
 from gridmetrics.session import run_dir
-from gridmetrics.sources.tables import read_raw_tables
+from gridmetrics.sources.tables import read_raw_tables, read_table
 from gridmetrics.sources.warehouse import Warehouse
 
 
@@ -87,173 +92,144 @@ def mart_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- analyses over the facts -------------------------------------------------------------------
 def _intensity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    from gridmetrics.plans.analytics import distinct_intensity_rows
     s = star_schema(spark, source_dir, persist=False)
-    return distinct_intensity_rows(s.stg_national_intensity, s.stg_regional)
+    return analytics.distinct_intensity_rows(s.stg_national_intensity, s.stg_regional)
 
 
 def _generation_rows(spark: SparkSession, source_dir: str, cluster_by: list[str]) -> DataFrame:
-    from gridmetrics.plans.analytics import distinct_generation_rows
     s = star_schema(spark, source_dir, persist=False)
-    return distinct_generation_rows(s.stg_generation, s.stg_regional, cluster_by)
+    return analytics.distinct_generation_rows(s.stg_generation, s.stg_regional, cluster_by)
 
 
 def hourly_intensity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean forecast per region, half-hour slot and weekday-or-weekend."""
-    from gridmetrics.plans import analytics
     return analytics.hourly_intensity_profile(_intensity_rows(spark, source_dir))
 
 
 def monthly_intensity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly intensity per region."""
-    from gridmetrics.plans import analytics
     return analytics.monthly_intensity_summary(_intensity_rows(spark, source_dir))
 
 
 def intensity_grouping_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts and mean forecast by region, index, both and overall."""
-    from gridmetrics.plans import analytics
     return analytics.intensity_grouping_sets(_intensity_rows(spark, source_dir))
 
 
 def intensity_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact forecast percentiles per region and month."""
-    from gridmetrics.plans import analytics
     return analytics.intensity_percentiles(_intensity_rows(spark, source_dir))
 
 
 def forecast_bias_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """National forecast error by half-hour slot."""
-    from gridmetrics.plans import analytics
     return analytics.forecast_bias_by_hour(_intensity_rows(spark, source_dir))
 
 
 def greenest_window_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lowest-mean three-hour window per region and day."""
-    from gridmetrics.plans import analytics
     return analytics.greenest_window_per_day(_intensity_rows(spark, source_dir))
 
 
 def index_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Index band changes between consecutive periods per region."""
-    from gridmetrics.plans import analytics
     return analytics.index_transition_counts(_intensity_rows(spark, source_dir))
 
 
 def low_carbon_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Longest low-carbon run per region and day."""
-    from gridmetrics.plans import series
     return series.low_carbon_streaks(_intensity_rows(spark, source_dir))
 
 
 def monthly_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly forecast-accuracy roll-up over fact rows with an actual."""
-    from gridmetrics.plans import analytics
     s = star_schema(spark, source_dir, persist=False)
     return analytics.monthly_forecast_accuracy(s.fct_half_hourly_intensity)
 
 
 def daily_renewable_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily renewable share per region."""
-    from gridmetrics.plans import analytics
     return analytics.daily_renewable_share(_generation_rows(spark, source_dir, ["region_id", "period_date"]))
 
 
 def mix_sum_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods whose fuel shares do not sum to about 100."""
-    from gridmetrics.plans import analytics
     return analytics.mix_sum_deviation(_generation_rows(spark, source_dir, ["region_id", "period_from"]))
 
 
 def fuel_share_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per period and region, one share column per standard fuel."""
-    from gridmetrics.plans import analytics
     s = star_schema(spark, source_dir, persist=False)
     return analytics.fuel_share_pivot(s.stg_generation, s.stg_regional)
 
 
 def daily_top_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fuel with the largest mean daily share per region and day."""
-    from gridmetrics.plans import analytics
     return analytics.daily_top_fuel(star_schema(spark, source_dir, persist=False).mart_daily_generation_mix)
 
 
 def rolling_7day_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trailing seven-day mean of the daily mean forecast per region."""
-    from gridmetrics.plans import analytics
     return analytics.rolling_7day_intensity(star_schema(spark, source_dir, persist=False).mart_daily_intensity)
 
 
 def region_daily_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Regions ranked each day by mean forecast, cleanest first."""
-    from gridmetrics.plans import analytics
     return analytics.region_daily_rank(star_schema(spark, source_dir, persist=False).mart_daily_intensity)
 
 
 def regional_spread_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleanest and dirtiest region each day against the national mean."""
-    from gridmetrics.plans import analytics
     return analytics.regional_spread_daily(star_schema(spark, source_dir, persist=False).mart_daily_intensity)
 
 
 def _national_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    from gridmetrics.plans import series
     return series.national_periods(star_schema(spark, source_dir, persist=False).stg_national_intensity)
 
 
 def actual_gap_interpolation(spark: SparkSession, source_dir: str) -> DataFrame:
     """National actuals with gaps filled by straight-line interpolation in time."""
-    from gridmetrics.plans import series
     return series.actual_gap_interpolation(_national_periods(spark, source_dir))
 
 
 def ewma_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exponentially smoothed national forecast."""
-    from gridmetrics.plans import series
     return series.ewma_intensity(_national_periods(spark, source_dir))
 
 
 def dim_region_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validity interval of every region name pair."""
-    from gridmetrics.plans import dimensions
     return dimensions.dim_region_history(read_raw_tables(spark, source_dir)["raw_regional"])
 
 
 # -- reports on the loaded history ---------------------------------------------------------------
 def coverage_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, periods and regions loaded per table and batch day."""
-    from gridmetrics.plans import reports
     return reports.coverage_calendar(read_raw_tables(spark, source_dir))
 
 
 def out_of_day_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded rows whose period starts on another day than their batch."""
-    from gridmetrics.plans import reports
     return reports.out_of_day_records(read_raw_tables(spark, source_dir))
 
 
 def duplicate_periods_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """National periods loaded more than once."""
-    from gridmetrics.plans import reports
     return reports.duplicate_periods_report(read_raw_tables(spark, source_dir)["raw_national_intensity"])
 
 
 def missing_periods_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected half-hours missing per dataset, region and day."""
-    from gridmetrics.plans import reports
     return reports.missing_periods_report(read_raw_tables(spark, source_dir))
 
 
 def latest_national_batch(raw_national: DataFrame):
     """The last batch day loaded nationally (a scalar, for scheduling a run after it)."""
-    from pyspark.sql import functions as F
     return raw_national.agg(F.max("batch_date")).first()[0]
 
 
 def freshness_gate(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     """Freshness gate for a run date; by default the day after the last national batch."""
-    from datetime import timedelta
-    from gridmetrics.plans import reports
     raw = read_raw_tables(spark, source_dir)["raw_national_intensity"]
     if run_date is None:
         run_date = latest_national_batch(raw) + timedelta(days=1)
@@ -262,105 +238,89 @@ def freshness_gate(spark: SparkSession, source_dir: str, run_date=None) -> DataF
 
 # -- the fetched feed ---------------------------------------------------------------------------
 def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    from gridmetrics.sources.tables import read_table
     return read_table(spark, source_dir, "feed_responses")
 
 
 def latest_fetch_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fetch counts and the chosen fetch per dataset, day and region group."""
-    from gridmetrics.plans import ingest
     return ingest.latest_fetch_per_day(_feed(spark, source_dir))
 
 
 def fetch_outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily fetch outcomes per dataset."""
-    from gridmetrics.plans import ingest
     return ingest.fetch_outcome_summary(_feed(spark, source_dir))
 
 
 def ingest_feed_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw-zone records of each day's chosen fetch, written per day and read back."""
-    from gridmetrics.plans.pipeline import FeedPipeline
-    p = FeedPipeline(spark, run_dir(spark, "zones"))
+    p = pipeline.FeedPipeline(spark, run_dir(spark, "zones"))
     raw = p.ingest(_feed(spark, source_dir))
     return raw.select("dataset", "batch_date", "region_group", "position", "from_text", "record")
 
 
 def _records(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-    from gridmetrics.plans import ingest
     return ingest.day_records(ingest.chosen_fetches(_feed(spark, source_dir))).select(
         "dataset", "batch_date", "region_group", "position", "element")
 
 
 def validate_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid national intensity records with coerced values."""
-    from gridmetrics.plans import validation
     return validation.validate(_records(spark, source_dir), "national_intensity")
 
 
 def validate_generation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid national mix records with coerced values."""
-    from gridmetrics.plans import validation
     return validation.validate(_records(spark, source_dir), "national_generation_mix")
 
 
 def validate_regional(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid regional records with coerced values."""
-    from gridmetrics.plans import validation
     return validation.validate(_records(spark, source_dir), "regional_intensity_generation_mix")
 
 
 def rejected_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw record that fails validation, with position and reason."""
-    from gridmetrics.plans import validation
     return validation.rejected(_records(spark, source_dir))
 
 
 def flatten_generation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid national mix records as one row per period and fuel item."""
-    from gridmetrics.plans import flatten, validation
     return flatten.flatten_generation(validation.validate(_records(spark, source_dir),
                                                          "national_generation_mix"))
 
 
 def validate_raw_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest, then validate every stored raw day into the validated zone; kept of total per day."""
-    from gridmetrics.plans.pipeline import FeedPipeline, feed_range
     feed = _feed(spark, source_dir)
-    p = FeedPipeline(spark, run_dir(spark, "zones"))
+    p = pipeline.FeedPipeline(spark, run_dir(spark, "zones"))
     p.ingest(feed)
-    a, b = feed_range(feed)
+    a, b = pipeline.feed_range(feed)
     return p.validate(a, b)
 
 
 def stage_validated_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest, validate and stage every day; staged rows per dataset, day and group."""
-    from gridmetrics.plans.pipeline import FeedPipeline, feed_range
     feed = _feed(spark, source_dir)
-    p = FeedPipeline(spark, run_dir(spark, "zones"))
+    p = pipeline.FeedPipeline(spark, run_dir(spark, "zones"))
     p.ingest(feed)
-    a, b = feed_range(feed)
+    a, b = pipeline.feed_range(feed)
     p.validate(a, b)
     return p.stage(a, b)
 
 
 def feed_load_time(feed: DataFrame):
     """A load time after the last fetch, so reloaded rows sort after everything fetched."""
-    from datetime import timedelta
-    from pyspark.sql import functions as F
     last = feed.agg(F.max("fetched_at")).first()[0]
     return last + timedelta(hours=1)
 
 
 def load_raw_tables(spark: SparkSession, source_dir: str, loaded_at=None) -> DataFrame:
     """Reload the raw tables from the whole feed; returns raw_regional after the reload."""
-    from gridmetrics.plans.pipeline import FeedPipeline, feed_range
     feed = _feed(spark, source_dir)
     loaded_at = loaded_at or feed_load_time(feed)
-    p = FeedPipeline(spark, run_dir(spark, "zones"))
+    p = pipeline.FeedPipeline(spark, run_dir(spark, "zones"))
     p.ingest(feed)
-    a, b = feed_range(feed)
+    a, b = pipeline.feed_range(feed)
     p.validate(a, b)
     p.stage(a, b)
     p.init_raw_tables(read_raw_tables(spark, source_dir))
@@ -371,7 +331,6 @@ def load_raw_tables(spark: SparkSession, source_dir: str, loaded_at=None) -> Dat
 def range_run(spark: SparkSession, source_dir: str, start=None, end=None, skip_ingest=False,
               skip_load=False, skip_transform=False) -> DataFrame:
     """The whole chain over a date range (by default every day in the feed)."""
-    from gridmetrics.plans import pipeline
     feed = _feed(spark, source_dir)
     a, b = pipeline.feed_range(feed)
     out, _ = pipeline.range_run(spark, feed, read_raw_tables(spark, source_dir), run_dir(spark, "range"),
@@ -382,9 +341,6 @@ def range_run(spark: SparkSession, source_dir: str, start=None, end=None, skip_i
 
 def daily_run(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     """The scheduled run for a run date (by default the day after the last fetched day)."""
-    from datetime import timedelta
-    from pyspark.sql import functions as F
-    from gridmetrics.plans import pipeline, reports
     feed = _feed(spark, source_dir)
     if run_date is None:
         run_date = pipeline.feed_range(feed)[1] + timedelta(days=1)
@@ -408,8 +364,6 @@ def daily_run(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
 
 def backfill_windows(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """Reload history window by window (14 days) without rebuilding models; rows loaded per window."""
-    from pyspark.sql import functions as F
-    from gridmetrics.plans import pipeline
     feed = _feed(spark, source_dir)
     a, b = pipeline.feed_range(feed)
     start, end = start or a, end or b
@@ -426,7 +380,6 @@ def backfill_windows(spark: SparkSession, source_dir: str, start=None, end=None)
 
 def forecast_revision_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """National forecasts and actuals of the first and last good fetch of each day."""
-    from gridmetrics.plans import revisions
     return revisions.forecast_revision_report(_feed(spark, source_dir))
 
 
@@ -440,60 +393,50 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- approximate, learned and exploratory ----------------------------------------------------------
 def approx_intensity_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based forecast quantiles per region and month."""
-    from gridmetrics.plans import approx
     return approx.approx_intensity_quantiles(_intensity_rows(spark, source_dir))
 
 
 def approx_distinct_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based distinct periods loaded per region and month."""
-    from gridmetrics.plans import approx
     return approx.approx_distinct_periods(read_raw_tables(spark, source_dir)["raw_regional"])
 
 
 def approx_median_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based daily median share per region and fuel."""
-    from gridmetrics.plans import approx
     return approx.approx_median_share(star_schema(spark, source_dir, persist=False).fct_half_hourly_generation)
 
 
 def sampled_daily_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly mean regional forecast from a 1% Bernoulli sample of regional rows."""
-    from gridmetrics.plans import approx
     return approx.sampled_monthly_forecast(read_raw_tables(spark, source_dir)["raw_regional"])
 
 
 def actual_from_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted national actual intensity on held-out periods."""
-    from gridmetrics.plans import learning
     return learning.actual_from_forecast_model(read_raw_tables(spark, source_dir)["raw_national_intensity"])
 
 
 def index_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted regional index band on held-out periods."""
-    from gridmetrics.plans import learning
     return learning.index_classifier(read_raw_tables(spark, source_dir)["raw_regional"])
 
 
 def region_profile_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Regions grouped by intensity level and fuel-mix shape."""
-    from gridmetrics.plans import profiles
     s = star_schema(spark, source_dir, persist=False)
     return profiles.region_profile_clusters(s.mart_daily_intensity, s.mart_daily_generation_mix)
 
 
 def intensity_changepoints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days where a region's intensity level shifts lastingly."""
-    from gridmetrics.plans import profiles
     return profiles.intensity_changepoints(star_schema(spark, source_dir, persist=False).mart_daily_intensity)
 
 
 def next_day_intensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's predicted half-hourly intensity for the day after its last day."""
-    from gridmetrics.plans import profiles
     return profiles.next_day_intensity_model(_intensity_rows(spark, source_dir))
 
 
 def forecast_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast and error z-scores per period against region, slot and season."""
-    from gridmetrics.plans import profiles
     return profiles.forecast_anomaly_scores(_intensity_rows(spark, source_dir))
