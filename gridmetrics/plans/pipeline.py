@@ -98,6 +98,16 @@ class FeedPipeline:
             v = v.withColumn("region_group", F.lit(None).cast("int"))
         return v.schema
 
+    def export_validated_json(self, dataset: str, start: date, end: date, out: str) -> None:
+        """Write the validated records of [start, end] as JSON lines per batch day.
+
+        Missing fields are written as nulls, so every record has the declared shape.
+        Days in the range are replaced; other days under `out` stay.
+        """
+        rows = self.validated(dataset, start, end)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("ignoreNullFields", "false").partitionBy("batch_date").json(out))
+
     def validated(self, dataset: str, start: date, end: date) -> DataFrame:
         df = zones.read_days(self.spark, self.path("validated", dataset), self._validated_schema(dataset))
         return df.where(F.col("batch_date").between(F.lit(start), F.lit(end)))

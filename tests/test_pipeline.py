@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -106,3 +107,18 @@ def test_backfill_windows():
     assert len(ws) == 13 and ws[0] == (date(2025, 10, 1), date(2025, 10, 14))
     assert ws[-1][1] == date(2026, 3, 31)
     assert pipeline.backfill_windows(date(2022, 1, 2), date(2022, 1, 1)) == []
+
+
+def test_validated_records_export_as_json_lines(spark, tmp_root):
+    # Made-up responses for the test.
+    f = feed(spark, [(1, "national_intensity", None, D1, datetime(2022, 1, 2), 200,
+                      body([nat("2022-01-01", "00:00", 1), nat("2022-01-01", "00:30", 2, 3)]))])
+    p = pipeline.FeedPipeline(spark, tmp_root + "/zones")
+    p.ingest(f)
+    p.validate(D1, D1)
+    p.export_validated_json("national_intensity", D1, D1, tmp_root + "/json")
+    back = spark.read.json(tmp_root + "/json").orderBy("position").collect()
+    assert [(r.forecast, r.actual) for r in back] == [(1, None), (2, 3)]
+    text = "".join(open(os.path.join(dp, fn)).read() for dp, _, fs in os.walk(tmp_root + "/json")
+                    for fn in fs if fn.endswith(".json"))
+    assert '"actual":null' in text

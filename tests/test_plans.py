@@ -30,3 +30,12 @@ def test_dimensions_are_broadcast(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     p = plan(jobs.star_schema(spark, folder, persist=False).fct_half_hourly_intensity)
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
+
+
+def test_first_regional_row_is_limited_before_the_shuffle(spark, data_dir):
+    from gridmetrics.plans import facts
+    s = jobs.star_schema(spark, os.path.join(data_dir, "sf0.01"), persist=False)
+    p = plan(facts.regional_intensity_rows(s.stg_regional))
+    lines = [ln for ln in p.split("\n") if "WindowGroupLimit" in ln or "Exchange hashpartitioning" in ln]
+    # Printed top-down: the map-side limit is the last of them, under the exchange.
+    assert "WindowGroupLimit" in lines[-1] and any("Exchange" in ln for ln in lines)
