@@ -340,23 +340,16 @@ def range_run(spark: SparkSession, source_dir: str, start=None, end=None, skip_i
 
 
 def daily_run(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
-    """The scheduled run for a run date (by default the day after the last fetched day)."""
+    """The scheduled run for a run date (by default the day after the last fetched day).
+
+    Returns the daily intensity rows of the loaded day after the rebuild.
+    """
     feed = _feed(spark, source_dir)
     if run_date is None:
         run_date = pipeline.feed_range(feed)[1] + timedelta(days=1)
+    models = pipeline.daily_run(spark, feed, read_raw_tables(spark, source_dir), run_dir(spark, "daily"),
+                                run_date, feed_load_time(feed))
     day = run_date - timedelta(days=1)
-    root = run_dir(spark, "daily")
-    _, _ = pipeline.range_run(spark, feed, read_raw_tables(spark, source_dir), root, day, day,
-                              feed_load_time(feed), skip_transform=True)
-    p = pipeline.FeedPipeline(spark, root)
-    p.init_raw_tables(read_raw_tables(spark, source_dir))
-    raw = p.raw_tables()
-    gate = reports.freshness_gate(raw["raw_national_intensity"], run_date).first()
-    lo, hi = pipeline.widened_spine(raw)
-    models = StarSchema(spark, raw, Warehouse(spark, p.path("models")), lo, hi)
-    if not gate["passed"]:
-        raise RuntimeError(f"freshness gate failed for run date {run_date}")
-    models.build_all()
     return (models.mart_daily_intensity.where(F.col("period_date") == F.lit(day))
             .select("period_date", "region_id", "periods_count", "avg_forecast_intensity",
                     "avg_actual_intensity", "actual_completeness_pct", "dominant_index"))

@@ -258,6 +258,32 @@ def range_run(spark: SparkSession, feed: DataFrame, history: dict[str, DataFrame
     return out, models
 
 
+class FreshnessGateClosed(RuntimeError):
+    """Raised when no national row starts on or after the day before the run date."""
+
+
+def daily_run(spark: SparkSession, feed: DataFrame, history: dict[str, DataFrame], root: str,
+              run_date: date, loaded_at: datetime, strict: bool = False) -> StarSchema:
+    """The scheduled run for run date R: load day R - 1, pass the freshness gate, rebuild and check.
+
+    Returns the rebuilt models; raises FreshnessGateClosed (before any model is
+    rebuilt) when the gate does not pass.
+    """
+    from gridmetrics.plans.reports import freshness_gate
+    day = run_date - timedelta(days=1)
+    range_run(spark, feed, history, root, day, day, loaded_at, skip_transform=True)
+    p = FeedPipeline(spark, root)
+    p.init_raw_tables(history)
+    raw = p.raw_tables()
+    gate = freshness_gate(raw["raw_national_intensity"], run_date).first()
+    if not gate["passed"]:
+        raise FreshnessGateClosed(f"no national data from {gate['target_date']} on; models not rebuilt")
+    lo, hi = widened_spine(raw)
+    models = StarSchema(spark, raw, Warehouse(spark, p.path("models")), lo, hi, run_checks=True, strict=strict)
+    models.build_all()
+    return models
+
+
 def backfill_windows(start: date, end: date, days: int = BACKFILL_WINDOW_DAYS) -> list[tuple[date, date]]:
     """Windows starting at `start` and every `days` after while the start is <= end, last clipped."""
     out, s = [], start

@@ -122,3 +122,20 @@ def test_validated_records_export_as_json_lines(spark, tmp_root):
     text = "".join(open(os.path.join(dp, fn)).read() for dp, _, fs in os.walk(tmp_root + "/json")
                     for fn in fs if fn.endswith(".json"))
     assert '"actual":null' in text
+
+
+def test_daily_run_stops_at_a_closed_freshness_gate(spark, tmp_root):
+    import pytest
+    # Made-up feed: the only fetch for the day failed, and history ends two days earlier.
+    f = feed(spark, [(1, "national_intensity", None, date(2022, 1, 5), datetime(2022, 1, 6), 500, "down")])
+    with pytest.raises(pipeline.FreshnessGateClosed):
+        pipeline.daily_run(spark, f, sample.raw_tables(spark), tmp_root, date(2022, 1, 6), datetime(2022, 1, 6))
+    assert not os.path.exists(os.path.join(tmp_root, "models"))
+
+
+def test_daily_run_rebuilds_after_loading_the_day(spark, tmp_root):
+    day = [nat("2022-01-02", f"{h:02d}:00", 100 + h, 100) for h in range(4)]
+    f = feed(spark, [(1, "national_intensity", None, D2, datetime(2022, 1, 3, 2), 200, body(day))])
+    models = pipeline.daily_run(spark, f, sample.raw_tables(spark), tmp_root, date(2022, 1, 3), datetime(2022, 1, 3))
+    row = models.mart_daily_intensity.where((F.col("period_date") == D2) & (F.col("region_id") == 0)).first()
+    assert row.periods_count == 4 and row.avg_actual_intensity == 100.0
