@@ -356,19 +356,11 @@ def daily_run(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
 
 
 def backfill_windows(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    """Reload history window by window (14 days) without rebuilding models; rows loaded per window."""
+    """Reload history in 14-day windows without rebuilding models; rows loaded per window."""
     feed = _feed(spark, source_dir)
     a, b = pipeline.feed_range(feed)
-    start, end = start or a, end or b
-    root = run_dir(spark, "backfill")
-    loaded_at = feed_load_time(feed)
-    rows = []
-    for ws, we in pipeline.backfill_windows(start, end):
-        out, _ = pipeline.range_run(spark, feed, read_raw_tables(spark, source_dir), root, ws, we,
-                                    loaded_at, skip_transform=True)
-        n = out.agg(F.sum("loaded")).first()[0] or 0
-        rows.append((ws, we, (we - ws).days + 1, int(n)))
-    return spark.createDataFrame(rows, "window_start date, window_end date, days int, loaded_rows bigint")
+    return pipeline.backfill(spark, feed, read_raw_tables(spark, source_dir), run_dir(spark, "backfill"),
+                             start or a, end or b, feed_load_time(feed))
 
 
 def forecast_revision_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -284,6 +284,31 @@ def daily_run(spark: SparkSession, feed: DataFrame, history: dict[str, DataFrame
     return models
 
 
+def backfill(spark: SparkSession, feed: DataFrame, history: dict[str, DataFrame], root: str,
+             start: date, end: date, loaded_at: datetime, days: int = BACKFILL_WINDOW_DAYS) -> DataFrame:
+    """Reload [start, end] without rebuilding models; rows loaded per window of `days` days.
+
+    The whole range is ingested, validated, staged and loaded in one distributed
+    pass (each batch day is replaced on its own, so the result is the same as
+    loading window after window); rows are then attributed to their window by
+    its index, days since `start` divided by `days`.
+    """
+    schema = "window_start date, window_end date, days int, loaded_rows bigint"
+    if start > end:
+        return spark.createDataFrame([], schema)
+    out, _ = range_run(spark, feed, history, root, start, end, loaded_at, skip_transform=True)
+    idx = F.floor(F.datediff("batch_date", F.lit(start)) / days).cast("int")
+    per_window = out.groupBy(idx.alias("w")).agg(F.sum("loaded").alias("loaded_rows"))
+    n = (end - start).days // days + 1
+    windows = spark.range(n).select(F.col("id").cast("int").alias("w"))
+    w_start = F.date_add(F.lit(start), F.col("w") * days)
+    w_end = F.least(F.date_add(w_start, days - 1), F.lit(end))
+    return (windows.join(per_window, "w", "left")
+            .select(w_start.alias("window_start"), w_end.alias("window_end"),
+                    (F.datediff(w_end, w_start) + 1).cast("int").alias("days"),
+                    F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows")))
+
+
 def backfill_windows(start: date, end: date, days: int = BACKFILL_WINDOW_DAYS) -> list[tuple[date, date]]:
     """Windows starting at `start` and every `days` after while the start is <= end, last clipped."""
     out, s = [], start

@@ -139,3 +139,16 @@ def test_daily_run_rebuilds_after_loading_the_day(spark, tmp_root):
     models = pipeline.daily_run(spark, f, sample.raw_tables(spark), tmp_root, date(2022, 1, 3), datetime(2022, 1, 3))
     row = models.mart_daily_intensity.where((F.col("period_date") == D2) & (F.col("region_id") == 0)).first()
     assert row.periods_count == 4 and row.avg_actual_intensity == 100.0
+
+
+def test_backfill_counts_rows_per_window(spark, tmp_root):
+    # Made-up fetches on days 1 and 16: they fall in the first and second 14-day windows.
+    d16 = date(2022, 1, 16)
+    f = feed(spark, [
+        (1, "national_intensity", None, D1, datetime(2022, 1, 2), 200, body([nat("2022-01-01", "00:00", 1)])),
+        (2, "national_intensity", None, d16, datetime(2022, 1, 17), 200,
+         body([nat("2022-01-16", "00:00", 1), nat("2022-01-16", "00:30", 2)])),
+    ])
+    got = [tuple(r) for r in pipeline.backfill(spark, f, sample.raw_tables(spark), tmp_root, D1, date(2022, 1, 20),
+                                               datetime(2022, 1, 21)).orderBy("window_start").collect()]
+    assert got == [(D1, date(2022, 1, 14), 14, 1), (date(2022, 1, 15), date(2022, 1, 20), 6, 2)]
