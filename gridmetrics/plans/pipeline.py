@@ -55,6 +55,17 @@ class FeedPipeline:
             .partitionBy("dataset", "batch_date").parquet(self.path("fetch_errors"))
         return self.raw_zone()
 
+    def export_raw_json(self, start: date, end: date, out: str) -> None:
+        """Write the raw records of [start, end] as JSON text, one line per record, per dataset and day.
+
+        Lines keep the records' array order; days in the range are replaced and
+        other days under `out` stay.
+        """
+        rows = (self.raw_zone(start, end).repartition("dataset", "batch_date")
+                .sortWithinPartitions("dataset", "batch_date", "region_group", "position"))
+        (rows.select("dataset", "batch_date", "record").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "batch_date").text(out))
+
     def raw_zone(self, start: date | None = None, end: date | None = None,
                  with_markers: bool = False) -> DataFrame:
         df = zones.read_days(self.spark, self.path("raw"), RAW_ZONE_SCHEMA,

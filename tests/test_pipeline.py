@@ -152,3 +152,16 @@ def test_backfill_counts_rows_per_window(spark, tmp_root):
     got = [tuple(r) for r in pipeline.backfill(spark, f, sample.raw_tables(spark), tmp_root, D1, date(2022, 1, 20),
                                                datetime(2022, 1, 21)).orderBy("window_start").collect()]
     assert got == [(D1, date(2022, 1, 14), 14, 1), (date(2022, 1, 15), date(2022, 1, 20), 6, 2)]
+
+
+def test_raw_records_export_as_json_text(spark, tmp_root):
+    # Made-up response for the test, with one malformed record kept as sent.
+    recs = [nat("2022-01-01", "00:00", 1), {"from": 5}, nat("2022-01-01", "00:30", 2)]
+    f = feed(spark, [(1, "national_intensity", None, D1, datetime(2022, 1, 2), 200, body(recs))])
+    p = pipeline.FeedPipeline(spark, tmp_root + "/zones")
+    p.ingest(f)
+    p.export_raw_json(D1, D1, tmp_root + "/raw")
+    lines = spark.read.text(tmp_root + "/raw").where("dataset = 'national_intensity'").collect()
+    assert sorted(json.loads(r.value)["from"] for r in lines if isinstance(json.loads(r.value)["from"], str)) == \
+        ["2022-01-01T00:00Z", "2022-01-01T00:30Z"]
+    assert len(lines) == 3
