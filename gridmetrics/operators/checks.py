@@ -2,8 +2,9 @@
 
 Checks of one table run together as one job: the row-level ones in a single
 aggregate, each uniqueness check as a typed grouped count, and each
-relationship as an anti join of the child's distinct keys.  The result is a small DataFrame with one
-row per check: (table_name, check_name, column_name, failures).
+relationship as an anti join of the child's distinct keys.  The result is a
+small DataFrame with one row per check:
+(table_name, check_name, column_name, failures).
 """
 
 from __future__ import annotations

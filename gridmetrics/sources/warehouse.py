@@ -11,7 +11,9 @@ class Warehouse:
 
     `write` replaces the table and returns it read back from storage: later
     steps then start from the stored files instead of recomputing the lineage,
-    and Spark sees the stored size when it plans joins against the table.
+    and Spark sees the stored size when it plans joins against the table.  The
+    row count of each write is observed during the write itself (no second
+    job) and kept in `row_counts`, a proven bound for broadcasting.
     """
 
     def __init__(self, spark: SparkSession, root: str):
