@@ -45,3 +45,18 @@ def test_freshness_gate_has_no_upper_bound(spark):
     assert (row.target_date, row.fresh_rows, row.passed) == (date(2022, 1, 4), 1, True)
     row = reports.freshness_gate(raw["raw_national_intensity"], date(2022, 1, 12)).first()
     assert (row.fresh_rows, row.passed) == (0, False)
+
+
+def test_region_history_marks_the_latest_name_current(spark):
+    from gridmetrics.plans.dimensions import dim_region_history
+    # A made-up region renamed on day 2, and another region with two names seen last at the same time.
+    reg = [("2022-01-01T00:00Z", "x", 1, "Old Operator", "North", 1, "low", "gas", 1.0, L1, D1),
+           ("2022-01-02T00:00Z", "x", 1, "New Operator", "North", 1, "low", "gas", 1.0, L2, D2),
+           ("2022-01-02T00:00Z", "x", 2, "Alpha", "South", 1, "low", "gas", 1.0, L2, D2),
+           ("2022-01-02T00:00Z", "x", 2, "Beta", "South", 1, "low", "gas", 1.0, L2, D2)]
+    raw = sample.raw_tables(spark, regional=reg)["raw_regional"]
+    got = {(r.regionid, r.dnoregion): (r.valid_from, r.valid_to, r.is_current)
+           for r in dim_region_history(raw).collect()}
+    assert got[(1, "Old Operator")] == (datetime(2022, 1, 1), datetime(2022, 1, 1), False)
+    assert got[(1, "New Operator")][2] is True
+    assert got[(2, "Beta")][2] is True and got[(2, "Alpha")][2] is False
