@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmetrics.constants import NATIONAL_REGION_ID, RENEWABLE_FUELS, STANDARD_FUELS
 from gridmetrics.functions.accuracy import accuracy_band
 from gridmetrics.functions.calendar import is_weekend
-from gridmetrics.functions.time import add_minutes, month_start, slot_of_day
+from gridmetrics.functions.time import add_minutes, epoch_minutes, month_start, slot_of_day
 from gridmetrics.plans.facts import combined_generation_rows
 from gridmetrics.plans.facts import regional_intensity_rows
 from gridmetrics.plans import facts as _facts
@@ -209,24 +209,32 @@ def greenest_window_per_day(rows: DataFrame, periods: int = 6, minutes: int = 30
 
     A window starts at a period of the day and may run into the next day; all
     its periods must have a forecast.  A period loaded twice with different
-    forecasts contributes their mean.  Each period is copied to the window
-    starts it belongs to and grouped by (region, start): no ordering of a
-    whole series is needed.
+    forecasts contributes their mean.  Each day's partition holds its own
+    periods plus the first periods of the next day, so a range window over
+    one (region, day) finds every full window; the day's best is then taken
+    in the same partitioning.
     """
+    span = (periods - 1) * minutes
     per_period = (rows.where(F.col("forecast_intensity").isNotNull())
                   .groupBy("region_id", "period_from")
                   .agg(F.avg("forecast_intensity").alias("f")))
-    starts = per_period.select("region_id", "f", "period_from",
-                               F.explode(F.sequence(F.lit(0), F.lit(periods - 1))).alias("k"))
-    starts = starts.withColumn("start", add_minutes("period_from", -F.col("k") * minutes))
-    windows = (starts.groupBy("region_id", "start")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("f").alias("s"),
-                    F.count_if(F.col("k") == 0).alias("has_start"))
-               .where((F.col("n") == periods) & (F.col("has_start") == 1))
-               .select("region_id", "start", (F.col("s") / periods).alias("window_avg")))
+    day = F.to_date("period_from")
+    early = F.hour("period_from") * 60 + F.minute("period_from") < span
+    # Every period goes to its own day; the first ones of a day also go to the day before.
+    copies = F.array(F.struct(day.alias("day"), F.lit(True).alias("own")),
+                     F.when(early, F.struct(F.date_sub(day, 1).alias("day"), F.lit(False).alias("own"))))
+    placed = (per_period.select("region_id", "period_from", "f", F.explode(copies).alias("c"))
+              .where(F.col("c").isNotNull())
+              .select("region_id", "period_from", "f", "c.day", "c.own"))
+    w = (Window.partitionBy("region_id", "day").orderBy(epoch_minutes("period_from"))
+         .rangeBetween(0, span))
+    windows = (placed
+               .withColumn("n", F.count("f").over(w)).withColumn("s", F.sum("f").over(w))
+               .where(F.col("own") & (F.col("n") == periods))
+               .select("region_id", "day", F.col("period_from").alias("start"),
+                       (F.col("s") / periods).alias("window_avg")))
     best = F.min(F.struct("window_avg", "start"))
-    return (windows.groupBy("region_id", F.to_date("start").alias("period_date"))
-            .agg(best.alias("b"))
+    return (windows.groupBy("region_id", F.col("day").alias("period_date")).agg(best.alias("b"))
             .select("region_id", "period_date", F.col("b.start").alias("window_start"),
                     F.col("b.window_avg").alias("window_avg")))
 
