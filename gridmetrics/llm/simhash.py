@@ -137,7 +137,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     """
     fps = stored(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
     distinct = stored(fps.groupBy("fp").agg(F.min("id").alias("rep")), "distinct-fingerprints")
-    found = components(fingerprint_links(distinct, max_distance))
+    found = components(stored(fingerprint_links(distinct, max_distance), "fingerprint-links"))
     groups = distinct.join(found, F.col("rep") == F.col("node"), "left").select(
         "fp", F.coalesce("component", "rep").alias("component_id"))
     return fps.join(groups, "fp").select(
