@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from gridmetrics.llm.components import components, local_roots
 from gridmetrics.llm.tables import read, stored
 
-MIN_COSINE = 0.98
+MIN_COSINE, RECALL = 0.98, 0.9999
 #: Vectors that codebooks are fitted on at most; vectors per cell aimed at; vectors of a cell compared at once.
 MAX_SAMPLE, CELL_ROWS, BLOCK_ROWS, MAX_CODES = 20_000, 500, 2_048, 256
 
@@ -67,26 +68,38 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, limit: float) -> Iterat
                 heapq.heappush(heap, (first[a[i]] + second[b[j]], i, j))
 
 
-def unit(vectors: list[list[float]]) -> np.ndarray:
+def unit(vectors: pa.Array) -> np.ndarray:
     """Vectors scaled to length one, in double precision; the largest component is taken out first, against overflow."""
-    x = np.array(vectors, np.float64)
-    x /= np.abs(x).max(1, keepdims=True)
+    x = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    x = x / np.abs(x).max(1, keepdims=True)
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
+def reach(min_cosine: float, recall: float, size: int) -> float:
+    """Squared distance up to which cells are visited to find `recall` of the links.
+
+    Linked unit vectors lie within the radius that belongs to `min_cosine`.  Across
+    a plane between two cells a link reaches only as far as its component in that
+    one of `size` directions, which is about normally distributed.  A recall of 1
+    takes the whole radius.
+    """
+    radius = 2 - 2 * min_cosine
+    share = 1.0 if recall >= 1 else min(1.0, NormalDist().inv_cdf((1 + recall) / 2) ** 2 / size)
+    return radius * share + 1e-9
+
+
 def comparable(vector: Column) -> Column:
     """True for vectors that have a direction: no null or non-finite component, and not all zero."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE, recall: float = 1.0) -> DataFrame:
+def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL) -> DataFrame:
     """Rows (vec_id, n_links, component_id, kept) for each row of `table` (vec_id, embedding, label).
 
     Vectors with equal labels are linked from a cosine of `min_cosine` on, always
-    verified in double precision.  Cells are visited until no unvisited one can
-    hold a link, or, for a lower target `recall`, until that share of the radius is
-    covered.  Vectors without a label or direction, and those of another length
+    verified in double precision.  Cells are visited from the nearest on until the
+    target `recall` is reached; see reach().  Vectors without a label or direction, and those of another length
     than most, link with nothing.  Equal vectors are grouped first and counted as
     linked with each other.
     """
@@ -98,16 +111,17 @@ def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE, recall: float
         return alone
     good = good.where(F.size("v") == sizes["size"])
     distinct = stored(good.groupBy("label", "v").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("n")), "vectors")
-    sample = unit([r[0] for r in distinct.orderBy(F.xxhash64("rep"), "rep").limit(MAX_SAMPLE).select("v").collect()])
-    half, codes = max(1, sample.shape[1] // 2), int(np.clip(np.sqrt(distinct.count() / CELL_ROWS), 2, MAX_CODES))
+    sample = unit(distinct.orderBy(F.xxhash64("rep"), "rep").limit(MAX_SAMPLE).select("v").toArrow()["v"].combine_chunks())
+    per_label = distinct.groupBy("label").count().agg(F.avg("count")).first()[0]
+    half, codes = max(1, sample.shape[1] // 2), int(np.clip(np.sqrt(per_label / CELL_ROWS), 2, MAX_CODES))
     books = [fit_codebook(sample[:, :half], codes), fit_codebook(sample[:, half:], codes)]
-    limit = (2 - 2 * min_cosine) * recall ** 2 + 1e-9
+    limit = reach(min_cosine, recall, sample.shape[1])
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x = unit(batch.column(1).to_pylist())
+            x = unit(batch.column(1))
             (a, ga), (b, gb) = gaps(x[:, :half], books[0]), gaps(x[:, half:], books[1])
             rows = [(k, i * MAX_CODES + j, i == a[k] and j == b[k])
                     for k in range(len(x)) for i, j in {(int(a[k]), int(b[k])), *nearest_cells(ga[k], gb[k], limit)}]
@@ -132,7 +146,7 @@ def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE, recall: float
     def verify(block: pa.Table) -> pa.Table:
         resident = block["resident"].to_numpy()
         rep, n = block["rep"].to_numpy(), block["n"].to_numpy()
-        x = unit(block["v"].to_pylist())
+        x = unit(block["v"].combine_chunks())
         v, r = np.flatnonzero(~resident), np.flatnonzero(resident)
         linked = (x[v] @ x[r].T >= min_cosine) & (rep[v][:, None] != rep[r])
         i, j = np.nonzero(linked)
