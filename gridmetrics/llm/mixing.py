@@ -49,8 +49,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     An equal share of every length is taken first, which keeps the mix of short
     and long documents, then whole documents from the longest down until less
     than FIT_WORDS is left.  The rest is a bounded knapsack: sums that the
-    remaining documents can make are bits of one integer, and the largest sum
-    within the budget is traced back.
+    remaining documents can make are bits of one integer, and the sum nearest to
+    the budget is traced back.
     """
     total = int((lengths * counts).sum())
     if budget <= 0 or total == 0:
@@ -65,18 +65,20 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         n = min(int(counts[i] - taken[i]), (left - FIT_WORDS) // int(lengths[i]) + 1, left // int(lengths[i]))
         taken[i] += n
         left -= n * int(lengths[i])
-    mask, sums, items = (1 << (left + 1)) - 1, 1, []
+    mask, sums, items = (1 << (2 * left + 1)) - 1, 1, []
     for i in np.argsort(lengths, kind="stable"):
         size, free = int(lengths[i]), int(counts[i] - taken[i])
-        if not 0 < size <= left:
+        if not 0 < size <= 2 * left:
             continue
-        free, part = min(free, left // size), 1
+        free, part = min(free, 2 * left // size), 1
         while free > 0 and not sums >> left & 1:
             n = min(part, free)
             items.append((i, n, sums))
             sums |= (sums << n * size) & mask
             free, part = free - n, part * 2
-    rest = sums.bit_length() - 1
+    rest, above = (sums & (1 << left) - 1).bit_length() - 1, sums >> left
+    if above and (above & -above).bit_length() - 1 < left - rest:
+        rest = left + (above & -above).bit_length() - 1
     for i, n, before in reversed(items):
         if not before >> rest & 1:
             taken[i] += n

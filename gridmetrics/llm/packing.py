@@ -9,12 +9,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from gridmetrics.llm.tables import read, stored
 
 TOKENIZER_FILE, END_ID, WINDOW = "word_bpe_49k.json", 2, 4096
 #: BM25 constants, terms in a query, tokens in one index shard, and words whose ids a task remembers.
-K1, B, QUERY_TERMS, SHARD_TOKENS, CACHED_WORDS = 1.2, 0.75, 12, 4_000_000, 400_000
+K1, B, QUERY_TERMS, SHARD_TOKENS, CACHED_WORDS = 1.2, 0.75, 12, 4_000_000, 600_000
+
+
+def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """Token ids of each word; the words go through the tokenizer as one text, which takes half the time."""
+    if not words:
+        return []
+    texts = [w.decode("utf-8", "replace") for w in words]
+    encoding = tokenizer.encode(" ".join(texts), add_special_tokens=False)
+    starts = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
+    ids = np.array(encoding.ids, np.uint16)
+    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])).tolist()
+    return [ids[a:b].tobytes() for a, b in zip([0, *ends], ends)]
 
 
 def encode(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
@@ -25,8 +38,6 @@ def encode(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     word is encoded once and looked up from then on.  Null text is empty text.
     """
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         tokenizer, known, end = Tokenizer.from_file(tokenizer_path), {}, np.uint16(end_id).tobytes()
         if tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("token ids of this vocabulary do not fit 16 bits")
@@ -37,9 +48,7 @@ def encode(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
                 new = [w for w in set(words) if w not in known]
                 if len(known) + len(new) > CACHED_WORDS:
                     known, new = {}, list(set(words))
-                for w in new:
-                    ids = tokenizer.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids
-                    known[w] = np.array(ids, np.uint16).tobytes()
+                known.update(zip(new, encode_words(tokenizer, new)))
                 out.append(b"".join(map(known.__getitem__, words)) + end)
             yield pa.record_batch([batch.column(0), pa.array([len(x) // 2 for x in out], pa.int64()),
                                    pa.array(out, pa.binary())], ["id", "n", "ids"])
