@@ -7,9 +7,9 @@ from gridmetrics.constants import FOSSIL_FUELS, RENEWABLE_FUELS
 
 
 def normalize_fuel_name(c) -> Column:
-    """Outer spaces removed, then lower-cased: ' Wind ' and 'WIND' become 'wind'."""
+    """Outer white space removed, then lower-cased: ' Wind ' and 'WIND' become 'wind'."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(c))
+    return F.lower(F.btrim(c, F.lit(" \t\n\r\f\v")))
 
 
 def fuel_category(c, renewable=RENEWABLE_FUELS, fossil=FOSSIL_FUELS) -> Column:

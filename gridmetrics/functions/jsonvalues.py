@@ -52,13 +52,11 @@ def as_int32(v: Column) -> Column:
     other text.
     """
     t = json_type(v)
-    dec = F.try_variant_get(v, "$", "decimal(38,6)")
     dbl = F.try_variant_get(v, "$", "double")
     text = _strip(F.variant_get(v, "$", "string"))
     digits = F.regexp_replace(F.regexp_replace(text, r"\.0+$", ""), "_", "")
     whole = (F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
-             .when(t.startswith("DECIMAL") & (dec == F.floor(dec)), dec.cast("decimal(38,0)"))
-             .when(t.isin("DOUBLE", "FLOAT") & (dbl == F.floor(dbl)) & (F.abs(dbl) < 1e18), dbl.cast("decimal(38,0)"))
+             .when((t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL")) & (dbl == F.floor(dbl)) & (F.abs(dbl) < 1e18), dbl.cast("decimal(38,0)"))
              .when(t == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), 1).otherwise(0))
              .when((t == "STRING") & text.rlike(INT_TEXT), digits.try_cast("decimal(38,0)")))
     return F.when(whole.between(INT32_MIN, INT32_MAX), whole.cast("int"))
@@ -77,3 +75,13 @@ def as_float(v: Column) -> Column:
 def as_array(v: Column, path: str) -> Column:
     """The JSON array at a path as array<variant>; NULL when absent or not an array."""
     return F.try_variant_get(v, path, "array<variant>")
+
+
+def strict_array(text: Column, path: str) -> Column:
+    """The JSON array at a path below the root of a text; NULL when the text is not one JSON value alone.
+
+    The parser stops after the first value, so the text is parsed as the first of
+    two list items: anything after its value then changes the list.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",7]")))
+    return F.when(F.size(as_array(both, "$")) == 2, as_array(both, f"$[0]{path}"))

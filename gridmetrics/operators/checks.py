@@ -54,7 +54,7 @@ def _row_checks(table: str, df: DataFrame, spec: TableChecks) -> DataFrame | Non
 def _accepted_checks(table: str, df: DataFrame, spec: TableChecks) -> list[DataFrame]:
     out = []
     for c, values in spec.accepted_values:
-        bad = df.where(~F.col(c).isin(*values)).select(c).distinct()
+        bad = df.where(~F.col(c).isin(*values))
         out.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(table).alias("table_name"), F.lit("accepted_values").alias("check_name"),
             F.lit(c).alias("column_name"), F.col("failures").cast("long")))

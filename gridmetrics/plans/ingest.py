@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.constants import NATIONAL_GENERATION, REGIONAL
-from gridmetrics.functions.jsonvalues import as_array, as_string, get
+from gridmetrics.functions.jsonvalues import as_string, get, strict_array
 
 GROUP_KEYS = ["dataset", "batch_date", "region_group"]
 
@@ -36,7 +36,7 @@ def classify_fetches(feed: DataFrame) -> DataFrame:
     whose top level holds a 'data' array; an empty array is good.
     """
     feed = spread(feed)
-    data = as_array(F.try_parse_json("body"), "$.data")
+    data = strict_array(F.col("body"), ".data")
     status = F.col("http_status")
     outcome = (F.when(status.isNull(), "timeout")
                .when(status != 200, "server_error")
@@ -92,7 +92,7 @@ def day_records(fetches: DataFrame, day_filter: bool = True) -> DataFrame:
     starting with the requested day is dropped; elements with no string
     'from' stay so that validation can reject them.
     """
-    data = as_array(F.try_parse_json("body"), "$.data")
+    data = strict_array(F.col("body"), ".data")
     rows = spread(fetches).select("fetch_id", *GROUP_KEYS, "fetched_at",
                           F.posexplode(data).alias("position", "element"))
     from_text = as_string(get(F.col("element"), "$.from"))

@@ -52,13 +52,15 @@ def national_daily(staged: DataFrame, periods_per_day: int = PERIODS_PER_DAY) ->
 
 def publish_staged(spark: SparkSession, staged: DataFrame, lake_root: str,
                    dataset: str = NATIONAL_INTENSITY) -> str:
-    """Copy staged rows to the lake's raw area for the dataset; fails when there are none."""
+    """Replace the dataset's copy in the lake's raw area with the staged rows.
+
+    Without staged rows it fails and leaves the earlier copy as it is.
+    """
     target = f"{lake_root.rstrip('/')}/raw/{dataset}"
-    obs = Observation("published")
-    (staged.observe(obs, F.count(F.lit(1)).alias("rows"))
-           .write.mode("overwrite").partitionBy("batch_date").parquet(target))
-    if not obs.get.get("rows"):
+    if staged.isEmpty():
         raise NothingToPublish(f"no staged {dataset} rows to publish")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+           .partitionBy("batch_date").parquet(target))
     return target
 
 

@@ -58,7 +58,8 @@ def actual_from_forecast_model(raw_national: DataFrame, cutoff: date | None = No
           .withColumn("forecast_d", F.col("forecast").cast("double"))
           .withColumn("label", F.col("actual").cast("double")))
     plausible = F.col("forecast").between(INTENSITY_MIN, INTENSITY_MAX)
-    is_train = F.col("actual").isNotNull() & plausible & (F.col("batch_date") < F.lit(cutoff))
+    # A missing forecast is not plausible: the period is scored, not dropped.
+    is_train = F.col("actual").isNotNull() & F.coalesce(plausible, F.lit(False)) & (F.col("batch_date") < F.lit(cutoff))
     train = p.where(is_train)
     test = p.where(F.col("actual").isNotNull() & ~is_train)
     vec = VectorAssembler(inputCols=["forecast_d", "cycle_sin", "cycle_cos", "weekend"], outputCol="features")
@@ -76,21 +77,24 @@ def index_classifier(raw_regional: DataFrame, cutoff: date | None = None) -> Dat
     """Learn the intensity index band from the regional forecast with a decision tree.
 
     Labels come from the first fuel row of each period and region; the tree
-    learns the band thresholds on the forecast.
+    learns the band thresholds on the forecast.  Every period and region from the
+    cutoff on gets a row; one without a forecast is given the most frequent band.
     """
     rows = first_row_per_key(raw_regional.select("from_date", "regionid", "fuel", "forecast",
                                                  "intensity_index", "batch_date"),
                              ["from_date", "regionid"], ["fuel", "forecast", "intensity_index", "batch_date"])
-    rows = rows.where(F.col("forecast").isNotNull() & F.col("intensity_index").isin(*INTENSITY_INDEX_VALUES))
-    cutoff = cutoff or default_cutoff(rows)
-    rows = rows.withColumn("forecast_d", F.col("forecast").cast("double"))
-    train = rows.where(F.col("batch_date") < F.lit(cutoff))
+    usable = F.col("forecast").isNotNull() & F.col("intensity_index").isin(*INTENSITY_INDEX_VALUES)
+    cutoff = cutoff or default_cutoff(rows.where(usable))
+    rows = rows.withColumn("forecast_d", F.coalesce(F.col("forecast").cast("double"), F.lit(0.0)))
+    train = rows.where(usable & (F.col("batch_date") < F.lit(cutoff)))
     test = rows.where(F.col("batch_date") >= F.lit(cutoff))
     labels = StringIndexer(inputCol="intensity_index", outputCol="label", stringOrderType="alphabetAsc")
     vec = VectorAssembler(inputCols=["forecast_d"], outputCol="features")
     tree = DecisionTreeClassifier(maxDepth=6, maxBins=1024, minInstancesPerNode=3)
     model = Pipeline(stages=[labels, vec, tree]).fit(train)
     names = model.stages[0].labels
-    scored = model.transform(test)
-    predicted = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)
+    commonest = train.agg(F.mode("intensity_index", deterministic=True)).first()[0]
+    scored = model.stages[2].transform(model.stages[1].transform(test))
+    band = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)
+    predicted = F.when(F.col("forecast").isNull(), F.lit(commonest)).otherwise(band)
     return scored.select("from_date", "regionid", "intensity_index", predicted.alias("predicted"))

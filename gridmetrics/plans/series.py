@@ -8,7 +8,7 @@ run boundaries only), far fewer rows than the half-hours themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.constants import LOW_CARBON_INDEX_VALUES, PERIODS_PER_DAY
@@ -109,14 +109,19 @@ def actual_gap_interpolation(periods: DataFrame) -> DataFrame:
                     filled.alias("filled"))
 
 
-def ewma_intensity(periods: DataFrame, alpha: float = 0.1, horizon: int = 2000) -> DataFrame:
+#: Days whose summaries are chained in one task.
+BLOCK_DAYS = 64
+
+
+def ewma_intensity(periods: DataFrame, alpha: float = 0.1) -> DataFrame:
     """Exponentially smoothed national forecast, row by row in time; a NULL forecast carries the state.
 
     Within a day, smoothing is affine in the state entering the day:
     s = a x s_in + b, with a = (1 - alpha)^k after k forecasts and b the
     smoothed value from a zero start; windows partitioned by day compute
-    both.  Days are chained through one summary row per day.  The very first
-    forecast starts the series at its own value.
+    both.  Days are chained within blocks of BLOCK_DAYS days, and blocks through one
+    row each, so every earlier forecast counts however small `alpha` is.  The very
+    first forecast starts the series at its own value.
     """
     beta = 1.0 - alpha
     p = periods.select("period_from", "forecast", _pn().alias("n"), _day_of().alias("day"))
@@ -131,21 +136,22 @@ def ewma_intensity(periods: DataFrame, alpha: float = 0.1, horizon: int = 2000)
     days = p.groupBy("day").agg(F.max("k").alias("m"), F.max_by("b", "n").alias("B"),
                                 F.min_by(F.when(has, F.col("forecast")), F.when(has, F.col("n")))
                                 .alias("first_f"))
-    # k_before = forecasts before the day.  Day e's end state contributes B_e x beta^(k_before_d - k_end_e)
-    # to the state entering day d; contributions more than `horizon` forecasts back are
-    # below beta^horizon of the state and vanish in double precision, so each day folds
-    # only the day summaries within that horizon, in order.
-    w_all = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("k_before", F.coalesce(F.sum("m").over(w_all), F.lit(0)))
-    days = days.withColumn("k_end", F.col("k_before") + F.col("m"))
-    # An order key that grows with the day and steps by 2^20 per forecast.
-    days = days.withColumn("okey", F.col("k_end") * (1 << 20) + F.col("day"))
-    w_near = Window.orderBy("okey").rangeBetween(-horizon * (1 << 20), -1)
-    near = F.collect_list(F.struct("k_end", "B")).over(w_near)
-    days = days.withColumn("near", near)
-    days = days.withColumn("carry", F.aggregate(
-        "near", F.lit(0.0),
-        lambda acc, x: acc + x["B"] * F.pow(F.lit(beta), F.col("k_before") - x["k_end"])))
+    # `into` is the state that enters a day or block from a zero start, `before` the forecasts counted until then.
+    fold = lambda states: F.aggregate(states, F.lit(0.0), lambda acc, x: acc * F.pow(F.lit(beta), x["m"]) + x["B"])
+    days = days.withColumn("block", F.floor(F.col("day") / BLOCK_DAYS))
+    blocks = days.groupBy("block").agg(F.sum("m").alias("m"), fold(F.transform(
+        F.array_sort(F.collect_list(F.struct("day", "m", "B"))), lambda x: F.struct(x["m"].alias("m"), x["B"].alias("B")))).alias("B"))
+
+    def entering(w: Window) -> tuple[Column, Column]:
+        w = w.rowsBetween(Window.unboundedPreceding, -1)
+        return fold(F.collect_list(F.struct("m", "B")).over(w)), F.coalesce(F.sum("m").over(w), F.lit(0))
+
+    into, before = entering(Window.orderBy("block"))
+    blocks = blocks.select("block", into.alias("block_into"), before.alias("block_before"))
+    into, before = entering(Window.partitionBy("block").orderBy("day"))
+    days = days.withColumn("into", into).withColumn("before", before).join(blocks, "block").withColumn(
+        "carry", F.col("into") + F.col("block_into") * F.pow(F.lit(beta), F.col("before"))).withColumn(
+        "k_before", F.col("before") + F.col("block_before"))
     first = (days.where(F.col("first_f").isNotNull())
              .agg(F.min_by("first_f", "day").alias("f0"), F.min("day").alias("d0")).first())
     if first is None:

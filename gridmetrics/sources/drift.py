@@ -9,7 +9,7 @@ are unioned.  Only footers are read on the driver; the data is read by tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,12 +29,21 @@ def list_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> li
     return sorted(out)
 
 
+def _converted(name: str, held: T.DataType, wanted: T.DataType) -> Column:
+    """A column in its declared type; a fraction in a column declared as whole numbers fails the read."""
+    c = F.col(f"`{name}`")
+    if not (isinstance(held, T.FractionalType) and isinstance(wanted, T.IntegralType)):
+        return c.cast(wanted)
+    lost = F.raise_error(F.concat(F.lit(f"{name} is declared as whole numbers but holds "), c.cast("string")))
+    return F.when(c.isNull() | (c == F.floor(c)), c.cast(wanted)).otherwise(lost.cast(wanted))
+
+
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = []
     present = {f.name: f for f in df.schema.fields}
     for f in schema.fields:
         if f.name in present and not isinstance(present[f.name].dataType, T.NullType):
-            cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
+            cols.append(_converted(f.name, present[f.name].dataType, f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)

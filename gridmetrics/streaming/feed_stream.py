@@ -132,22 +132,23 @@ def stream_daily_intensity(spark: SparkSession, feed_folder: str, root: str, che
                            files_per_batch: int = 1) -> DataFrame:
     """Daily national intensity that is recomputed for the days a late fetch changes."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        chosen = _apply_validated(spark, batch.where(F.col("dataset") == NATIONAL_INTENSITY), root)
-        if chosen.isEmpty():
+        fetched = batch.select("batch_date").distinct()
+        records = lambda: validated_zone(spark, root).where(F.col("dataset") == NATIONAL_INTENSITY).withColumn(
+            "period_date", F.to_date(try_parse_period("from"))).where("period_date IS NOT NULL")
+        held = lambda: records().join(fetched, "batch_date", "left_semi").select("period_date").distinct()
+        # Days of the replaced records and of the new ones, whatever batch day carries them.
+        before = held().checkpoint(eager=True)
+        if _apply_validated(spark, batch.where(F.col("dataset") == NATIONAL_INTENSITY), root).isEmpty():
             return
-        # A batch day D holds periods of D and D-1, and day P draws on batches P and P+1.
-        touched = chosen.select(F.explode(F.array(F.date_sub("batch_date", 1), "batch_date",
-                                                  F.date_add("batch_date", 1))).alias("batch_date")).distinct()
-        recs = (validated_zone(spark, root).where(F.col("dataset") == NATIONAL_INTENSITY)
-                .join(touched, "batch_date", "left_semi"))
-        days = chosen.select(F.explode(F.array(F.date_sub("batch_date", 1), "batch_date")).alias("period_date"))
-        daily = national_daily(recs).join(days.distinct(), "period_date", "left_semi").checkpoint(eager=True)
+        touched = before.union(held()).distinct()
+        daily = touched.join(national_daily(records().join(touched, "period_date", "left_semi")), "period_date", "left")
+        daily = daily.fillna(0, ["periods"]).checkpoint(eager=True)  # no periods: the day has become empty
         zones.write_days(daily, f"{root}/daily", ["period_date"])
 
     q = (read_feed_stream(spark, feed_folder, files_per_batch, NATIONAL_INTENSITY).writeStream
          .foreachBatch(apply).option("checkpointLocation", checkpoint).start())
     _run(q)
-    return zones.read_days(spark, f"{root}/daily", marker_col=None).select(
+    return zones.read_days(spark, f"{root}/daily", marker_col=None).where("periods > 0").select(
         "period_date", "periods", "avg_forecast", "avg_actual", "actual_completeness_pct")
 
 

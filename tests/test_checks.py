@@ -13,7 +13,7 @@ def failures(spark, rows, schema, spec):
 def test_each_check_counts_its_violations(spark):
     parent = spark.createDataFrame([("a",), ("b",)], "k string")
     rows = [(1, "a", "x", "renewable", 5), (1, "a", None, "fossil", 2000), (2, None, None, "coal", None),
-            (None, "z", None, "other", -1), (None, "z", None, "other", 3)]
+            (None, "z", None, "other", -1), (None, "z", None, "coal", 3)]
     spec = TableChecks(
         not_null=["id"], unique=["id"], unique_combination=[["code", "name"]],
         accepted_values=[("category", ("renewable", "fossil", "other"))],
@@ -23,7 +23,7 @@ def test_each_check_counts_its_violations(spark):
     assert got[("not_null", "id")] == 2
     assert got[("unique", "id")] == 1                      # 1 repeats; NULL ids are skipped
     assert got[("unique_combination_of_columns", "code,name")] == 1   # (z, NULL) twice: NULLs group
-    assert got[("accepted_values", "category")] == 1       # one distinct bad value ('coal')
+    assert got[("accepted_values", "category")] == 2       # two rows hold 'coal'
     assert got[("relationships", "code")] == 2             # two rows point at 'z'; NULL passes
     assert got[("in_range", "v")] == 2                     # 2000 and -1; NULL passes
 

@@ -13,6 +13,7 @@ from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from gridmetrics import schemas
@@ -130,7 +131,7 @@ def test_lake_fails_without_staged_rows(spark, tmp_root):
 
 
 def test_drifted_files_round_trip(spark, tmp_root):
-    specs = [("2022-01-01", pa.array([193, 198], pa.int64())), ("2022-01-02", pa.array([1.5, None])),
+    specs = [("2022-01-01", pa.array([193, 198], pa.int64())), ("2022-01-02", pa.array([7.0, None])),
              ("2022-01-03", pa.nulls(2))]
     for day, actual in specs:
         folder = os.path.join(tmp_root, f"batch_date={day}")
@@ -141,11 +142,26 @@ def test_drifted_files_round_trip(spark, tmp_root):
     schema = schemas.with_batch_date(schemas.STAGED_NATIONAL_INTENSITY)
     got = sorted(((str(r.batch_date), r["intensity.actual"])
                   for r in read_drifted_parquet(spark, tmp_root, schema).collect()), key=repr)
-    assert got == sorted([("2022-01-01", 193), ("2022-01-01", 198), ("2022-01-02", 1), ("2022-01-02", None),
+    assert got == sorted([("2022-01-01", 193), ("2022-01-01", 198), ("2022-01-02", 7), ("2022-01-02", None),
                           ("2022-01-03", None), ("2022-01-03", None)], key=repr)
     assert "batch_date" not in schemas.STAGED_NATIONAL_INTENSITY.fieldNames()
 
 
+def test_drifted_fractions_are_reported(spark, tmp_root):
+    os.makedirs(os.path.join(tmp_root, "batch_date=2022-01-02"))
+    pq.write_table(pa.table({"intensity.actual": [7.5]}), os.path.join(tmp_root, "batch_date=2022-01-02", "part-0.parquet"))
+    with pytest.raises(Exception, match="whole numbers"):
+        read_drifted_parquet(spark, tmp_root, schemas.with_batch_date(schemas.STAGED_NATIONAL_INTENSITY)).collect()
+
+
+def test_an_empty_run_keeps_the_lake_copy(spark, tmp_root):
+    rows = spark.createDataFrame([("a", date(2022, 1, 2))], "x string, batch_date date")
+    path = lake.publish_staged(spark, rows, tmp_root)
+    with pytest.raises(lake.NothingToPublish):
+        lake.publish_staged(spark, rows.limit(0), tmp_root)
+    assert spark.read.parquet(path).count() == 1
+
+
 def test_feed_files_and_day_files_round_trip(spark, tmp_root):
     body = json.dumps({"data": [{"from": "2022-01-01T00:00Z"}]})
     os.makedirs(os.path.join(tmp_root, "national_intensity"))

@@ -1,6 +1,7 @@
 """Dimensions, facts and marts on a small loaded sample with hand-computed results."""
 
-from datetime import date, datetime
+import hashlib
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -18,13 +19,13 @@ def test_daily_intensity_mart(spark):
     s = StarSchema(spark, sample.raw_tables(spark))
     m = by_region(s.mart_daily_intensity)
     n = m[0]
-    assert (n.periods_count, n.avg_forecast_intensity, n.avg_actual_intensity) == (2, 197.5, 195.5)
-    assert (n.min_actual_intensity, n.max_actual_intensity) == (193, 198)
+    assert (n.periods_count, n.avg_forecast_intensity, n.avg_actual_intensity) == (3, 137.0, 130.5)
+    assert (n.min_actual_intensity, n.max_actual_intensity) == (126, 135)
     assert n.actual_completeness_pct == 4.2 and n.dominant_index == "moderate"
-    assert n.daily_intensity_key == "edb5b32abacc1a52198dbb4cff4b11c7"
-    r = m[1]
-    assert (r.periods_count, r.avg_forecast_intensity, r.avg_actual_intensity) == (1, 42.0, None)
-    assert r.actual_completeness_pct == 0.0 and r.dominant_index == "very low"
+    assert n.daily_intensity_key == hashlib.md5(f"{sample.DAY}-0".encode()).hexdigest()
+    r = m[7]
+    assert (r.periods_count, r.avg_forecast_intensity, r.avg_actual_intensity) == (1, 64.0, None)
+    assert r.actual_completeness_pct == 0.0 and r.dominant_index == "low"
 
 
 def test_forecast_accuracy_mart(spark):
@@ -32,7 +33,7 @@ def test_forecast_accuracy_mart(spark):
     rows = s.mart_forecast_accuracy.collect()
     assert len(rows) == 1
     r = rows[0]
-    assert (r.region_id, r.periods_with_actual, r.avg_error, r.avg_pct_error) == (0, 2, -2.0, 1.03)
+    assert (r.region_id, r.periods_with_actual, r.avg_error, r.avg_pct_error) == (0, 2, 0.5, 4.23)
     assert (r.pct_accurate, r.pct_off) == (100.0, 0.0)
 
 
@@ -40,8 +41,8 @@ def test_generation_mix_mart(spark):
     s = StarSchema(spark, sample.raw_tables(spark))
     got = {(r.region_id, r.fuel_type): (r.avg_percentage, r.fuel_category, r.periods_count)
            for r in s.mart_daily_generation_mix.collect()}
-    assert got == {(0, "gas"): (35.20000076293945, "fossil", 1), (0, "wind"): (25.0, "renewable", 1),
-                   (1, "wind"): (80.0, "renewable", 1)}
+    assert got == {(0, "solar"): (15.0, "renewable", 2), (0, "nuclear"): (30.25, "other", 1),
+                   (0, "coal"): (4.75, "fossil", 1), (7, "hydro"): (61.5, "renewable", 1)}
 
 
 def test_dominant_index_ties_go_to_smallest_text(spark):
@@ -61,11 +62,11 @@ def test_regional_row_is_the_first_fuel(spark):
 
 
 def test_renamed_region_doubles_fact_rows_and_fails_unique(spark, tmp_root):
-    reg = sample.regional_rows() + [("2022-01-01T00:30Z", "2022-01-01T01:00Z", 1, "Renamed Operator",
-                                     "North Scotland", 40, "very low", "wind", 81.0, sample.LOADED, sample.DAY)]
+    reg = sample.regional_rows() + [sample.loaded("06:30", "07:00", 7, "Renamed Operator", "East Coast", 60, "low",
+                                                    "hydro", 58.0)]
     s = StarSchema(spark, sample.raw_tables(spark, regional=reg), Warehouse(spark, tmp_root))
-    assert s.dim_region.where("region_id = 1").count() == 2
-    assert s.fct_half_hourly_intensity.where("region_id = 1").count() == 4
+    assert s.dim_region.where("region_id = 7").count() == 2
+    assert s.fct_half_hourly_intensity.where("region_id = 7").count() == 4
     failed = {(r.table_name, r.check_name, r.column_name): r.failures for r in s.check_rows}
     assert failed[("dim_region", "unique", "region_key")] == 1
     assert failed[("dim_region", "not_null", "region_key")] == 0
