@@ -95,7 +95,7 @@ def test_budget_fit_finds_the_nearest_sum():
             assert abs(int(take @ lengths) - budget) == min(abs(int(x) - budget) for x in sums) and take.max() <= 1
     take = mixing.fit_budget(np.array([3, 7, 50]), np.array([4, 2, 3]), 73)
     assert (take * [3, 7, 50]).sum() == 73 and (take <= [4, 2, 3]).all()
-    assert mixing.fit_budget(np.array([0, 5]), np.array([9, 1]), 4).tolist()[1] == 0
+    assert mixing.fit_budget(np.array([0, 5]), np.array([9, 1]), 2).tolist()[1] == 0
 
 
 def test_packed_pieces_hold_every_token_once(docs, rows):
