@@ -207,3 +207,18 @@ def test_empty_tables_and_stages(spark, docs, tmp_path):
     assert simhash.near_duplicates(none).count() == mixing.mix(none).count() == packing.pack_documents(none).count() == 0
     assert exact.DigestIndex(spark, str(tmp_path / "i")).add(none).count() == 0
     assert simhash.drop_near_duplicates(docs.union(docs)).columns == mixing.mixed_documents(docs).columns == docs.columns
+
+
+def test_toxicity_scores_do_not_depend_on_batches_or_memory(spark, monkeypatch):
+    # Made-up texts: "grubbel" and "snarv" stand for toxic words.
+    texts = [f"{prose(i, 20)} {['', '', 'grubbel', '', '', 'snarv'][i % 6]}" for i in range(120)]
+    model = toxicity.train(texts, np.array([i % 3 == 2 for i in range(120)], int))
+    odd = [None, "", " \n", "?!", "snarv", prose(5, 30_000) + " grubbel", prose(7, 25), prose(7, 25)]
+    whole = model.score(odd)
+    assert whole[0] == whole[1] == whole[2] == whole[3] < 0.5 and whole[6] == whole[7] < 0.5 < min(whole[4:6])
+    monkeypatch.setattr(toxicity, "CACHED_WORDS", 10)
+    small = toxicity.Scorer(model)
+    assert np.allclose(np.concatenate([small.score([t]) for t in odd]), whole, atol=1e-5)
+    docs = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
+    got = {r.doc_id: r[toxicity.SCORE] for r in toxicity.score(docs, model).collect()}
+    assert np.allclose([got[i] for i in range(len(odd))], whole, atol=1e-5)
