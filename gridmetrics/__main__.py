@@ -26,10 +26,16 @@ def main(argv=None) -> None:
     ap.add_argument("source_dir", help="folder with raw_*.parquet and feed_responses.parquet")
     ap.add_argument("output_dir", help="a new folder for the result, written as Parquet")
     ap.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
+    ap.add_argument("--root", help="folder that keeps a run's zones and tables for the next run (jobs that load)")
+    ap.add_argument("--strict", action="store_true", help="fail when a data check fails (jobs that check)")
     args = ap.parse_args(argv)
+    options = {k: v for k, v in (("root", args.root), ("strict", args.strict)) if v}
+    unknown = options.keys() - inspect.signature(known[args.job]).parameters.keys()
+    if unknown:
+        ap.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
     spark = build_session(args.master)
     # The output folder must not exist yet: the launcher never replaces what it did not write.
-    known[args.job](spark, args.source_dir).write.mode("errorifexists").parquet(args.output_dir)
+    known[args.job](spark, args.source_dir, **options).write.mode("errorifexists").parquet(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmetrics.operators.checks import raise_on_failures
 from gridmetrics.plans import (analytics, approx, dimensions, flatten, ingest, learning, pipeline,
                                profiles, reports, revisions, series, validation)
 from gridmetrics.plans.models import StarSchema
@@ -258,6 +259,13 @@ def ingest_feed_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw.select("dataset", "batch_date", "region_group", "position", "from_text", "record")
 
 
+def ingest_errors_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fetch that failed or was unusable, from the errors stored by ingesting the feed."""
+    p = pipeline.FeedPipeline(spark, run_dir(spark, "zones"))
+    p.store_errors(ingest.classify_fetches(_feed(spark, source_dir)))
+    return p.fetch_errors()
+
+
 def _records(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.day_records(ingest.chosen_fetches(_feed(spark, source_dir))).select(
         "dataset", "batch_date", "region_group", "position", "element")
@@ -314,11 +322,11 @@ def feed_load_time(feed: DataFrame):
     return last + timedelta(hours=1)
 
 
-def load_raw_tables(spark: SparkSession, source_dir: str, loaded_at=None) -> DataFrame:
+def load_raw_tables(spark: SparkSession, source_dir: str, loaded_at=None, root: str | None = None) -> DataFrame:
     """Reload the raw tables from the whole feed; returns raw_regional after the reload."""
     feed = _feed(spark, source_dir)
     loaded_at = loaded_at or feed_load_time(feed)
-    p = pipeline.FeedPipeline(spark, run_dir(spark, "zones"))
+    p = pipeline.FeedPipeline(spark, root or run_dir(spark, "zones"))
     p.ingest(feed)
     a, b = pipeline.feed_range(feed)
     p.validate(a, b)
@@ -328,18 +336,21 @@ def load_raw_tables(spark: SparkSession, source_dir: str, loaded_at=None) -> Dat
     return p.raw_table("raw_regional")
 
 
+# The runs below keep their zones, raw tables and models under `root`.  A later run with the same
+# root continues from them and rewrites only its own days; without a root each run starts anew.
 def range_run(spark: SparkSession, source_dir: str, start=None, end=None, skip_ingest=False,
-              skip_load=False, skip_transform=False) -> DataFrame:
-    """The whole chain over a date range (by default every day in the feed)."""
+              skip_load=False, skip_transform=False, root: str | None = None, strict: bool = False) -> DataFrame:
+    """The whole chain over a date range (by default every day in the feed); strict: a failed check fails the run."""
     feed = _feed(spark, source_dir)
     a, b = pipeline.feed_range(feed)
-    out, _ = pipeline.range_run(spark, feed, read_raw_tables(spark, source_dir), run_dir(spark, "range"),
+    out, _ = pipeline.range_run(spark, feed, read_raw_tables(spark, source_dir), root or run_dir(spark, "range"),
                                 start or a, end or b, feed_load_time(feed), skip_ingest, skip_load,
-                                skip_transform)
+                                skip_transform, strict)
     return out
 
 
-def daily_run(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+def daily_run(spark: SparkSession, source_dir: str, run_date=None, root: str | None = None,
+              strict: bool = False) -> DataFrame:
     """The scheduled run for a run date (by default the day after the last fetched day).
 
     Returns the daily intensity rows of the loaded day after the rebuild.
@@ -347,19 +358,19 @@ def daily_run(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     feed = _feed(spark, source_dir)
     if run_date is None:
         run_date = pipeline.feed_range(feed)[1] + timedelta(days=1)
-    models = pipeline.daily_run(spark, feed, read_raw_tables(spark, source_dir), run_dir(spark, "daily"),
-                                run_date, feed_load_time(feed))
+    models = pipeline.daily_run(spark, feed, read_raw_tables(spark, source_dir), root or run_dir(spark, "daily"),
+                                run_date, feed_load_time(feed), strict)
     day = run_date - timedelta(days=1)
     return (models.mart_daily_intensity.where(F.col("period_date") == F.lit(day))
             .select("period_date", "region_id", "periods_count", "avg_forecast_intensity",
                     "avg_actual_intensity", "actual_completeness_pct", "dominant_index"))
 
 
-def backfill_windows(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+def backfill_windows(spark: SparkSession, source_dir: str, start=None, end=None, root: str | None = None) -> DataFrame:
     """Reload history in 14-day windows without rebuilding models; rows loaded per window."""
     feed = _feed(spark, source_dir)
     a, b = pipeline.feed_range(feed)
-    return pipeline.backfill(spark, feed, read_raw_tables(spark, source_dir), run_dir(spark, "backfill"),
+    return pipeline.backfill(spark, feed, read_raw_tables(spark, source_dir), root or run_dir(spark, "backfill"),
                              start or a, end or b, feed_load_time(feed))
 
 
@@ -368,10 +379,12 @@ def forecast_revision_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions.forecast_revision_report(_feed(spark, source_dir))
 
 
-def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All declared checks over the raw tables and every model, as failure counts."""
+def check_suite(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """All declared checks over the raw tables and every model, as failure counts; strict: any failure fails the job."""
     s = star_schema(spark, source_dir, run_checks=True)
     s.build_all()
+    if strict:
+        raise_on_failures(s.check_rows)
     return s.check_report()
 
 

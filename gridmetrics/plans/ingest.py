@@ -9,13 +9,15 @@ the day filter removes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.constants import NATIONAL_GENERATION, REGIONAL
 from gridmetrics.functions.jsonvalues import as_string, get, strict_array
 
 GROUP_KEYS = ["dataset", "batch_date", "region_group"]
+CLASSIFIED_SCHEMA = ("fetch_id bigint, dataset string, batch_date date, region_group int, "
+                     "fetched_at timestamp_ntz, http_status int, outcome string")
 
 
 def spread(feed: DataFrame) -> DataFrame:
@@ -48,10 +50,14 @@ def classify_fetches(feed: DataFrame) -> DataFrame:
 
 def latest_fetch_per_day(feed: DataFrame) -> DataFrame:
     """Per dataset, day and region group: fetch counts and the chosen (latest good) fetch."""
-    f = classify_fetches(feed)
+    return choose_fetches(classify_fetches(feed))
+
+
+def choose_fetches(classified: DataFrame) -> DataFrame:
+    """latest_fetch_per_day of fetches that are already classified."""
     good = F.col("outcome") == "ok"
     pick = F.max(F.when(good, F.struct("fetched_at", "fetch_id")))
-    return (f.groupBy(*GROUP_KEYS)
+    return (classified.groupBy(*GROUP_KEYS)
             .agg(F.count(F.lit(1)).alias("fetches"),
                  F.count_if(F.col("http_status").isNull() | (F.col("http_status") != 200)).alias("failed"),
                  pick["fetch_id"].alias("chosen_fetch_id")))
@@ -67,20 +73,31 @@ def fetch_outcome_summary(feed: DataFrame) -> DataFrame:
                  F.count_if(o == "unusable").alias("unusable")))
 
 
-def fetch_errors(feed: DataFrame) -> DataFrame:
-    """One row per fetch that did not give a usable body, with the reason."""
-    return (classify_fetches(feed).where(F.col("outcome") != "ok")
-            .select("fetch_id", *GROUP_KEYS, "fetched_at", "http_status",
-                    F.col("outcome").alias("error")))
+def fetch_errors(classified: DataFrame) -> DataFrame:
+    """One row per classified fetch without a usable body: what went wrong, and the next good fetch.
 
-
-def chosen_fetches(feed: DataFrame) -> DataFrame:
+    recovered_by is NULL when no good fetch of the same dataset, day and region
+    group followed.
+    """
+    later = (Window.partitionBy(*GROUP_KEYS).orderBy("fetched_at", "fetch_id")
+             .rowsBetween(1, Window.unboundedFollowing))  # the fetches of one day's file
+    next_good = F.first(F.when(F.col("outcome") == "ok", F.col("fetch_id")), ignorenulls=True).over(later)
+    error = (F.when(F.col("outcome") == "timeout", "no response")
+             .when(F.col("outcome") == "server_error", F.concat(F.lit("status "), F.col("http_status").cast("string")))
+             .otherwise("body is missing, not valid JSON or without a data array"))
+    return (classified.withColumn("recovered_by", next_good).where(F.col("outcome") != "ok")
+            .select("fetch_id", "dataset", "region_group", "batch_date", "fetched_at", "http_status",
+                    F.col("outcome").alias("kind"), error.alias("error"), "recovered_by"))
+
+
+def chosen_fetches(feed: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """The feed rows (with bodies) of each day's chosen fetch.
 
-    The choice is made on the small (id, time, outcome) rows; bodies are only
-    joined back for the chosen ids.
+    The choice is made on the small (id, time, outcome) rows, `classified` if
+    they are at hand; bodies are only joined back for the chosen ids.
     """
-    chosen = (latest_fetch_per_day(feed).where(F.col("chosen_fetch_id").isNotNull())
+    classified = classify_fetches(feed) if classified is None else classified
+    chosen = (choose_fetches(classified).where(F.col("chosen_fetch_id").isNotNull())
               .select(F.col("chosen_fetch_id").alias("fetch_id")))
     return feed.join(chosen, "fetch_id", "left_semi")
 

@@ -17,6 +17,7 @@ from gridmetrics.constants import (BACKFILL_WINDOW_DAYS, DATASETS, NATIONAL_GENE
                                    NATIONAL_INTENSITY, REGIONAL, SPINE_END, SPINE_START)
 from gridmetrics.plans import flatten, ingest, load, validation
 from gridmetrics.plans.models import StarSchema
+from gridmetrics.session import shared_dir
 from gridmetrics.sources import zones
 from gridmetrics.sources.warehouse import Warehouse
 
@@ -45,16 +46,27 @@ class FeedPipeline:
 
         Returns the records written, one row per record.
         """
-        chosen = ingest.chosen_fetches(feed)
+        shared_dir(self.spark)
+        classified = ingest.classify_fetches(feed).checkpoint(eager=True)  # no bodies: a few numbers a fetch
+        chosen = ingest.chosen_fetches(feed, classified)
         recs = ingest.day_records(chosen).select(
             "fetch_id", "position", "from_text", F.to_json("element").alias("record"), *DAY_KEYS)
         days = chosen.select(*DAY_KEYS)
         zones.write_days(recs, self.path("raw"), DAY_KEYS, days)
-        errors = ingest.fetch_errors(feed)
-        errors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("dataset", "batch_date").parquet(self.path("fetch_errors"))
+        self.store_errors(classified)
         return self.raw_zone()
 
+    def store_errors(self, classified: DataFrame) -> None:
+        """Keep the errors of classified fetches per day, in place of what these days held."""
+        # Markers let a day whose fetches are all good now replace its earlier errors.
+        zones.write_days(ingest.fetch_errors(classified), self.path("fetch_errors"), ["batch_date"],
+                         classified.select("batch_date").distinct())
+
+    def fetch_errors(self) -> DataFrame:
+        """Stored errors of every ingested day: one row per fetch that gave no usable body."""
+        schema = ingest.fetch_errors(self.spark.createDataFrame([], ingest.CLASSIFIED_SCHEMA)).schema
+        return zones.read_days(self.spark, self.path("fetch_errors"), schema, "fetch_id").select(*schema.fieldNames())
+
     def export_raw_json(self, start: date, end: date, out: str) -> None:
         """Write the raw records of [start, end] as JSON text, one line per record, per dataset and day.
 
@@ -187,7 +199,8 @@ class FeedPipeline:
             touched = rows.select("batch_date").distinct()
             existing = self.raw_table(name).join(touched, "batch_date", "left_semi")
             if name == "raw_regional":
-                replaced = load.replace_regional(existing, rows)
+                groups = load.remember_groups(self.spark, self.path("region_groups"), rows)
+                replaced = load.replace_regional(existing, rows, groups)
             else:
                 replaced = load.replace_batches(existing, rows.select(*existing.columns), ["batch_date"])
             replaced = replaced.checkpoint(eager=True)

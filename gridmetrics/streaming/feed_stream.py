@@ -204,7 +204,8 @@ def stream_replace_days(spark: SparkSession, feed_folder: str, raw_regional: Dat
         touched = new_rows.select("batch_date").distinct()
         existing = (spark.read.schema(schemas.RAW_REGIONAL).parquet(table)
                     .join(touched, "batch_date", "left_semi"))
-        replaced = load.replace_regional(existing, new_rows).checkpoint(eager=True)
+        groups = load.remember_groups(spark, f"{root}/region_groups", new_rows)
+        replaced = load.replace_regional(existing, new_rows, groups).checkpoint(eager=True)
         zones.write_days(replaced, table, ["batch_date"])
         state.save(chosen)
 

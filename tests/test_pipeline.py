@@ -7,6 +7,7 @@ import os
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gridmetrics import schemas
 from gridmetrics.plans import ingest, load, pipeline
@@ -165,3 +166,44 @@ def test_raw_records_export_as_json_text(spark, tmp_root):
     assert sorted(json.loads(r.value)["from"] for r in lines if isinstance(json.loads(r.value)["from"], str)) == \
         ["2022-01-01T00:00Z", "2022-01-01T00:30Z"]
     assert len(lines) == 3
+
+
+def test_regional_replacement_covers_omitted_regions_and_null_groups(spark, tmp_root):
+    schema = StructType([*schemas.RAW_REGIONAL.fields, StructField("region_group", IntegerType())])
+
+    def rows(*regions):
+        return spark.createDataFrame([("f", "t", r, "n", "s", f, "low", "gas", 1.0, sample.LOADED, D1, g)
+                                      for r, f, g in regions], schema)
+
+    def after(existing, new):
+        groups = load.remember_groups(spark, tmp_root + "/groups", new)
+        out = load.replace_regional(existing.select(*schemas.RAW_REGIONAL.fieldNames()), new, groups)
+        return sorted((r.regionid, r.forecast) for r in out.collect())
+
+    loaded = rows((1, 10, 1), (2, 10, 1), (3, 10, None), (4, 10, 2), (9, 10, 5))
+    assert after(loaded, rows((1, 20, 1), (2, 20, 1), (3, 20, None))) == [(1, 20), (2, 20), (3, 20), (4, 10), (9, 10)]
+    # A refetch that omits region 2 removes it; region 1 now also comes with group 2 and is not doubled.
+    assert after(loaded, rows((1, 30, 1), (1, 30, 2), (4, 30, 2))) == [(1, 30), (1, 30), (3, 10), (4, 30), (9, 10)]
+    assert after(loaded, rows((3, 40, None))) == [(1, 10), (2, 10), (3, 40), (4, 10), (9, 10)]
+
+
+def test_stored_fetch_errors_name_the_recovery_and_are_replaced_by_day(spark, tmp_root):
+    # Made-up fetches: a timeout and a server error on day 1, one recovered; an unusable body on day 2.
+    good = body([nat("2022-01-01", "00:00", 1)])
+    first = [(1, "national_intensity", None, D1, datetime(2022, 1, 2), None, None),
+             (2, "national_intensity", None, D1, datetime(2022, 1, 3), 200, good),
+             (3, "national_intensity", None, D1, datetime(2022, 1, 4), 500, "down"),
+             (4, "national_intensity", None, D2, datetime(2022, 1, 4), 200, good + " tail")]
+    p = pipeline.FeedPipeline(spark, tmp_root)
+    p.ingest(feed(spark, first))
+    got = {r.fetch_id: (r.kind, r.recovered_by, bool(r.error)) for r in p.fetch_errors().collect()}
+    assert got == {1: ("timeout", 2, True), 3: ("server_error", None, True), 4: ("unusable", None, True)}
+    p.ingest(feed(spark, first[1:2]))
+    assert [r.fetch_id for r in p.fetch_errors().collect()] == [4]
+
+
+def test_later_run_reuses_the_stored_raw_zone(spark, tmp_root):
+    f = feed(spark, [(1, "national_intensity", None, D1, datetime(2022, 1, 2), 200, body([nat("2022-01-01", "00:00", 1)]))])
+    run = lambda **skip: pipeline.range_run(spark, f, sample.raw_tables(spark), tmp_root, D1, D1, datetime(2022, 1, 3),
+                                            skip_transform=True, **skip)[0].collect()
+    assert run() == run(skip_ingest=True) != []
