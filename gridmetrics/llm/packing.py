@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,42 +16,68 @@ from tokenizers import Tokenizer
 from gridmetrics.llm.tables import read, stored
 
 TOKENIZER_FILE, END_ID, WINDOW = "word_bpe_49k.json", 2, 4096
-#: BM25 constants, terms in a query, tokens in one index shard, and words whose ids a task remembers.
-K1, B, QUERY_TERMS, SHARD_TOKENS, CACHED_WORDS = 1.2, 0.75, 12, 4_000_000, 600_000
+#: BM25 constants, terms in a query, tokens in one index shard, and pieces whose ids a task remembers.
+K1, B, QUERY_TERMS, SHARD_TOKENS, CACHED_PIECES = 1.2, 0.75, 12, 4_000_000, 600_000
 
 
-def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """Token ids of each word; the words go through the tokenizer as one text, which takes half the time."""
-    if not words:
+#: The tokenizer encodes these pieces one by one in lower-cased Latin-1 text: endings, letters, a digit, other signs.
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
+
+
+def split_pieces(text: str) -> list[str]:
+    """Parts of `text` that the tokenizer encodes alike alone and in the text.
+
+    These are its own pieces for Latin-1 text, of which few are new in each text.
+    Other alphabets, and texts that may name a special token, are only split at white space.
+    """
+    if "<|" not in text:
+        try:
+            text.encode("latin-1")
+            return PIECES.findall(text.lower())
+        except UnicodeEncodeError:
+            pass
+    return re.findall(r"[^\t-\r ]+", text)
+
+
+def encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> list[bytes]:
+    """Token ids of each piece; all go through the tokenizer as one text, which takes half the time."""
+    if not pieces:
         return []
-    texts = [w.decode("utf-8", "replace") for w in words]
-    encoding = tokenizer.encode(" ".join(texts), add_special_tokens=False)
+    encoding = tokenizer.encode(" ".join(pieces), add_special_tokens=False)
     starts = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
     ids = np.array(encoding.ids, np.uint16)
-    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])).tolist()
+    ends = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in pieces])).tolist()
     return [ids[a:b].tobytes() for a, b in zip([0, *ends], ends)]
 
 
+@lru_cache(1)
+def tokenizer_and_pieces(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The tokenizer and the ids of pieces met so far; a Python worker keeps both from one task to the next."""
+    tokenizer = Tokenizer.from_file(path)
+    if tokenizer.get_vocab_size() > 1 << 16:
+        raise ValueError("token ids of this vocabulary do not fit 16 bits")
+    return tokenizer, {}
+
+
 def encode(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Rows (id, n, ids): every text as unsigned 16-bit little-endian token ids, then `end_id`.
 
-    For tokenizers that split at white space before anything else, so that each
-    word is encoded once and looked up from then on.  Null text is empty text.
+    For tokenizers that split text as `split_pieces` does, so that each piece is
+    encoded once and looked up from then on, up to CACHED_PIECES of them.  Null text is empty text.
     """
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known, end = Tokenizer.from_file(tokenizer_path), {}, np.uint16(end_id).tobytes()
-        if tokenizer.get_vocab_size() > 1 << 16:
-            raise ValueError("token ids of this vocabulary do not fit 16 bits")
+        (tokenizer, known), end = tokenizer_and_pieces(tokenizer_path), np.uint16(end_id).tobytes()
         for batch in batches:
             out = []
             for text in batch.column(1):
-                words = (text.as_py() or b"").split()
-                new = [w for w in set(words) if w not in known]
-                if len(known) + len(new) > CACHED_WORDS:
-                    known, new = {}, list(set(words))
-                known.update(zip(new, encode_words(tokenizer, new)))
-                out.append(b"".join(map(known.__getitem__, words)) + end)
+                pieces = split_pieces((text.as_py() or b"").decode("utf-8", "replace"))
+                new = [p for p in set(pieces) if p not in known]
+                known.update(zip(new, encode_pieces(tokenizer, new)))
+                out.append(b"".join(map(known.__getitem__, pieces)) + end)
+                if len(known) > CACHED_PIECES:  # the pieces met first are the frequent ones
+                    for piece in new:
+                        del known[piece]
             yield pa.record_batch([batch.column(0), pa.array([len(x) // 2 for x in out], pa.int64()),
                                    pa.array(out, pa.binary())], ["id", "n", "ids"])
 

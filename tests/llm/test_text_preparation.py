@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from gridmetrics.llm import exact, html_text, mixing, packing, quality, repeats, simhash, toxicity, vectors, warc
 
@@ -98,8 +100,20 @@ def test_budget_fit_finds_the_nearest_sum():
     assert mixing.fit_budget(np.array([0, 5]), np.array([9, 1]), 2).tolist()[1] == 0
 
 
+def test_pieces_are_encoded_as_in_the_whole_text(monkeypatch, spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    tokenizer, draw = Tokenizer.from_file(path), random.Random(3)
+    signs = [chr(c) for c in range(256)] + list("sstTreVvmlld  \n..") * 6
+    wide = signs + list("ǅ€“’İΣσς漢\u0301\u200b\u2003\u3000") * 4 + ["<|endoftext|>"] * 5
+    texts = ["".join(draw.choices(s, k=40)) for s in (signs, wide) for _ in range(300)]
+    monkeypatch.setattr(packing, "CACHED_PIECES", 50)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in packing.encode(rows, path).collect():
+        expected = tokenizer.encode(texts[r.id], add_special_tokens=False).ids + [packing.END_ID]
+        assert np.frombuffer(r.ids, np.uint16).tolist() == expected
+
+
 def test_packed_pieces_hold_every_token_once(docs, rows):
-    from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     pieces, sequences = defaultdict(list), defaultdict(list)
     for p in packing.pack_documents(docs).collect():
