@@ -52,8 +52,9 @@ def stg_regional(spark: SparkSession, source_dir: str) -> DataFrame:
 # Each job writes its own model as a table replacing the previous one and runs that model's
 # declared checks after the build; the models it reads from stay lazy, so Catalyst prunes them.
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Calendar dimension over the default spine."""
-    return star_schema(spark, source_dir, persist={"dim_date"}).dim_date
+    """Calendar dimension over the default spine, widened to every loaded period."""
+    start, end = pipeline.widened_spine(read_raw_tables(spark, source_dir))
+    return star_schema(spark, source_dir, persist={"dim_date"}, spine_start=start, spine_end=end).dim_date
 
 
 def dim_fuel(spark: SparkSession, source_dir: str) -> DataFrame:

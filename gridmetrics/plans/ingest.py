@@ -9,7 +9,7 @@ the day filter removes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.constants import NATIONAL_GENERATION, REGIONAL
@@ -21,31 +21,33 @@ CLASSIFIED_SCHEMA = ("fetch_id bigint, dataset string, batch_date date, region_g
 
 
 def spread(feed: DataFrame) -> DataFrame:
-    """Spread fetches over the cluster's cores before parsing their bodies.
+    """Spread fetches over the shuffle partitions before parsing their bodies.
 
     A response body is large (a whole day of every region in a group) and a
     file holds few of them, so parsing straight from the scan would leave
-    most cores idle.
+    most cores idle.  All fetches of one day's file land in one partition.
     """
-    n = feed.sparkSession.sparkContext.defaultParallelism
-    return feed.repartition(n, "fetch_id")
+    n = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return feed.repartition(n, *GROUP_KEYS)
 
 
-def classify_fetches(feed: DataFrame) -> DataFrame:
-    """Feed rows with an outcome: ok, server_error, timeout or unusable.
+def fetch_outcome() -> Column:
+    """ok, server_error, timeout or unusable.
 
     A fetch is good (ok) when its status is 200 and its body is valid JSON
     whose top level holds a 'data' array; an empty array is good.
     """
-    feed = spread(feed)
-    data = strict_array(F.col("body"), ".data")
     status = F.col("http_status")
-    outcome = (F.when(status.isNull(), "timeout")
-               .when(status != 200, "server_error")
-               .when(data.isNotNull(), "ok")
-               .otherwise("unusable"))
-    return feed.select("fetch_id", *GROUP_KEYS, "fetched_at", "http_status",
-                       outcome.alias("outcome"))
+    return (F.when(status.isNull(), "timeout")
+            .when(status != 200, "server_error")
+            .when(strict_array(F.col("body"), ".data").isNotNull(), "ok")
+            .otherwise("unusable"))
+
+
+def classify_fetches(feed: DataFrame) -> DataFrame:
+    """Feed rows without their bodies, with an outcome."""
+    return spread(feed).select("fetch_id", *GROUP_KEYS, "fetched_at", "http_status",
+                               fetch_outcome().alias("outcome"))
 
 
 def latest_fetch_per_day(feed: DataFrame) -> DataFrame:
@@ -90,16 +92,22 @@ def fetch_errors(classified: DataFrame) -> DataFrame:
                     F.col("outcome").alias("kind"), error.alias("error"), "recovered_by"))
 
 
-def chosen_fetches(feed: DataFrame, classified: DataFrame | None = None) -> DataFrame:
-    """The feed rows (with bodies) of each day's chosen fetch.
+def chosen_fetches(feed: DataFrame) -> DataFrame:
+    """The feed rows (with bodies) of each day's chosen fetch, spread over the cluster.
 
-    The choice is made on the small (id, time, outcome) rows, `classified` if
-    they are at hand; bodies are only joined back for the chosen ids.
+    Bodies are shuffled once: classified and compared where they land, and
+    parsed there by what follows.
     """
-    classified = classify_fetches(feed) if classified is None else classified
-    chosen = (choose_fetches(classified).where(F.col("chosen_fetch_id").isNotNull())
-              .select(F.col("chosen_fetch_id").alias("fetch_id")))
-    return feed.join(chosen, "fetch_id", "left_semi")
+    latest = (Window.partitionBy(*GROUP_KEYS)
+              .orderBy(F.desc("good"), F.desc("fetched_at"), F.desc("fetch_id")))  # the fetches of one day's file
+    return (spread(feed).withColumn("good", fetch_outcome() == "ok").withColumn("place", F.rank().over(latest))
+            .where((F.col("place") == 1) & F.col("good")).drop("good", "place"))
+
+
+def fetches_chosen_from(feed: DataFrame, classified: DataFrame) -> DataFrame:
+    """chosen_fetches of a feed whose fetches are already classified: only the chosen bodies are shuffled."""
+    chosen = choose_fetches(classified).select(F.col("chosen_fetch_id").alias("fetch_id"))
+    return spread(feed.join(chosen, "fetch_id", "left_semi"))
 
 
 def day_records(fetches: DataFrame, day_filter: bool = True) -> DataFrame:
@@ -107,10 +115,11 @@ def day_records(fetches: DataFrame, day_filter: bool = True) -> DataFrame:
 
     For the mix and regional datasets an element whose 'from' is a string not
     starting with the requested day is dropped; elements with no string
-    'from' stay so that validation can reject them.
+    'from' stay so that validation can reject them.  Bodies are parsed where they
+    are; `spread` fetches that come straight from a scan.
     """
     data = strict_array(F.col("body"), ".data")
-    rows = spread(fetches).select("fetch_id", *GROUP_KEYS, "fetched_at",
+    rows = fetches.select("fetch_id", *GROUP_KEYS, "fetched_at",
                           F.posexplode(data).alias("position", "element"))
     from_text = as_string(get(F.col("element"), "$.from"))
     rows = rows.withColumn("from_text", from_text)

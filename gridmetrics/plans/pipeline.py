@@ -48,7 +48,7 @@ class FeedPipeline:
         """
         shared_dir(self.spark)
         classified = ingest.classify_fetches(feed).checkpoint(eager=True)  # no bodies: a few numbers a fetch
-        chosen = ingest.chosen_fetches(feed, classified)
+        chosen = ingest.fetches_chosen_from(feed, classified)
         recs = ingest.day_records(chosen).select(
             "fetch_id", "position", "from_text", F.to_json("element").alias("record"), *DAY_KEYS)
         days = chosen.select(*DAY_KEYS)

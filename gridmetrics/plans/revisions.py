@@ -25,7 +25,7 @@ def forecast_revision_report(feed: DataFrame) -> DataFrame:
     ids = (ends.select("batch_date", F.col("first_id").alias("fetch_id"), F.lit("first").alias("which"))
            .unionByName(ends.select("batch_date", F.col("last_id").alias("fetch_id"), F.lit("last").alias("which"))))
     fetches = feed.join(ids.select("fetch_id"), "fetch_id", "left_semi")
-    recs = ingest.day_records(fetches, day_filter=False).select(
+    recs = ingest.day_records(ingest.spread(fetches), day_filter=False).select(
         "dataset", "batch_date", "region_group", "position", "fetch_id", "element")
     valid = (validation.assess(recs, NATIONAL_INTENSITY).where(F.col("reason").isNull())
              .select("fetch_id", "batch_date", "position", "from",

@@ -71,7 +71,7 @@ class ChosenFetches:
 def _records_of(batch: DataFrame, chosen: DataFrame) -> DataFrame:
     """Records of the chosen fetches, parsed once and checkpointed: every dataset's checks read them."""
     fetches = batch.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
-    return ingest.day_records(fetches).select(*KEYS, "position", "fetch_id", "element").checkpoint(eager=True)
+    return ingest.day_records(ingest.spread(fetches)).select(*KEYS, "position", "fetch_id", "element").checkpoint(eager=True)
 
 
 def _validated_rows(records: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def quarantine_rows(batch: DataFrame) -> DataFrame:
     bad = (classified.where(F.col("outcome") != "ok")
            .select("fetch_id", F.lit("fetch").alias("kind"), F.lit(None).cast("int").alias("position")))
     good = batch.join(classified.where(F.col("outcome") == "ok").select("fetch_id"), "fetch_id", "left_semi")
-    recs = ingest.day_records(good).select(*KEYS, "position", "fetch_id", "element").checkpoint(eager=True)
+    recs = ingest.day_records(ingest.spread(good)).select(*KEYS, "position", "fetch_id", "element").checkpoint(eager=True)
     out = bad
     for ds in (NATIONAL_INTENSITY, "national_generation_mix", REGIONAL):
         rej = (validation.assess(recs, ds).where(F.col("reason").isNotNull())
@@ -223,7 +223,7 @@ def stream_freshness_monitor(spark: SparkSession, feed_folder: str, root: str, c
     A streaming aggregate keeps per-day state; each batch writes the days it updated.
     """
     stream = read_feed_stream(spark, feed_folder, files_per_batch, NATIONAL_INTENSITY)
-    recs = ingest.day_records(stream.where(F.col("http_status") == 200), day_filter=False).select(
+    recs = ingest.day_records(ingest.spread(stream.where(F.col("http_status") == 200)), day_filter=False).select(
         *KEYS, "position", "fetch_id", "fetched_at", "element")
     valid = validation.assess(recs, NATIONAL_INTENSITY).where(F.col("reason").isNull())
     fresh = try_parse_period("from") >= F.col("batch_date").cast("timestamp_ntz")

@@ -3,6 +3,8 @@
 import os
 
 from gridmetrics import jobs
+from gridmetrics.plans import ingest
+from gridmetrics.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -39,3 +41,8 @@ def test_first_regional_row_is_limited_before_the_shuffle(spark, data_dir):
     lines = [ln for ln in p.split("\n") if "WindowGroupLimit" in ln or "Exchange hashpartitioning" in ln]
     # Printed top-down: the map-side limit is the last of them, under the exchange.
     assert "WindowGroupLimit" in lines[-1] and any("Exchange" in ln for ln in lines)
+
+
+def test_feed_bodies_are_read_and_shuffled_once(spark, data_dir):
+    p = plan(ingest.ingest_feed_days(read_table(spark, os.path.join(data_dir, "sf0.01"), "feed_responses")))
+    assert p.count("Exchange hashpartitioning") == p.count("FileScan parquet") == 1
