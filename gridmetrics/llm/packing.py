@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,8 +16,14 @@ from tokenizers import Tokenizer
 from gridmetrics.llm.tables import read, stored
 
 TOKENIZER_FILE, END_ID, WINDOW = "word_bpe_49k.json", 2, 4096
-#: BM25 constants, terms in a query, tokens in one index shard, and pieces whose ids a task remembers.
-K1, B, QUERY_TERMS, SHARD_TOKENS, CACHED_PIECES = 1.2, 0.75, 12, 4_000_000, 600_000
+#: BM25 constants, tokens in one index shard, and pieces whose ids a task remembers.
+K1, B, SHARD_TOKENS, CACHED_PIECES = 1.2, 0.75, 4_000_000, 600_000
+#: Terms in more than this share of a shard's documents have a column in its matrix.
+COMMON = 1 / 8
+#: Numbers in a topic vector; rounds that find its axes, and at most about so many documents and tokens to learn them from.
+DIMENSIONS, AXES_ROUNDS, AXES_DOCS, AXES_TOKENS = 64, 4, 4000, 5_000_000
+#: Documents per shard that shape the topic tree and that measure its leaves; the most of the former in one leaf.
+TREE_SAMPLE, SIZE_SAMPLE, LEAF_SAMPLE = 24, 512, 6
 
 
 #: The tokenizer encodes these pieces one by one in lower-cased Latin-1 text: endings, letters, a digit, other signs.
@@ -101,27 +107,45 @@ def document_frequencies(encoded: DataFrame) -> np.ndarray:
     return total
 
 
+def bm25_terms(docs: list[np.ndarray], idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of all documents in one row, their BM25 weights, and where each document's terms start."""
+    terms, counts = zip(*(np.unique(d, return_counts=True) for d in docs))
+    sizes = [len(t) for t in terms]
+    flat, tf = np.concatenate(terms), np.concatenate(counts)
+    length = np.repeat([len(d) for d in docs], sizes)
+    weight = idf[flat] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean_length))
+    return flat, weight.astype(np.float32), np.r_[0, np.cumsum(sizes)]
+
+
 class Bm25Index:
-    """An inverted index of one shard: for each term, the documents that hold it and their BM25 weights."""
+    """BM25 weights of one shard's documents, by term: a matrix for common terms, lists of documents for the others."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
         self.size = len(docs)
-        terms, counts = zip(*(np.unique(d, return_counts=True) for d in docs))
-        owner = np.repeat(np.arange(self.size), [len(t) for t in terms])
-        flat, tf = np.concatenate(terms), np.concatenate(counts)
-        length = np.array([len(d) for d in docs])[owner]
-        weight = idf[flat] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean_length))
-        order = np.argsort(flat, kind="stable")
-        self.owner, self.weight = owner[order], weight[order]
-        self.starts = np.searchsorted(flat[order], np.arange(len(idf) + 1))
-        at = np.r_[0, np.cumsum([len(t) for t in terms])]
-        self.queries = [t[np.argsort(-weight[a:b], kind="stable")[:QUERY_TERMS]] for t, a, b in zip(terms, at, at[1:])]
+        self.terms, weight, self.at = bm25_terms(docs, idf, mean_length)
+        owner = np.repeat(np.arange(self.size), np.diff(self.at))
+        common = np.bincount(self.terms, minlength=len(idf)) > self.size * COMMON
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        dense = common[self.terms]
+        self.matrix = np.zeros((self.size, common.sum()), np.float32)
+        self.matrix[owner[dense], self.column[self.terms[dense]]] = weight[dense]
+        rare = self.terms[~dense]
+        order = np.argsort(rare, kind="stable")
+        self.owner, self.weight = owner[~dense][order], weight[~dense][order]
+        self.starts = np.searchsorted(rare[order], np.arange(len(idf) + 1))
 
     def scores(self, doc: int) -> np.ndarray:
-        """BM25 scores of all documents for the weightiest terms of `doc`."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.queries[doc]]
-        return np.bincount(np.concatenate([self.owner[s] for s in spans]),
-                           np.concatenate([self.weight[s] for s in spans]), self.size)
+        """BM25 scores of all documents for all terms of `doc`."""
+        terms = self.terms[self.at[doc]:self.at[doc + 1]]
+        columns = self.column[terms]
+        query = np.zeros(self.matrix.shape[1], np.float32)
+        query[columns[columns >= 0]] = 1
+        spans = [slice(a, b) for a, b in zip(self.starts[terms], self.starts[terms + np.int64(1)]) if a < b]
+        found = self.matrix @ query
+        if spans:
+            found = found + np.bincount(np.concatenate([self.owner[s] for s in spans]),
+                                        np.concatenate([self.weight[s] for s in spans]), self.size)
+        return found
 
 
 def related_order(lengths: np.ndarray, index: Bm25Index, window: int) -> np.ndarray:
@@ -155,17 +179,152 @@ def cut_points(total: int, window: int) -> np.ndarray:
     return np.array(points)
 
 
+def weighted_terms(docs: list[np.ndarray], df: np.ndarray, idf: np.ndarray,
+                   mean_length: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Terms of each document with weights whose products over shared terms grow with the BM25 score."""
+    if not docs:
+        return []
+    flat, weight, at = bm25_terms(docs, idf, mean_length)
+    weight *= ((df > 1) / np.sqrt(idf)).astype(np.float32)[flat]  # a term that no other document has relates to none
+    return [(flat[a:b], weight[a:b] / max(1e-9, np.linalg.norm(weight[a:b]))) for a, b in zip(at, at[1:])]
+
+
+def topic_axes(rows: list[tuple[np.ndarray, np.ndarray]], terms: int) -> np.ndarray:
+    """One vector per term: the main singular directions of the documents `rows`, by subspace iteration.
+
+    Terms that occur in the same documents get near vectors, so documents can be
+    close that share a topic and few words.
+    """
+    axes = np.random.default_rng(0).standard_normal((terms, DIMENSIONS), np.float32)
+    for _ in range(AXES_ROUNDS):
+        found = np.zeros_like(axes)
+        for t, w in rows:
+            found[t] += w[:, None] * (w @ axes[t])
+        axes = np.linalg.qr(found)[0]
+    return axes
+
+
+def topic_vectors(rows: list[tuple[np.ndarray, np.ndarray]], axes: np.ndarray) -> np.ndarray:
+    """The place of each document among the topics, as a unit vector."""
+    vectors = np.array([w @ axes[t] for t, w in rows], np.float32).reshape(-1, axes.shape[1])
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+class TopicTree:
+    """Splits documents in two by their vectors again and again, so that related documents reach the same or a near leaf."""
+
+    def __init__(self, sample: np.ndarray, leaf: int = LEAF_SAMPLE):
+        self.normals, self.offsets, self.children, self.leaves = [], [], [], 0
+        self._grow(sample, leaf)
+        self.normals = np.array(self.normals, np.float32).reshape(-1, sample.shape[1])
+
+    def _grow(self, sample: np.ndarray, leaf: int) -> int:
+        """Number of the node that splits `sample`, or -1 - n for leaf n."""
+        sides = two_means(sample) if len(sample) > leaf else None
+        if sides is None:
+            self.leaves += 1
+            return -self.leaves
+        node, (low, high) = len(self.normals), (sample[~sides].mean(0), sample[sides].mean(0))
+        self.normals.append(high - low)
+        self.offsets.append(float((high - low) @ (high + low)) / 2)
+        self.children.append((0, 0))
+        sides = sample @ self.normals[node] > self.offsets[node]
+        self.children[node] = self._grow(sample[~sides], leaf), self._grow(sample[sides], leaf)
+        return node
+
+    def find(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of each vector."""
+        node = np.full(len(vectors), 0 if self.children else -1)
+        children, offsets = np.array(self.children).reshape(-1, 2), np.array(self.offsets)
+        while (inner := np.flatnonzero(node >= 0)).size:
+            at = node[inner]
+            node[inner] = children[at, (np.einsum("ij,ij->i", vectors[inner], self.normals[at]) > offsets[at]).astype(int)]
+        return -1 - node
+
+
+def two_means(sample: np.ndarray) -> np.ndarray | None:
+    """Which rows belong to the second of two clusters, started along the widest direction; None if all rows are alike."""
+    centred = sample - sample.mean(0)
+    axis = centred[np.argmax((centred ** 2).sum(1))]
+    for _ in range(8):
+        axis = centred.T @ (centred @ axis)
+        if not (size := np.linalg.norm(axis)) > 1e-9:
+            return None
+        axis = axis / size
+    sides = centred @ axis > 0
+    for _ in range(8):
+        if sides.all() or not sides.any():
+            return None
+        low, high = centred[~sides].mean(0), centred[sides].mean(0)
+        sides = centred @ (high - low) > (high - low) @ (high + low) / 2
+    return None if sides.all() or not sides.any() else sides
+
+
+def related_shards(encoded: DataFrame, df: np.ndarray, idf: np.ndarray, documents: int, mean_length: float,
+                   shard_tokens: int) -> DataFrame:
+    """`encoded` with a column shard: lexically related documents share one, of about `shard_tokens` tokens.
+
+    A tree over a sample of the documents orders all of them by topic.  Shards are
+    stretches of that order.  They end between leaves; only a leaf larger than a
+    shard, such as one of many copies, is dealt to several.
+    """
+    total = documents * mean_length
+    shards = max(1, round(total / shard_tokens))
+    if shards == 1:
+        return encoded.withColumn("shard", F.lit(0).cast("long"))
+
+    def sampled(share: float) -> DataFrame:
+        return encoded.where(F.pmod(F.xxhash64("id", "ids"), F.lit(1 << 40)) < F.lit(int(min(1, share) * (1 << 40))))
+
+    def terms(ids: Iterable) -> list[tuple[np.ndarray, np.ndarray]]:
+        return weighted_terms([np.frombuffer(x, np.uint16) for x in ids], df, idf, mean_length)
+
+    # Both limits hold however large the corpus is.
+    learnt_from = sampled(min(AXES_DOCS / documents, AXES_TOKENS / total)).select("ids").collect()
+    axes = topic_axes(terms(sorted(bytes(r[0]) for r in learnt_from)), len(idf))
+
+    def vectors(ids: pa.Array) -> np.ndarray:
+        return topic_vectors(terms(x.as_py() for x in ids), axes)
+
+    def vector_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array([v.tobytes() for v in vectors(batch.column("ids"))], pa.binary())], ["vector"])
+
+    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("leaf", pa.array(tree.find(vectors(batch.column("ids"))), pa.int64()))
+
+    def placed(docs: DataFrame) -> DataFrame:
+        return docs.select("id", "n", "ids").mapInArrow(leaves, "id long, n long, ids binary, leaf long")
+
+    # About 6 kB per shard.
+    sample = sampled(shards * TREE_SAMPLE / documents).mapInArrow(vector_bytes, "vector binary").collect()
+    tree = TopicTree(np.frombuffer(b"".join(sorted(bytes(r[0]) for r in sample)), np.float32).reshape(-1, DIMENSIONS))
+    tokens = np.zeros(tree.leaves)
+    for r in placed(sampled(shards * SIZE_SAMPLE / documents)).groupBy("leaf").agg(F.sum("n")).collect():
+        tokens[r[0]] = r[1]
+    share = tokens / max(1, tokens.sum()) * shards  # of each leaf, in shards
+    begins = np.cumsum(share) - share
+    large = share > 1
+    begins, widths = np.where(large, begins, begins + share / 2), np.where(large, share, 0)
+    places = encoded.sparkSession.createDataFrame(
+        list(zip(range(tree.leaves), begins.tolist(), widths.tolist())), "leaf long, begin double, width double")
+    part = F.pmod(F.xxhash64("id", "ids"), F.lit(1 << 20)) / (1 << 20)
+    return placed(encoded).join(F.broadcast(places), "leaf").select(
+        "id", "n", "ids", F.least(F.floor(F.col("begin") + F.col("width") * part), F.lit(shards - 1)).alias("shard"))
+
+
 def pack(encoded: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pieces of `encoded` documents (id, n, ids) laid out in sequences of at most `window` tokens.
 
     Returns doc_id, start, length, doc_tokens, sequence_id, offset and ids (the
     piece's ids, unsigned 32-bit little-endian).  Every token lies in exactly one
-    piece.  Documents are dealt at random into shards of about `shard_tokens`
+    piece.  Related documents are brought together in shards of about `shard_tokens`
     tokens; a task holds one shard's index and packs it, with term statistics of
     the whole corpus.  No documents give no rows.
     """
     total = encoded.agg(F.sum("n"), F.count(F.lit(1))).first()
-    shards, mean = max(1, round((total[0] or 0) / shard_tokens)), (total[0] or 0) / max(1, total[1])
+    mean = (total[0] or 0) / max(1, total[1])
     df = document_frequencies(encoded)
     idf = np.log1p((total[1] - df + 0.5) / (df + 0.5))
 
@@ -187,7 +346,7 @@ def pack(encoded: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOK
             "sequence_id": (shard << 32) + sequence, "offset": at - sequences[sequence],
             "ids": pa.array([ids[r][s:s + n].astype("<u4").tobytes() for r, s, n in zip(rows, start, length)], pa.binary())})
 
-    return encoded.withColumn("shard", F.pmod(F.xxhash64("id", "n"), F.lit(shards))).groupBy("shard").applyInArrow(
+    return related_shards(encoded, df, idf, total[1], mean, shard_tokens).groupBy("shard").applyInArrow(
         fill, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 

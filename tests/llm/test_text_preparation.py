@@ -130,6 +130,28 @@ def test_packed_pieces_hold_every_token_once(docs, rows):
         assert [p.offset for p in s] == ends[:-1] and ends[-1].bit_count() == 1 and ends[-1] <= packing.WINDOW
 
 
+def test_related_documents_share_sequences_across_shards(spark):
+    draw, topics = np.random.default_rng(5), 12  # made-up token ids: each topic has 300 of its own beside 300 common ones
+    topic = draw.integers(0, topics, 1500)
+    ids = [np.r_[draw.integers(10, 310, 60), 1000 + 300 * t + draw.integers(0, 300, 40)].astype(np.uint16) for t in topic]
+    encoded = spark.createDataFrame([(i, len(x), x.tobytes()) for i, x in enumerate(ids)], "id long, n long, ids binary")
+    pieces = packing.pack(encoded, window=1000, shard_tokens=15_000).collect()
+    assert sum(p.length for p in pieces) == 150_000 and len({p.sequence_id >> 32 for p in pieces}) > 5
+    sequences = defaultdict(lambda: np.zeros(topics))
+    for p in pieces:
+        sequences[p.sequence_id][topic[p.doc_id]] += p.length
+    assert sum(s.max() for s in sequences.values()) > 0.8 * 150_000
+
+
+def test_scores_use_all_terms_of_a_document():
+    docs = [np.arange(10, 60, dtype=np.uint16), np.arange(40, 60, dtype=np.uint16), np.arange(10, 25, dtype=np.uint16),
+            *(np.arange(100 + i, 130 + i, dtype=np.uint16) for i in range(20))]
+    scores = packing.Bm25Index(docs, np.ones(1 << 16), 30).scores(0)
+    for doc, score in zip(docs, scores):
+        weight = (packing.K1 + 1) / (1 + packing.K1 * (1 - packing.B + packing.B * len(doc) / 30))
+        assert score == pytest.approx(weight * len(np.intersect1d(doc, docs[0])), rel=1e-5)
+
+
 def plain_cut(texts: list[tuple[int, bytes]], match: int) -> dict[int, bytes]:
     seen, out = set(), {}
     for i, t in sorted(texts):
