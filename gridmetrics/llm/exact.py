@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.tables import read, stored
+from gridmetrics.llm.tables import keyed, read, stored
 from gridmetrics.session import run_dir
 
 INDEX_COLUMNS = "digest BINARY, keep_id BIGINT, group_size BIGINT"
@@ -27,11 +27,12 @@ class DigestIndex:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({INDEX_COLUMNS}) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
 
-    def add(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def add(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+            carried: tuple[str, ...] = ()) -> DataFrame:
         """Compare `docs` with the index and with each other, then add the new texts to the index.
 
-        Returns one row per input row: `id_column`, keep_id, group_size, kept and
-        text_sha256.  Of equal new texts the row with the largest id stays; a text
+        Returns one row per input row: `id_column`, keep_id, group_size, kept,
+        text_sha256 and the columns `carried`.  Of equal new texts the row with the largest id stays; a text
         that an earlier batch brought keeps that batch's row, and group_size counts
         the copies in the batch that brought it.  Adding a batch again gives the
         same answer.  A null text equals the empty text.  Rows that repeat an id and
@@ -42,7 +43,8 @@ class DigestIndex:
         """
         digests = stored(docs.select(
             F.col(id_column).cast("long").alias("id"),
-            F.unhex(F.sha2(F.coalesce(F.col(text_column), F.lit("")).cast("binary"), 256)).alias("digest")), "digests")
+            F.unhex(F.sha2(F.coalesce(F.col(text_column), F.lit("")).cast("binary"), 256)).alias("digest"),
+            *carried), "digests")
         groups = digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         new = groups.join(self.spark.table(self.table).select("digest").hint("merge"), "digest", "left_anti")
         (new.select("digest", "keep_id", "group_size").repartition(self.buckets, "digest")
@@ -53,13 +55,17 @@ class DigestIndex:
         return digests.join(known, "digest").select(
             F.col("id").alias(id_column), "keep_id", "group_size",
             F.coalesce(F.col("id") == F.col("keep_id"), F.lit(False)).alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"))
+            F.lower(F.hex("digest")).alias("text_sha256"), *carried)
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """`docs` without the rows whose text the index or another row already has; all columns stay."""
-    kept = index.add(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """`docs` without the rows whose text the index or another row already has; all columns stay.
+
+    One row of each text stays, also if its id is null or belongs to other texts too.
+    """
+    rows = keyed(docs)
+    kept = index.add(rows, carried=("_row",)).where("doc_id <=> keep_id").groupBy("text_sha256").agg(F.max("_row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

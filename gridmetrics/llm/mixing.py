@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.tables import read, stored
+from gridmetrics.llm.tables import keyed, read, stored
 
 #: Weights of the sources in code-point order, repeating; the size of the mix; copies a document may have.
 WEIGHTS, SHARE, MAX_COPIES, SEED = (3, 1, 2), 1.5, 2, 17
@@ -96,8 +96,9 @@ def _fit(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, seed: int = SEED,
-        id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
-    """Rows (id_column, size, source_size, target, taken, copies), one for each row of `docs`.
+        id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
+        carried: tuple[str, ...] = ()) -> DataFrame:
+    """Rows (id_column, size, source_size, target, taken, copies, *carried), one for each row of `docs`.
 
     Documents are counted by source and exact size; each source fits its budget
     on these counts, and documents of one size are taken in a seeded order, so
@@ -105,8 +106,8 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, seed: i
     without words have size 0 and are taken as often as their whole source is.
     """
     sized = stored(docs.select(F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"),
-                               word_count(F.col(text_column)).alias("size")), "sizes")
-    sized = sized.withColumn("h", F.xxhash64("id", F.lit(seed))).withColumn("part", F.pmod("h", F.lit(RANK_PARTS)))
+                               word_count(F.col(text_column)).alias("size"), *carried), "sizes")
+    sized = sized.withColumn("h", F.xxhash64(F.coalesce("id", *carried), F.lit(seed))).withColumn("part", F.pmod("h", F.lit(RANK_PARTS)))
     parts = sized.groupBy("source", "size", "part").agg(F.count(F.lit(1)).alias("n"))
     by_size = parts.groupBy("source", "size").agg(F.sum("n").alias("n"))
     targets = source_targets(by_size.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")))
@@ -119,18 +120,19 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, seed: i
                                   & (F.col("o.size") == F.col("p.size"))).select(
         "o.source", "o.size", "part", "source_size", "target", "base", (F.col("take") - F.col("before")).alias("take"))
     ranked = sized.withColumn("rank", F.row_number().over(
-        Window.partitionBy("source", "size", "part").orderBy("h", "id")))
+        Window.partitionBy("source", "size", "part").orderBy("h", "id", *carried)))
     copies = (F.col("base") + (F.col("rank") <= F.col("take")).cast("int")).alias("copies")
     return ranked.alias("r").join(cut.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source"))
                                   & (F.col("r.size") == F.col("c.size")) & (F.col("r.part") == F.col("c.part"))).select(
-        F.col("id").alias(id_column), "r.size", "source_size", "target", copies).select(
-        id_column, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+        F.col("id").alias(id_column), "r.size", "source_size", "target", copies, *carried).select(
+        id_column, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", *carried)
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: `docs` with each document as often as the mix takes it."""
-    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    rows = keyed(docs)
+    copies = mix(rows, carried=("_row",)).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

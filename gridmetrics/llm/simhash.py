@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.components import components, local_roots
-from gridmetrics.llm.tables import read, stored
+from gridmetrics.llm.tables import keyed, read, stored
 
 HASH_SEED = 42
 SHINGLE_WORDS = 3
@@ -145,9 +145,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """`docs` with one document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """`docs` with one document of each group of near duplicates: the one with the smallest id, null last."""
+    rows = keyed(docs)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
+    kept = near_duplicates(rows, id_column="_row").join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first)
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmetrics.session import run_dir
 from gridmetrics.sources.tables import table_path
@@ -23,3 +24,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keyed(df: DataFrame) -> DataFrame:
+    """`df` stored with a key of its own for each row, `_row`, by which rows are found again if ids repeat or are null."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")

@@ -130,6 +130,21 @@ def test_packed_pieces_hold_every_token_once(docs, rows):
         assert [p.offset for p in s] == ends[:-1] and ends[-1].bit_count() == 1 and ends[-1] <= packing.WINDOW
 
 
+def test_stages_keep_texts_with_null_or_repeated_ids(spark, tmp_path):
+    texts = [prose(i, 60) for i in range(100, 106)]
+    ids = [None, None, 7, 7, 8, 9]
+    rows = [(i, t, "en", "a", None, "x") for i, t in zip([*ids, 3, None], [*texts, texts[2], texts[0]])]
+    docs = spark.createDataFrame(rows, DOCS)
+    index = exact.DigestIndex(spark, str(tmp_path / "index"))
+    for left in (exact.drop_copies(docs, index), exact.drop_copies(docs, index)):
+        assert sorted((r.text, r.doc_id or 0) for r in left.collect()) == sorted((t, i or 0) for i, t in zip(ids, texts))
+    near = simhash.drop_near_duplicates(docs).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in near) == sorted((t, i or 0) for i, t in zip([None, None, 3, 7, 8, 9], texts))
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.count() == mixing.mix(docs).agg(F.sum("copies")).first()[0]
+    assert {r.text for r in mixed.collect()} == set(texts)
+
+
 def test_related_documents_share_sequences_across_shards(spark):
     draw, topics = np.random.default_rng(5), 12  # made-up token ids: each topic has 300 of its own beside 300 common ones
     topic = draw.integers(0, topics, 1500)
