@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from gridmetrics.llm.components import components, local_roots
 from gridmetrics.llm.tables import read, stored
 
-MIN_COSINE, RECALL = 0.98, 0.9999
+MIN_COSINE = 0.98
 #: Vectors that codebooks are fitted on at most; vectors per cell aimed at; vectors of a cell compared at once.
 MAX_SAMPLE, CELL_ROWS, BLOCK_ROWS, MAX_CODES = 20_000, 500, 2_048, 256
 
@@ -75,32 +74,19 @@ def unit(vectors: pa.Array) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
-def reach(min_cosine: float, recall: float, size: int) -> float:
-    """Squared distance up to which cells are visited to find `recall` of the links.
-
-    Linked unit vectors lie within the radius that belongs to `min_cosine`.  Across
-    a plane between two cells a link reaches only as far as its component in that
-    one of `size` directions, which is about normally distributed.  A recall of 1
-    takes the whole radius.
-    """
-    radius = 2 - 2 * min_cosine
-    share = 1.0 if recall >= 1 else min(1.0, NormalDist().inv_cdf((1 + recall) / 2) ** 2 / size)
-    return radius * share + 1e-9
-
-
 def comparable(vector: Column) -> Column:
     """True for vectors that have a direction: no null or non-finite component, and not all zero."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL) -> DataFrame:
+def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Rows (vec_id, n_links, component_id, kept) for each row of `table` (vec_id, embedding, label).
 
     Vectors with equal labels are linked from a cosine of `min_cosine` on, always
-    verified in double precision.  Cells are visited from the nearest on until the
-    target `recall` is reached; see reach().  Vectors without a label or direction, and those of another length
-    than most, link with nothing.  Equal vectors are grouped first and counted as
+    verified in double precision.  A vector visits every cell that a linked one can
+    lie in, so both ends of a link find and count it.  Vectors without a label or
+    direction, and those of another length than most, link with nothing.  Equal vectors are grouped first and counted as
     linked with each other.
     """
     table = table.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
@@ -115,7 +101,7 @@ def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE, recall: float
     per_label = distinct.groupBy("label").count().agg(F.avg("count")).first()[0]
     half, codes = max(1, sample.shape[1] // 2), int(np.clip(np.sqrt(per_label / CELL_ROWS), 2, MAX_CODES))
     books = [fit_codebook(sample[:, :half], codes), fit_codebook(sample[:, half:], codes)]
-    limit = reach(min_cosine, recall, sample.shape[1])
+    limit = 2 - 2 * min_cosine + 1e-9  # squared distance of unit vectors that are just linked
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

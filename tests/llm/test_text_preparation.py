@@ -198,7 +198,7 @@ def test_near_vectors_equal_all_pairs(spark):
     data = [(i, v.tolist(), i % 2) for i, v in enumerate(np.r_[base, base * 2, base + rng.normal(0, 0.06, base.shape)])]
     data += [(500, None, 1), (501, [0.0] * 8, 1), (502, [float("nan")] + [1.0] * 7, 0), (503, data[0][1], None), (504, data[0][1], 0)]
     got = {r.vec_id: r for r in vectors.near_vectors(
-        spark.createDataFrame(data, "vec_id long, embedding array<double>, label int"), recall=1.0).collect()}
+        spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")).collect()}
     good = [d for d in data if d[0] < 500 or d[0] == 504]
     x = np.array([d[1] for d in good])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -209,6 +209,17 @@ def test_near_vectors_equal_all_pairs(spark):
     assert got[504].component_id == 0 and not got[504].kept and got[0].kept
 
 
+def test_near_vectors_that_differ_in_one_direction(spark):
+    rng = np.random.default_rng(6)  # made-up vectors, spread along one of 64 dimensions
+    x = rng.normal(0, 0.01, (1200, 64))
+    x[:, 0] += 1
+    x[:, 1] += rng.uniform(-1, 1, len(x))
+    got = {r.vec_id: r.n_links for r in vectors.near_vectors(spark.createDataFrame(
+        [(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()}
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert [got[i] for i in range(len(x))] == ((x @ x.T >= vectors.MIN_COSINE).sum(1) - 1).tolist()
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>café</p>\r\n\r\n" * 100
     data = [(1, "http://a", page), (2, None, page), (3, "http://c\r\nX: y", "<p>small</p>"), (4, "u", "<p>small</p>"), (5, "u", None)]
