@@ -1,4 +1,7 @@
-"""Prepare a training corpus: filter, deduplicate, mix and pack the documents, stage by stage."""
+"""Prepare a training corpus: filter, deduplicate, mix and pack the documents, stage by stage.
+
+Every stage takes its documents as a table read straight from files.
+"""
 
 from __future__ import annotations
 
@@ -18,17 +21,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text: the one with the largest id."""
-    return exact.drop_copies(docs, exact.DigestIndex(spark, run_dir(spark, "digest-index")))
+    return exact.drop_copies(docs, exact.DigestIndex(spark, run_dir(spark, "digest-index")), in_files=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group whose fingerprints differ in few bits: the one with the smallest id."""
-    return simhash.drop_near_duplicates(docs)
+    return simhash.drop_near_duplicates(docs, in_files=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as their source's target weight asks: none, once or twice."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, in_files=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -58,14 +58,19 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"), *carried)
 
 
-def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def drop_copies(docs: DataFrame, index: DigestIndex, in_files: bool = False) -> DataFrame:
     """`docs` without the rows whose text the index or another row already has; all columns stay.
 
     One row of each text stays, also if its id is null or belongs to other texts too.
+    `in_files`: `docs` is read straight from files (see `keyed`).  Only keys and digests are
+    compared; whole texts meet the stored list of rows to drop, which is small next to them.
     """
-    rows = keyed(docs)
-    kept = index.add(rows, carried=("_row",)).where("doc_id <=> keep_id").groupBy("text_sha256").agg(F.max("_row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows, key = keyed(docs, in_files)
+    found = stored(index.add(rows.select("doc_id", "text", key), carried=(key,)).select(
+        key, "text_sha256", F.expr("doc_id <=> keep_id").alias("stays")), "copies")
+    kept = found.where("stays").groupBy("text_sha256").agg(F.max(key).alias(key))
+    dropped = stored(found.select(key).join(kept, key, "left_anti"), "dropped-copies")
+    return rows.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

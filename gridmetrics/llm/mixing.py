@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.tables import keyed, read, stored
+from gridmetrics.llm.tables import free_name, keyed, read, stored
 
 #: Weights of the sources in code-point order, repeating; the size of the mix; copies a document may have.
 WEIGHTS, SHARE, MAX_COPIES, SEED = (3, 1, 2), 1.5, 2, 17
@@ -128,11 +128,16 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, seed: i
         id_column, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", *carried)
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: `docs` with each document as often as the mix takes it."""
-    rows = keyed(docs)
-    copies = mix(rows, carried=("_row",)).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+def mixed_documents(docs: DataFrame, in_files: bool = False) -> DataFrame:
+    """The mix itself: `docs` with each document as often as the mix takes it.
+
+    `in_files`: `docs` is read straight from files (see `keyed`).
+    """
+    rows, key = keyed(docs, in_files)
+    copies, copy = free_name(rows, "copies"), free_name(rows, "copy")
+    taken = stored(mix(rows.select("doc_id", "source", "text", key), carried=(key,)).where("copies > 0").select(
+        key, F.col("copies").alias(copies)), "taken-documents")
+    return rows.join(taken, key).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

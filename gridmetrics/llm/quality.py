@@ -133,10 +133,10 @@ def features(texts: pd.Series) -> pd.Series:
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_ROWS) -> AdditiveModel:
-    """Train on the features of at most `most` labelled documents."""
-    rows = training_rows(docs, labels, "quality", most).select("doc_id", features("text").alias("x"), "y").toPandas()
+    """Train on the features of at most `most` labelled documents; without any, every text scores 0.5."""
+    rows = training_rows(docs.select("doc_id", "text"), labels, "quality", most).select("doc_id", features("text").alias("x"), "y").toPandas()
     if not len(rows):
-        raise ValueError("no labelled documents to learn from")
+        return AdditiveModel([np.zeros(0)] * len(FEATURES), 0.0, np.zeros((len(FEATURES), BINS)))
     rows = rows.sort_values("doc_id")
     return train(np.array(rows.x.tolist()), rows.y.to_numpy())
 
@@ -152,7 +152,7 @@ def score(docs: DataFrame, model: AdditiveModel, text_column: str = "text") -> D
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score."""
-    docs = read(spark, folder, "documents")
+    docs = read(spark, folder, "documents").select("doc_id", "text")
     good = F.col("quality_score")
     return score(docs, fit(docs, read(spark, folder, "labels"))).select(
         "doc_id", held_out().alias("held_out"), good.alias("score"), (good >= PREDICTED_FROM).cast("int").alias("predicted"))

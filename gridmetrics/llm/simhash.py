@@ -144,12 +144,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """`docs` with one document of each group of near duplicates: the one with the smallest id, null last."""
-    rows = keyed(docs)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
-    kept = near_duplicates(rows, id_column="_row").join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first)
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+def drop_near_duplicates(docs: DataFrame, in_files: bool = False) -> DataFrame:
+    """`docs` with one document of each group of near duplicates: the one with the smallest id, null last.
+
+    `in_files`: `docs` is read straight from files (see `keyed`).
+    """
+    rows, key = keyed(docs, in_files)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key].alias(key)
+    groups = stored(near_duplicates(rows.select(key, "text"), id_column=key).join(
+        rows.select(key, "doc_id"), key).select(key, "doc_id", "component_id"), "near-copies")
+    dropped = stored(groups.select(key).join(groups.groupBy("component_id").agg(first), key, "left_anti"), "dropped-near-copies")
+    return rows.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
