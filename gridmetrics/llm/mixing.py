@@ -137,7 +137,8 @@ def mixed_documents(docs: DataFrame, in_files: bool = False) -> DataFrame:
     copies, copy = free_name(rows, "copies"), free_name(rows, "copy")
     taken = stored(mix(rows.select("doc_id", "source", "text", key), carried=(key,)).where("copies > 0").select(
         key, F.col("copies").alias(copies)), "taken-documents")
-    return rows.join(taken, key).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
+    # Nearly every document has a row here, so it is merged at every size rather than sent to all tasks at some.
+    return rows.join(taken.hint("merge"), key).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
