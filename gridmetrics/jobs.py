@@ -7,7 +7,7 @@ them in a new folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from gridmetrics.operators.checks import raise_on_failures
 from gridmetrics.plans import (analytics, approx, dimensions, flatten, ingest, learning, pipeline,
                                profiles, reports, revisions, series, validation)
+from gridmetrics.plans.gated_build import gated_build
+from gridmetrics.plans.joint_load import JointRawTables
 from gridmetrics.plans.models import StarSchema
+from gridmetrics.plans.refresh import DailyModels, with_refreshed
 from gridmetrics.session import run_dir
 from gridmetrics.sources.tables import read_raw_tables, read_table
+from gridmetrics.sources.versions import VersionedTables
 from gridmetrics.sources.warehouse import Warehouse
 
 
@@ -337,6 +341,41 @@ def load_raw_tables(spark: SparkSession, source_dir: str, loaded_at=None, root:
     return p.raw_table("raw_regional")
 
 
+def feed_rows(spark: SparkSession, source_dir: str, root: str | None = None) -> tuple[dict[str, DataFrame], datetime]:
+    """Rows that the whole feed brings to each raw table, and the load time they carry."""
+    feed = _feed(spark, source_dir)
+    loaded_at = feed_load_time(feed)
+    p = pipeline.FeedPipeline(spark, root or run_dir(spark, "zones"))
+    p.ingest(feed)
+    a, b = pipeline.feed_range(feed)
+    p.validate(a, b)
+    p.stage(a, b)
+    return p.new_rows(a, b, loaded_at), loaded_at
+
+
+def incremental_mart_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Build all models, load the whole feed, refresh the changed days; the daily intensity mart and what changed in it."""
+    root = root or run_dir(spark, "refresh")
+    raw = JointRawTables(spark, VersionedTables(spark, root), f"{root}/region_groups")
+    raw.start(read_raw_tables(spark, source_dir))
+    models = DailyModels(spark, raw)
+    models.refresh()
+    before = raw.store.manifest()
+    for day, error in raw.load(feed_rows(spark, source_dir)[0]).items():
+        raise RuntimeError(f"{day} could not be loaded") from error
+    models.refresh()
+    columns = ["period_date", "region_id", "periods_count", "avg_forecast_intensity", "avg_actual_intensity",
+               "min_actual_intensity", "max_actual_intensity", "actual_completeness_pct", "dominant_index"]
+    after, was = (models.mart("mart_daily_intensity", m).select(*columns) for m in (None, before))
+    return with_refreshed(after, was, ["period_date", "region_id"])
+
+
+def gated_model_build(spark: SparkSession, source_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Build and check all models in order; the status of each, and the failed ones it waits for."""
+    store = VersionedTables(spark, root or run_dir(spark, "models"))
+    return gated_build(spark, read_raw_tables(spark, source_dir), store, strict)
+
+
 # The runs below keep their zones, raw tables and models under `root`.  A later run with the same
 # root continues from them and rewrites only its own days; without a root each run starts anew.
 def range_run(spark: SparkSession, source_dir: str, start=None, end=None, skip_ingest=False,

@@ -182,19 +182,22 @@ class FeedPipeline:
     def raw_tables(self) -> dict[str, DataFrame]:
         return {n: self.raw_table(n) for n in ("raw_national_intensity", "raw_generation", "raw_regional")}
 
-    def load(self, start: date, end: date, loaded_at: datetime) -> DataFrame:
-        """Replace the raw tables' batch days (and regional groups) that have staged rows.
-
-        Returns rows inserted per dataset, day and group.
-        """
-        new = {
+    def new_rows(self, start: date, end: date, loaded_at: datetime) -> dict[str, DataFrame]:
+        """Staged days in [start, end] as rows of the raw tables, the regional ones with their region group."""
+        return {
             "raw_national_intensity": load.national_intensity_rows(
                 self.staged(NATIONAL_INTENSITY, start, end), loaded_at),
             "raw_generation": load.generation_rows(self.staged(NATIONAL_GENERATION, start, end), loaded_at),
             "raw_regional": load.regional_rows(self.staged(REGIONAL, start, end), loaded_at),
         }
+
+    def load(self, start: date, end: date, loaded_at: datetime) -> DataFrame:
+        """Replace the raw tables' batch days (and regional groups) that have staged rows.
+
+        Returns rows inserted per dataset, day and group.
+        """
         counts = None
-        for name, rows in new.items():
+        for name, rows in self.new_rows(start, end, loaded_at).items():
             rows = rows.checkpoint(eager=True)
             touched = rows.select("batch_date").distinct()
             existing = self.raw_table(name).join(touched, "batch_date", "left_semi")
