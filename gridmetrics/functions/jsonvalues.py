@@ -81,7 +81,10 @@ def strict_array(text: Column, path: str) -> Column:
     """The JSON array at a path below the root of a text; NULL when the text is not one JSON value alone.
 
     The parser stops after the first value, so the text is parsed as the first of
-    two list items: anything after its value then changes the list.
+    two list items, the second being its own hash: no text can close the list
+    itself and put its own hash there.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",7]")))
-    return F.when(F.size(as_array(both, "$")) == 2, as_array(both, f"$[0]{path}"))
+    own = F.xxhash64(text).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), own, F.lit('"]')))
+    alone = (F.size(as_array(both, "$")) == 2) & (as_string(get(both, "$[1]")) == own)
+    return F.when(alone, as_array(both, f"$[0]{path}"))

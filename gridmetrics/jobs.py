@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.operators.checks import raise_on_failures
-from gridmetrics.plans import (analytics, approx, dimensions, flatten, ingest, learning, pipeline,
+from gridmetrics.plans import (analytics, approx, dimensions, field_profile, flatten, ingest, learning, pipeline,
                                profiles, reports, revisions, series, validation)
 from gridmetrics.plans.gated_build import gated_build
 from gridmetrics.plans.joint_load import JointRawTables
@@ -419,6 +419,39 @@ def forecast_revision_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions.forecast_revision_report(_feed(spark, source_dir))
 
 
+def regional_forecast_revision_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regional forecasts of the first and last good fetch of each day and region group."""
+    return revisions.regional_forecast_revision_report(_feed(spark, source_dir))
+
+
+def intensity_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each period's intensity that the feed gave, and when it was the known one."""
+    return revisions.intensity_version_history(_feed(spark, source_dir))
+
+
+def feed_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields and JSON types that the feed sends, how often and since when."""
+    return field_profile.feed_field_profile(_feed(spark, source_dir))
+
+
+def reprocess_stored_days(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Run a range with what was fetched on each day itself, then run it again from the records stored then.
+
+    The second run reads no feed.  Returns its counts, with the national actuals it loaded.
+    """
+    feed, history, root = _feed(spark, source_dir), read_raw_tables(spark, source_dir), root or run_dir(spark, "reprocess")
+    (a, b), loaded_at = pipeline.feed_range(feed), feed_load_time(feed)
+    same_day = feed.where(F.col("fetched_at") < F.date_add("batch_date", 1).cast("timestamp_ntz"))
+    pipeline.range_run(spark, same_day, history, root, a, b, loaded_at)
+    again = loaded_at + timedelta(hours=1)
+    out, _ = pipeline.range_run(spark, None, history, root, a, b, again, skip_ingest=True)
+    national = pipeline.FeedPipeline(spark, root).raw_table("raw_national_intensity")
+    actuals = (national.where(F.col("loaded_at") == F.lit(again).cast("timestamp_ntz")).groupBy("batch_date")
+               .agg(F.count("actual").alias("actuals")).withColumn("dataset", F.lit("national_intensity")))
+    return out.join(actuals, ["dataset", "batch_date"], "left").select(
+        "dataset", "batch_date", "region_group", "records", "valid", "staged", "loaded", F.coalesce("actuals", F.lit(0)).alias("actuals"))
+
+
 def check_suite(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
     """All declared checks over the raw tables and every model, as failure counts; strict: any failure fails the job."""
     s = star_schema(spark, source_dir, run_checks=True)

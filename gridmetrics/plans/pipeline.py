@@ -237,13 +237,14 @@ def widened_spine(raw: dict[str, DataFrame], start: date = SPINE_START,
     return min(start, r["a"]), max(end, r["b"] + timedelta(days=1))
 
 
-def range_run(spark: SparkSession, feed: DataFrame, history: dict[str, DataFrame], root: str,
+def range_run(spark: SparkSession, feed: DataFrame | None, history: dict[str, DataFrame], root: str,
               start: date, end: date, loaded_at: datetime, skip_ingest: bool = False,
               skip_load: bool = False, skip_transform: bool = False, strict: bool = False
               ) -> tuple[DataFrame, StarSchema | None]:
     """Run ingest, validation, staging, load and transform for [start, end] (both included).
 
-    A reversed range does nothing.  Skipping the load also skips the
+    A reversed range does nothing.  Skipping ingest starts from the records that an
+    earlier run stored under `root`, and reads no feed.  Skipping the load also skips the
     transform.  Returns per dataset, day and group: records, valid, staged
     and loaded counts, and the rebuilt models (or None).
     """
@@ -252,9 +253,8 @@ def range_run(spark: SparkSession, feed: DataFrame, history: dict[str, DataFrame
                                       "records bigint, valid bigint, staged bigint, loaded bigint")
     if start > end:
         return empty, None
-    in_range = feed.where(F.col("batch_date").between(F.lit(start), F.lit(end)))
     if not skip_ingest:
-        p.ingest(in_range)
+        p.ingest(feed.where(F.col("batch_date").between(F.lit(start), F.lit(end))))
     if not zones.exists(spark, p.path("raw")):
         return empty, None
     counts = p.validate(start, end)

@@ -13,11 +13,15 @@ from __future__ import annotations
 
 import importlib
 import os
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter, InputPartition,
+                                    WriterCommitMessage)
 
 from gridmetrics.constants import DATASETS
 
@@ -37,10 +41,14 @@ def endpoint(dataset: str, day: date) -> str:
     return ENDPOINTS[dataset].format(day=day.isoformat(), next_day=(day + timedelta(days=1)).isoformat())
 
 
+def response_file(day: date, group: int | None) -> str:
+    """File name of a stored response."""
+    return day.isoformat() + ("" if group is None else f".{group}") + ".json"
+
+
 def file_transport(root: str, dataset: str, day: date, group: int | None) -> tuple[int | None, str | None, str | None]:
     """Read a stored response: {root}/{dataset}/{YYYY-MM-DD}[.{group}].json -> (status, body, error)."""
-    name = day.isoformat() + ("" if group is None else f".{group}") + ".json"
-    path = os.path.join(root, dataset, name)
+    path = os.path.join(root, dataset, response_file(day, group))
     if not os.path.exists(path):
         return None, None, f"no response for {endpoint(dataset, day)}"
     with open(path, encoding="utf-8") as fh:
@@ -88,8 +96,44 @@ class FeedFilesReader(DataSourceReader):
             d += timedelta(days=1)
 
 
+@dataclass
+class _Written(WriterCommitMessage):
+    files: list[tuple[str, str]]
+
+
+class FeedFilesWriter(DataSourceWriter):
+    """Stores responses as the files that the reader expects, each task writing its own.
+
+    Files lie under hidden names until all tasks are done.
+    """
+
+    def __init__(self, options: dict):
+        self.root = options["path"]
+
+    def write(self, rows: Iterator[Row]) -> _Written:
+        files = []
+        for r in rows:
+            folder = os.path.join(self.root, r.dataset)
+            os.makedirs(folder, exist_ok=True)
+            hidden = os.path.join(folder, f".{uuid.uuid4().hex}")
+            with open(hidden, "w", encoding="utf-8") as fh:
+                fh.write(r.body)
+            files.append((hidden, os.path.join(folder, response_file(r.batch_date, r.region_group))))
+        return _Written(files)
+
+    def commit(self, messages: list[_Written | None]) -> None:
+        for message in filter(None, messages):
+            for hidden, final in message.files:
+                os.replace(hidden, final)
+
+    def abort(self, messages: list[_Written | None]) -> None:
+        for message in filter(None, messages):
+            for hidden, _ in message.files:
+                os.remove(hidden)
+
+
 class FeedFiles(DataSource):
-    """Fetched responses for a range of days, read in parallel (format name 'gridfeed')."""
+    """Fetched responses for a range of days, read and written in parallel (format name 'gridfeed')."""
 
     @classmethod
     def name(cls) -> str:
@@ -101,6 +145,19 @@ class FeedFiles(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return FeedFilesReader(self.options)
 
+    def writer(self, schema, overwrite: bool) -> DataSourceWriter:
+        return FeedFilesWriter(self.options)
+
+
+def write_feed_files(responses: DataFrame, root: str) -> None:
+    """Store responses (dataset, batch_date, region_group, body) under `root`, a folder that all executors share.
+
+    A response replaces the stored one of its dataset, day and region group.
+    """
+    responses.sparkSession.dataSource.register(FeedFiles)
+    (responses.select("dataset", "batch_date", "region_group", "body")
+     .write.format("gridfeed").option("path", root).mode("append").save())
+
 
 def read_feed_files(spark: SparkSession, root: str, start: date, end: date, **options) -> DataFrame:
     """Responses for every dataset and day in [start, end] (empty when reversed)."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,9 +36,19 @@ def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1,
     return df.where(F.col("dataset") == dataset) if dataset else df
 
 
-def _run(query: StreamingQuery) -> None:
+class StoppedEarly(RuntimeError):
+    """Raised inside a stream that has done the micro-batches it was asked for."""
+
+
+def _run(query: StreamingQuery) -> bool:
+    """Process what has arrived; False if the stream stopped itself before that."""
     try:
         query.processAllAvailable()
+        return True
+    except StreamingQueryException as error:
+        if StoppedEarly.__name__ in str(error):
+            return False
+        raise
     finally:
         query.stop()
 
@@ -96,10 +107,20 @@ def _apply_validated(spark: SparkSession, batch: DataFrame, root: str) -> DataFr
 
 
 def stream_feed_ingest(spark: SparkSession, feed_folder: str, root: str, checkpoint: str,
-                       files_per_batch: int = 1) -> DataFrame:
-    """Keep the validated zone current from a stream of fetches; returns the zone's kept records."""
+                       files_per_batch: int = 1, stop_after: int | None = None) -> DataFrame:
+    """Keep the validated zone current from a stream of fetches; returns the zone's kept records.
+
+    `stop_after` breaks the stream off after so many micro-batches; another call with
+    the same checkpoint goes on from there.
+    """
+    done = 0
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        nonlocal done
+        if done == stop_after:
+            raise StoppedEarly(f"{done} micro-batches are done")
         _apply_validated(spark, batch, root)
+        done += 1
 
     q = (read_feed_stream(spark, feed_folder, files_per_batch).writeStream
          .foreachBatch(apply).option("checkpointLocation", checkpoint).start())
@@ -136,11 +157,12 @@ def stream_daily_intensity(spark: SparkSession, feed_folder: str, root: str, che
         records = lambda: validated_zone(spark, root).where(F.col("dataset") == NATIONAL_INTENSITY).withColumn(
             "period_date", F.to_date(try_parse_period("from"))).where("period_date IS NOT NULL")
         held = lambda: records().join(fetched, "batch_date", "left_semi").select("period_date").distinct()
-        # Days of the replaced records and of the new ones, whatever batch day carries them.
-        before = held().checkpoint(eager=True)
-        if _apply_validated(spark, batch.where(F.col("dataset") == NATIONAL_INTENSITY), root).isEmpty():
-            return
-        touched = before.union(held()).distinct()
+        # Days of the replaced records and of the new ones, whatever batch day carries them.  The former are stored
+        # first: if the stream fails after replacing records, the batch runs again and still knows their days.
+        open_days = f"{root}/open_days/batch={batch_id}"
+        held().write.mode("append").parquet(open_days)
+        _apply_validated(spark, batch.where(F.col("dataset") == NATIONAL_INTENSITY), root)
+        touched = spark.read.schema("period_date date").parquet(open_days).union(held()).distinct()
         daily = touched.join(national_daily(records().join(touched, "period_date", "left_semi")), "period_date", "left")
         daily = daily.fillna(0, ["periods"]).checkpoint(eager=True)  # no periods: the day has become empty
         zones.write_days(daily, f"{root}/daily", ["period_date"])
