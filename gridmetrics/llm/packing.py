@@ -18,6 +18,8 @@ from gridmetrics.llm.tables import read, stored
 TOKENIZER_FILE, END_ID, WINDOW = "word_bpe_49k.json", 2, 4096
 #: BM25 constants, tokens in one index shard, and pieces whose ids a task remembers.
 K1, B, SHARD_TOKENS, CACHED_PIECES = 1.2, 0.75, 4_000_000, 600_000
+#: Documents whose ids a task holds before it passes them on.
+ENCODED_ROWS = 500
 #: Terms in more than this share of a shard's documents have a column in its matrix.
 COMMON = 1 / 8
 #: Numbers in a topic vector; rounds that find its axes, and at most about so many documents and tokens to learn them from.
@@ -74,7 +76,7 @@ def encode(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     """
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (tokenizer, known), end = tokenizer_and_pieces(tokenizer_path), np.uint16(end_id).tobytes()
-        for batch in batches:
+        for batch in (b.slice(at, ENCODED_ROWS) for b in batches for at in range(0, b.num_rows, ENCODED_ROWS)):
             out = []
             for text in batch.column(1):
                 pieces = split_pieces((text.as_py() or b"").decode("utf-8", "replace"))
