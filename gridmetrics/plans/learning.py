@@ -42,7 +42,7 @@ def actual_from_forecast_model(raw_national: DataFrame, cutoff: date | None = No
     """Predict national actual intensity from forecast, half-hour slot and weekday.
 
     Trained on periods with an actual, a forecast in the plausible range and a
-    batch day before the cutoff; scored on every other period with an actual.
+    batch day before the cutoff; scored on every period with an actual from the cutoff on.
     A ridge regression on the forecast and a smooth daily cycle (sine and
     cosine of the slot) and a weekend flag carries plausible forecasts; a
     forecast outside the plausible range, or missing, is treated as unknown
@@ -61,7 +61,7 @@ def actual_from_forecast_model(raw_national: DataFrame, cutoff: date | None = No
     # A missing forecast is not plausible: the period is scored, not dropped.
     is_train = F.col("actual").isNotNull() & F.coalesce(plausible, F.lit(False)) & (F.col("batch_date") < F.lit(cutoff))
     train = p.where(is_train)
-    test = p.where(F.col("actual").isNotNull() & ~is_train)
+    test = p.where(F.col("actual").isNotNull() & (F.col("batch_date") >= F.lit(cutoff)))
     vec = VectorAssembler(inputCols=["forecast_d", "cycle_sin", "cycle_cos", "weekend"], outputCol="features")
     model = Pipeline(stages=[vec, LinearRegression(regParam=0.1, elasticNetParam=0.0)]).fit(train)
     profile = train.groupBy("slot", "weekday").agg(F.avg("label").alias("slot_mean"))

@@ -89,13 +89,15 @@ def test_actual_model_learns_a_daily_bias_and_ignores_implausible_forecasts(spar
         f = 150 + rnd.randint(-40, 40)
         slot = i % 48
         actual = f + (25 if slot >= 24 else -25) + rnd.randint(-3, 3)
-        if i == 48 * 28:
+        if i in (48 * 5, 48 * 28):  # one of them before the cutoff, where it is neither learned from nor scored
             f = 9999
         rows.append((t.strftime("%Y-%m-%dT%H:%MZ"), "x", f, actual, "moderate", T0, t.date()))
     raw = spark.createDataFrame(rows, schemas.RAW_NATIONAL_INTENSITY)
     out = learning.actual_from_forecast_model(raw, cutoff=date(2022, 1, 21))
     forecast = {r[0]: r[1] for r in learning.national_periods_with_batch(raw).select("period_from", "forecast").collect()}
     res = out.collect()
+    first = T0 + timedelta(days=(date(2022, 1, 21) - T0.date()).days)
+    assert {r.period_from for r in res} == {p for p in forecast if p >= first}
     model = sum(abs(r.actual - r.predicted) for r in res) / len(res)
     base = sum(abs(r.actual - forecast[r.period_from]) for r in res) / len(res)
     assert model <= 0.9 * base
