@@ -16,10 +16,14 @@ from tokenizers import Tokenizer
 from gridmetrics.llm.tables import read, stored
 
 TOKENIZER_FILE, END_ID, WINDOW = "word_bpe_49k.json", 2, 4096
+#: How the vocabulary marks tokens that end a word.
+WORD_END = "</w>"
 #: BM25 constants, tokens in one index shard, and pieces whose ids a task remembers.
 K1, B, SHARD_TOKENS, CACHED_PIECES = 1.2, 0.75, 4_000_000, 600_000
 #: Documents whose ids a task holds before it passes them on.
 ENCODED_ROWS = 500
+#: Documents whose terms are sorted at once.
+TERM_ROWS = 256
 #: Terms in more than this share of a shard's documents have a column in its matrix.
 COMMON = 1 / 8
 #: Numbers in a topic vector; rounds that find its axes, and at most about so many documents and tokens to learn them from.
@@ -29,42 +33,50 @@ TREE_SAMPLE, SIZE_SAMPLE, LEAF_SAMPLE = 24, 512, 6
 
 
 #: The tokenizer encodes these pieces one by one in lower-cased Latin-1 text: endings, letters, a digit, other signs.
-PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
+PIECES = re.compile(r"[a-zªµºß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼-¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
 
 
-def split_pieces(text: str) -> list[str]:
-    """Parts of `text` that the tokenizer encodes alike alone and in the text.
+def split_pieces(text: str) -> tuple[list[str], bool]:
+    """Parts of `text` that the tokenizer encodes alike alone and in the text, and whether they are its own pieces.
 
-    These are its own pieces for Latin-1 text, of which few are new in each text.
+    They are for Latin-1 text, and few of them are new in each text.
     Other alphabets, and texts that may name a special token, are only split at white space.
     """
     if "<|" not in text:
         try:
             text.encode("latin-1")
-            return PIECES.findall(text.lower())
+            return PIECES.findall(text.lower()), True
         except UnicodeEncodeError:
             pass
-    return re.findall(r"[^\t-\r ]+", text)
+    return re.findall(r"[^\t-\r ]+", text), False
 
 
-def encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> list[bytes]:
-    """Token ids of each piece; all go through the tokenizer as one text, which takes half the time."""
+def encode_pieces(tokenizer: Tokenizer, pieces: list[str], last: np.ndarray | None = None) -> list[bytes]:
+    """Token ids of each piece; all go through the tokenizer as one text, which takes half the time.
+
+    `last` marks the ids that end a word, and is given only for the tokenizer's own
+    pieces; those of others are told apart by their places in the text.
+    """
     if not pieces:
         return []
     encoding = tokenizer.encode(" ".join(pieces), add_special_tokens=False)
-    starts = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
     ids = np.array(encoding.ids, np.uint16)
-    ends = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in pieces])).tolist()
+    ends = [] if last is None else (np.flatnonzero(last[ids]) + 1).tolist()
+    if len(ends) != len(pieces):
+        starts = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
+        ends = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in pieces])).tolist()
     return [ids[a:b].tobytes() for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(1)
-def tokenizer_and_pieces(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the ids of pieces met so far; a Python worker keeps both from one task to the next."""
+def tokenizer_and_pieces(path: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
+    """The tokenizer, which ids end a word, and the ids of pieces met so far; a Python worker keeps them between tasks."""
     tokenizer = Tokenizer.from_file(path)
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("token ids of this vocabulary do not fit 16 bits")
-    return tokenizer, {}
+    last = np.zeros(1 << 16, bool)
+    last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+    return tokenizer, last, {}
 
 
 def encode(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
@@ -75,13 +87,13 @@ def encode(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     encoded once and looked up from then on, up to CACHED_PIECES of them.  Null text is empty text.
     """
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (tokenizer, known), end = tokenizer_and_pieces(tokenizer_path), np.uint16(end_id).tobytes()
+        (tokenizer, last, known), end = tokenizer_and_pieces(tokenizer_path), np.uint16(end_id).tobytes()
         for batch in (b.slice(at, ENCODED_ROWS) for b in batches for at in range(0, b.num_rows, ENCODED_ROWS)):
             out = []
             for text in batch.column(1):
-                pieces = split_pieces((text.as_py() or b"").decode("utf-8", "replace"))
-                new = [p for p in set(pieces) if p not in known]
-                known.update(zip(new, encode_pieces(tokenizer, new)))
+                pieces, own = split_pieces((text.as_py() or b"").decode("utf-8", "replace"))
+                new = list(set(pieces).difference(known))
+                known.update(zip(new, encode_pieces(tokenizer, new, last if own else None)))
                 out.append(b"".join(map(known.__getitem__, pieces)) + end)
                 if len(known) > CACHED_PIECES:  # the pieces met first are the frequent ones
                     for piece in new:
@@ -93,13 +105,27 @@ def encode(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
         compute, "id long, n long, ids binary")
 
 
+def distinct_terms(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of all documents in one row, how often each occurs, and how many each document has."""
+    found = []
+    for at in range(0, len(docs), TERM_ROWS):
+        part = docs[at:at + TERM_ROWS]
+        keys = np.repeat(np.arange(len(part), dtype=np.uint32) << 16, [len(d) for d in part]) | np.concatenate(part)
+        keys.sort()
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+        found.append(((keys[first] & 0xFFFF).astype(np.uint16), np.diff(np.r_[first, len(keys)]),
+                      np.bincount(keys[first] >> 16, minlength=len(part))))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def document_frequencies(encoded: DataFrame) -> np.ndarray:
     """In how many documents each token id occurs; one number per id of the vocabulary, however many documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                seen[np.unique(np.frombuffer(ids.as_py(), np.uint16))] += 1
+            if batch.num_rows:
+                terms = distinct_terms([np.frombuffer(x.as_py(), np.uint16) for x in batch.column(0)])[0]
+                seen += np.bincount(terms, minlength=len(seen))
         some = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(some), pa.array(seen[some])], ["token", "n"])
 
@@ -111,9 +137,7 @@ def document_frequencies(encoded: DataFrame) -> np.ndarray:
 
 def bm25_terms(docs: list[np.ndarray], idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct terms of all documents in one row, their BM25 weights, and where each document's terms start."""
-    terms, counts = zip(*(np.unique(d, return_counts=True) for d in docs))
-    sizes = [len(t) for t in terms]
-    flat, tf = np.concatenate(terms), np.concatenate(counts)
+    flat, tf, sizes = distinct_terms(docs)
     length = np.repeat([len(d) for d in docs], sizes)
     weight = idf[flat] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean_length))
     return flat, weight.astype(np.float32), np.r_[0, np.cumsum(sizes)]
