@@ -355,6 +355,7 @@ def pack(encoded: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOK
     idf = np.log1p((total[1] - df + 0.5) / (df + 0.5))
 
     def fill(table: pa.Table) -> pa.Table:
+        tokenizer_and_pieces.cache_clear()  # all texts are encoded; a shard's index takes this memory
         table = table.sort_by([("id", "ascending"), ("n", "ascending")])
         shard, ids = table["shard"][0].as_py(), [np.frombuffer(x.as_py(), np.uint16) for x in table["ids"]]
         lengths = np.array([len(x) for x in ids])
