@@ -83,19 +83,21 @@ def comparable(vector: Column) -> Column:
 def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Rows (vec_id, n_links, component_id, kept) for each row of `table` (vec_id, embedding, label).
 
-    Vectors with equal labels are linked from a cosine of `min_cosine` on, always
+    Vectors of equal label and length are linked from a cosine of `min_cosine` on, always
     verified in double precision.  A vector visits every cell that a linked one can
     lie in, so both ends of a link find and count it.  Vectors without a label or
-    direction, and those of another length than most, link with nothing.  Equal vectors are grouped first and counted as
+    direction link with nothing.  Equal vectors are grouped first and counted as
     linked with each other.
     """
     table = table.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
     good = table.where(F.col("label").isNotNull() & comparable(F.col("v")))
-    sizes = good.groupBy(F.size("v").alias("size")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "size").first()
+    shortest, longest = good.agg(F.min(F.size("v")), F.max(F.size("v"))).first()
     alone = table.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if sizes is None:
+    if longest is None:
         return alone
-    good = good.where(F.size("v") == sizes["size"])
+    if shortest < longest:  # zeros at the end change no cosine; the length becomes part of the label
+        good = good.select("vec_id", F.struct("label", F.size("v").alias("size")).alias("label"),
+                           F.concat("v", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("v"))).alias("v"))
     distinct = stored(good.groupBy("label", "v").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("n")), "vectors")
     sample = unit(distinct.orderBy(F.xxhash64("rep"), "rep").limit(MAX_SAMPLE).select("v").toArrow()["v"].combine_chunks())
     per_label = distinct.groupBy("label").count().agg(F.avg("count")).first()[0]
@@ -149,8 +151,7 @@ def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
         "label", "v", (F.col("links") + F.col("n") - 1).alias("links"), F.coalesce("component", "rep").alias("component"))
     linked = good.join(answers, ["label", "v"]).select(
         "vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"))
-    rest = table.where(~(F.col("label").isNotNull() & comparable(F.col("v")) & (F.size("v") == sizes["size"]))
-                       | F.col("label").isNull() | F.col("v").isNull())
+    rest = table.where(F.col("label").isNull() | ~comparable(F.col("v")))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id")).union(
         rest.select("vec_id", F.lit(0).cast("long"), "vec_id", F.lit(True)))
 
