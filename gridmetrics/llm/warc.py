@@ -28,17 +28,17 @@ def payload_headers(pages: DataFrame) -> DataFrame:
 
 
 def revisits(headers: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """Rows (page_id, refers_to, refers_to_url) for the pages whose payload another page's response holds.
+    """Rows (page_id, payload_digest, refers_to, refers_to_url) for the pages whose payload another page's response holds.
 
     Of equal payloads of at least `min_bytes`, the page with the largest id keeps
     the response.  Only headers are shuffled, by payload digest, and equal
-    payloads are combined before the shuffle.
+    payloads are combined before the shuffle.  Of rows with one page_id, only those with this payload revisit it.
     """
     originals = headers.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(
         F.max_by("url", "page_id").alias("refers_to_url"), F.max("page_id").alias("refers_to"),
         F.count(F.lit(1)).alias("n")).where("n > 1")
     return headers.join(originals, "payload_digest").where("page_id < refers_to").select(
-        "page_id", "refers_to", "refers_to_url").distinct()
+        "page_id", "payload_digest", "refers_to", "refers_to_url").distinct()
 
 
 def _field(name: str, value: Column) -> Column:
@@ -63,13 +63,14 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYT
     record = F.concat(
         F.lit("WARC/1.1\r\n"), _field("WARC-Type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")),
         _field("WARC-Record-ID", urn(F.coalesce(F.col("page_id").cast("string"), F.lit("")))), _field("WARC-Target-URI", F.col("url")),
-        _field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(html.cast("binary")))),
+        _field("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         _field("WARC-Refers-To", urn(F.col("refers_to"))), _field("WARC-Refers-To-Target-URI", F.col("refers_to_url")),
         _field("WARC-Profile", F.when(F.col("refers_to").isNotNull(), PROFILE)),
         _field("Content-Type", F.lit("application/http;msgtype=response")),
         _field("Content-Length", F.octet_length(http) + F.octet_length(body)), F.lit("\r\n"), http, body)
-    (pages.select(F.col("page_id").cast("long"), "url", "html").join(revisits(headers, min_bytes), "page_id", "left")
+    (pages.select(F.col("page_id").cast("long"), "url", "html", F.sha1(html.cast("binary")).alias("payload_digest"))
+          .join(revisits(headers, min_bytes), ["page_id", "payload_digest"], "left")
           .select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE)
           .option("compression", "gzip").text(path))
 
