@@ -23,9 +23,9 @@ BUCKETS, STEPS, RATE, DECAY = 1 << 11, 1_000, 0.7, 1e-4
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text: no node of their own unless they carry a class, id or role.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr".split())
-#: Never text for readers.
-HIDDEN = frozenset("head script style template noscript iframe object svg math select textarea button form".split())
+                   "strong sub sup time tt u var wbr math mfrac mi mn mo mrow msqrt msub msup mtext".split())
+#: Never text for readers.  Not so forms: some pages lie in one as a whole.
+HIDDEN = frozenset("head script style template noscript iframe object svg select textarea button label legend".split())
 #: An element that starts closes an open one of these, back to the nearest element that holds such content.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
           "option": ("option",)}
@@ -206,15 +206,23 @@ def labelled_pages() -> list[str]:
     return files("gridmetrics.llm").joinpath("layouts.html").read_text("utf-8").split("<!--page-->")[1:]
 
 
+def without_forms(tree: Tree, main: np.ndarray) -> np.ndarray:
+    """`main`, which elements belong to the article, without the forms inside it; a form around the article stays."""
+    gone = np.zeros(len(main), bool)
+    for k, (parent, names) in enumerate(zip(tree.parents, tree.names)):
+        gone[k] = k > 0 and (gone[parent] or names[0] == "<form>" and main[parent])
+    return main & ~gone
+
+
 def main_texts(pages: list[str | None], model: PageModel) -> list[str]:
     """The article of each page: character references decoded, each run of white space one space."""
     trees = [parse(p) for p in pages]
     if not trees:
         return []
     f = forest(trees)
-    main = model.beliefs(f)[0].argmax(1) == MAIN
-    return [" ".join("".join(text for node, text in t.text if main[s + node] or text == " ").split())
-            for t, s in zip(trees, f.starts)]
+    main = np.split(model.beliefs(f)[0].argmax(1) == MAIN, f.starts[1:-1])
+    return [" ".join("".join(text for node, text in t.text if m[node] or text == " ").split())
+            for t, m in zip(trees, map(without_forms, trees, main))]
 
 
 def extract(pages: DataFrame, model: PageModel, html_column: str = "html") -> DataFrame:

@@ -209,6 +209,15 @@ def test_near_vectors_equal_all_pairs(spark):
     assert got[504].component_id == 0 and not got[504].kept and got[0].kept
 
 
+def test_vectors_link_with_those_of_their_length(spark):
+    data = [(1, [1.0, 2.0], 0), (2, [2.0, 4.0], 0), (3, [1.0, 2.0, 0.0], 0), (4, [1.0, 2.0, 0.0], 0), (5, [1.0, 2.0, 0.01], 0),
+            (6, [1.0, 2.0], 1), (7, [], 0), (8, [1.0, 2.0], None), (9, [None, 2.0], 0), (10, None, 0)]
+    table = spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(table).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), **{i: (0, i) for i in (6, 7, 8, 9, 10)}}
+    assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
 def test_near_vectors_that_differ_in_one_direction(spark):
     rng = np.random.default_rng(6)  # made-up vectors, spread along one of 64 dimensions
     x = rng.normal(0, 0.01, (1200, 64))
@@ -233,6 +242,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert got[3] == got[4] == (12, "response", None)
 
 
+def test_archived_rows_with_one_page_id_keep_their_own_payloads(spark, tmp_path):
+    long, other = "<p>first</p>" * 100, "<p>another</p>" * 100
+    data = [(1, "u", long), (1, "u", other), (2, "v", long), (None, "w", long)]
+    warc.write_archives(spark.createDataFrame(data, "page_id long, url string, html string"), str(tmp_path / "w"))
+    got = warc.resolve(warc.read_archives(spark, str(tmp_path / "w"))).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to or 0) for r in got) == [
+        (0, len(long), "response", 0), (1, len(long), "revisit", 2), (1, len(other), "response", 0), (2, len(long), "response", 0)]
+
+
 def test_page_text_without_the_rest_of_the_page():
     unseen = """<html><body><div class="navbar"><a href=1>Start</a></div><div class="entry-content"><h1>Bees &amp; wax</h1>
         <p>The hive <b>hum</b>s all day, and at night it is quiet enough to hear the rain.<p>End.</div><script>x("</p>")</script>
@@ -242,6 +260,17 @@ def test_page_text_without_the_rest_of_the_page():
         "Bees & wax The hive hums all day, and at night it is quiet enough to hear the rain. End.", "", ""]
 
 
+def test_page_inside_a_form_and_form_inside_an_article():
+    article = """<div class="entry-content"><h1>Bees</h1><p>The hive hums all day, and at night it is quiet enough to hear the rain.</p>
+        <p>In short <math><mi>E</mi><mo>=</mo><mi>m</mi></math>, as the keeper likes to say to guests.</p>{}</div>"""
+    text = ("Bees The hive hums all day, and at night it is quiet enough to hear the rain. "
+            "In short E=m, as the keeper likes to say to guests.")
+    letter = "<form><label>Mail</label><p>Subscribe to our letter</p><input><button>Go</button></form>"
+    pages = [f'<body><form id="page"><div class="navbar"><a href=1>Start</a></div>{article.format("")}</form></body>',
+             f"<body>{article.format(letter)}</body>"]
+    assert html_text.main_texts(pages, html_text.train(html_text.labelled_pages())) == [text, text]
+
+
 def held_out_rows(data_dir: str, label: str):
     import pandas as pd
     rows = pd.read_parquet(f"{data_dir}/sf0.1/documents.parquet").merge(pd.read_parquet(f"{data_dir}/sf0.1/labels.parquet"), on="doc_id")
