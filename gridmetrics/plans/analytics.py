@@ -12,6 +12,7 @@ from gridmetrics.functions.time import add_minutes, epoch_minutes, month_start,
 from gridmetrics.plans.facts import combined_generation_rows
 from gridmetrics.plans.facts import regional_intensity_rows
 from gridmetrics.plans import facts as _facts
+from gridmetrics.plans import marts as _marts
 
 
 # -- inputs ---------------------------------------------------------------------------------
@@ -400,3 +401,48 @@ select period_from, region_id,
   max(share) filter (where fuel_type = 'wind') as wind
 from best group by all
 """
+
+_DAILY = f"with daily as ({_marts.MART_DAILY_INTENSITY_SQL})"
+
+MONTHLY_FORECAST_ACCURACY_SQL = _facts.FCT_INTENSITY_CTES + """
+select region_id, date_trunc('month', period_date)::date as month, count(*) as periods,
+       avg(actual_intensity - forecast_intensity)::double as avg_error,
+       sum((coalesce(abs(actual_intensity - forecast_intensity), 31) <= 10)::int) * 100.0::double / count(*) as pct_accurate,
+       sum((coalesce(abs(actual_intensity - forecast_intensity), 31) between 11 and 30)::int) * 100.0::double / count(*)
+         as pct_close,
+       sum((coalesce(abs(actual_intensity - forecast_intensity), 31) > 30)::int) * 100.0::double / count(*) as pct_off
+from fct_int where actual_intensity is not null group by all
+"""
+
+DAILY_TOP_FUEL_SQL = f"""with mix as ({_marts.MART_DAILY_GENERATION_MIX_SQL})
+select period_date, region_id, fuel_type as top_fuel, avg_percentage as top_avg_percentage
+from mix where avg_percentage is not null
+qualify row_number() over (partition by period_date, region_id order by avg_percentage desc, fuel_type) = 1
+"""
+
+ROLLING_7DAY_INTENSITY_SQL = _DAILY + """
+select region_id, period_date, (count(*) over week)::int as days_in_window,
+       avg(avg_forecast_intensity) over week as rolling_avg_forecast
+from daily
+window week as (partition by region_id order by period_date range between interval 6 days preceding and current row)
+"""
+
+REGION_DAILY_RANK_SQL = _DAILY + """
+select period_date, region_id, avg_forecast_intensity,
+       (select 1 + count(*) from daily o where o.region_id > 0 and o.period_date = d.period_date
+          and o.avg_forecast_intensity < d.avg_forecast_intensity)::int as rank_in_day
+from daily d where region_id > 0 and avg_forecast_intensity is not null
+"""
+
+REGIONAL_SPREAD_DAILY_SQL = _DAILY + """,
+regions as (
+  select period_date, min(avg_forecast_intensity) as lowest, max(avg_forecast_intensity) as highest
+  from daily where region_id > 0 group by period_date
+)
+select n.period_date, n.avg_forecast_intensity as national_avg, lowest as min_regional, highest as max_regional,
+       (select min(region_id) from daily d where d.region_id > 0 and d.period_date = n.period_date
+          and d.avg_forecast_intensity = lowest) as cleanest_region,
+       (select min(region_id) from daily d where d.region_id > 0 and d.period_date = n.period_date
+          and d.avg_forecast_intensity = highest) as dirtiest_region
+from daily n join regions using (period_date) where n.region_id = 0
+"""

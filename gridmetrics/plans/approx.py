@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.time import month_start
+from gridmetrics.plans.facts import FCT_GENERATION_CTES
 
 # Relative rank error of the quantile sketch is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -41,3 +42,10 @@ def sampled_monthly_forecast(raw_regional: DataFrame, fraction: float = 0.01, se
     sample = raw_regional.sample(withReplacement=False, fraction=fraction, seed=seed)
     return (sample.groupBy("regionid", month_start("batch_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("sampled_rows"), F.avg("forecast").alias("est_avg_forecast")))
+
+
+# The exact lower median, which the sketch returns for groups of fewer values than its accuracy.
+LOWER_MEDIAN_SHARE_SQL = FCT_GENERATION_CTES + """
+select period_date, region_id, fuel_type, quantile_disc(fuel_percentage::double, 0.5) as median_share
+from fct_gen group by all
+"""

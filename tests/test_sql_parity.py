@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from gridmetrics import jobs
-from gridmetrics.plans import analytics, dimensions, facts, marts, reports, series, staging
+from gridmetrics.plans import analytics, approx, dimensions, facts, marts, reports, series, staging
 
 CASES = {
     "stg_national_intensity": (jobs.stg_national_intensity, staging.STG_NATIONAL_INTENSITY_SQL),
@@ -32,6 +32,12 @@ CASES = {
     "daily_renewable_share": (jobs.daily_renewable_share, analytics.DAILY_RENEWABLE_SHARE_SQL),
     "mix_sum_deviation": (jobs.mix_sum_deviation, analytics.MIX_SUM_DEVIATION_SQL),
     "fuel_share_pivot": (jobs.fuel_share_pivot, analytics.FUEL_SHARE_PIVOT_SQL),
+    "monthly_forecast_accuracy": (jobs.monthly_forecast_accuracy, analytics.MONTHLY_FORECAST_ACCURACY_SQL),
+    "daily_top_fuel": (jobs.daily_top_fuel, analytics.DAILY_TOP_FUEL_SQL),
+    "rolling_7day_intensity": (jobs.rolling_7day_intensity, analytics.ROLLING_7DAY_INTENSITY_SQL),
+    "region_daily_rank": (jobs.region_daily_rank, analytics.REGION_DAILY_RANK_SQL),
+    "regional_spread_daily": (jobs.regional_spread_daily, analytics.REGIONAL_SPREAD_DAILY_SQL),
+    "approx_median_share": (jobs.approx_median_share, approx.LOWER_MEDIAN_SHARE_SQL),
     "actual_gap_interpolation": (jobs.actual_gap_interpolation, series.ACTUAL_GAP_INTERPOLATION_SQL),
     "coverage_calendar": (jobs.coverage_calendar, reports.COVERAGE_CALENDAR_SQL),
     "out_of_day_records": (jobs.out_of_day_records, reports.OUT_OF_DAY_RECORDS_SQL),
