@@ -6,7 +6,7 @@ import hashlib
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -181,7 +181,7 @@ def plain_cut(texts: list[tuple[int, bytes]], match: int) -> dict[int, bytes]:
 
 @pytest.mark.parametrize("group_windows", [repeats.GROUP_WINDOWS, 2_000])
 def test_repeated_passages_go_in_one_batch_and_in_several(spark, docs, rows, group_windows):
-    data = repeats.as_bytes(docs)
+    data = repeats.as_bytes(docs.withColumn("place", F.lit(0)), "place")
     expected = plain_cut([(r[0], (r[1] or "").encode()) for r in rows], 100)
     once = repeats.cut_spans(data, repeats.SuffixFamily(spark, group_windows=group_windows).add(data, False))
     assert {r.doc: bytes(r.kept) for r in once.collect()} == expected
@@ -192,6 +192,18 @@ def test_repeated_passages_go_in_one_batch_and_in_several(spark, docs, rows, gro
     assert got == expected and [n for n, _ in family.levels] == [2, 1]
 
 
+def test_repeats_keep_texts_with_null_or_repeated_ids_apart(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    a, b, c = ("".join(map(chr, rng.integers(97, 123, 300))) for _ in range(3))
+    data = [(1, a), (1, b), (1, b[:200] + "!"), (None, c), (None, None), (-1, c[100:]), (2, a[:50] + c[:99])]
+    spark.createDataFrame(data, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    got = repeats.without_repeats(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans) for r in got) == Counter([
+        (1, 300, 0, 0), (1, 300, 0, 0), (1, 201, 200, 1), (None, 300, 0, 0), (None, 0, 0, 0), (-1, 200, 200, 1), (2, 149, 0, 0)])
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert repeats.without_repeats(spark, str(tmp_path / "none")).collect() == []
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(60, 8))
