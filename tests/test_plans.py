@@ -46,3 +46,12 @@ def test_first_regional_row_is_limited_before_the_shuffle(spark, data_dir):
 def test_feed_bodies_are_read_and_shuffled_once(spark, data_dir):
     p = plan(ingest.ingest_feed_days(read_table(spark, os.path.join(data_dir, "sf0.01"), "feed_responses")))
     assert p.count("Exchange hashpartitioning") == p.count("FileScan parquet") == 1
+
+
+def test_first_rows_are_sorted_in_partitions_of_bounded_size(spark):
+    from gridmetrics.operators.dedup import first_row_per_key
+    out = first_row_per_key(spark.range(4).selectExpr("id % 2 AS k", "id AS v"), ["k"], ["v"])
+    assert sorted(map(tuple, out.collect())) == [(0, 0), (1, 1)]
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    # Below the limit that each task applies to its own rows, these have been rebalanced.
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.rindex("WindowGroupLimit"):]
