@@ -20,6 +20,7 @@ from gridmetrics.constants import INTENSITY_INDEX_VALUES, INTENSITY_MAX, INTENSI
 from gridmetrics.functions.calendar import day_of_week
 from gridmetrics.functions.time import parse_period, slot_of_day
 from gridmetrics.operators.dedup import first_row_per_key
+from gridmetrics.session import shared_dir
 
 
 def default_cutoff(df: DataFrame, share: float = 0.7) -> date:
@@ -83,6 +84,8 @@ def index_classifier(raw_regional: DataFrame, cutoff: date | None = None) -> Dat
     rows = first_row_per_key(raw_regional.select("from_date", "regionid", "fuel", "forecast",
                                                  "intensity_index", "batch_date"),
                              ["from_date", "regionid"], ["fuel", "forecast", "intensity_index", "batch_date"])
+    shared_dir(raw_regional.sparkSession)
+    rows = rows.drop("fuel").checkpoint(eager=True)  # fitting reads the rows again and again
     usable = F.col("forecast").isNotNull() & F.col("intensity_index").isin(*INTENSITY_INDEX_VALUES)
     cutoff = cutoff or default_cutoff(rows.where(usable))
     rows = rows.withColumn("forecast_d", F.coalesce(F.col("forecast").cast("double"), F.lit(0.0)))

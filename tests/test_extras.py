@@ -77,6 +77,7 @@ def test_index_classifier_learns_band_thresholds(spark):
                              "gas", 1.0, T0, date(2022, 1, d + 1)))
     raw = spark.createDataFrame(rows, schemas.RAW_REGIONAL)
     out = learning.index_classifier(raw, cutoff=date(2022, 1, 15))
+    assert "Window" not in out._jdf.queryExecution().toString()  # the chosen rows are stored, not found again
     acc = out.agg(F.avg((F.col("intensity_index") == F.col("predicted")).cast("double"))).first()[0]
     assert acc >= 0.97
 
