@@ -214,6 +214,8 @@ def test_clusters_separate_clean_and_dirty_regions(spark):
     mart_g = spark.createDataFrame([(date(2022, 1, 1), r, f, (60.0 if (f == "wind") == (r < 4) else 5.0))
                                     for r in range(1, 8) for f in ("wind", "gas")],
                                    "period_date date, region_id int, fuel_type string, avg_percentage double")
-    got = {r.region_id: r.cluster for r in profiles.region_profile_clusters(mart_i, mart_g, k=2).collect()}
+    out = profiles.region_profile_clusters(mart_i, mart_g, k=2)
+    assert "Aggregate" not in out._jdf.queryExecution().toString()  # profiles are stored, not computed again
+    got = {r.region_id: r.cluster for r in out.collect()}
     assert len({got[r] for r in range(1, 4)}) == 1 and len({got[r] for r in range(4, 8)}) == 1
     assert got[1] != got[5]
