@@ -28,11 +28,19 @@ KEYS = ["dataset", "batch_date", "region_group"]
 CHOSEN_SCHEMA = "dataset string, batch_date date, region_group int, fetched_at timestamp_ntz, fetch_id bigint"
 
 
-def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1,
+#: Bytes of response files that one micro-batch takes.
+BATCH_BYTES = 128 << 20
+
+
+def read_feed_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES,
                      dataset: str | None = None) -> DataFrame:
-    """Fetched responses as a stream, oldest files first."""
+    """Fetched responses as a stream, oldest files first.
+
+    A micro-batch is bounded by its bytes, not by a number of files: each one costs
+    some seconds however little it holds, and a backlog may be thousands of small files.
+    """
     df = (spark.readStream.schema(schemas.FEED_RESPONSES)
-          .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+          .option("maxBytesPerTrigger", batch_bytes).parquet(folder))
     return df.where(F.col("dataset") == dataset) if dataset else df
 
 
@@ -107,7 +115,7 @@ def _apply_validated(spark: SparkSession, batch: DataFrame, root: str) -> DataFr
 
 
 def stream_feed_ingest(spark: SparkSession, feed_folder: str, root: str, checkpoint: str,
-                       files_per_batch: int = 1, stop_after: int | None = None) -> DataFrame:
+                       batch_bytes: int = BATCH_BYTES, stop_after: int | None = None) -> DataFrame:
     """Keep the validated zone current from a stream of fetches; returns the zone's kept records.
 
     `stop_after` breaks the stream off after so many micro-batches; another call with
@@ -122,7 +130,7 @@ def stream_feed_ingest(spark: SparkSession, feed_folder: str, root: str, checkpo
         _apply_validated(spark, batch, root)
         done += 1
 
-    q = (read_feed_stream(spark, feed_folder, files_per_batch).writeStream
+    q = (read_feed_stream(spark, feed_folder, batch_bytes).writeStream
          .foreachBatch(apply).option("checkpointLocation", checkpoint).start())
     _run(q)
     return validated_zone(spark, root).select(*KEYS, "position", "from")
@@ -150,7 +158,7 @@ def national_daily(records: DataFrame, per_day: int = PERIODS_PER_DAY) -> DataFr
 
 
 def stream_daily_intensity(spark: SparkSession, feed_folder: str, root: str, checkpoint: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Daily national intensity that is recomputed for the days a late fetch changes."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         fetched = batch.select("batch_date").distinct()
@@ -167,7 +175,7 @@ def stream_daily_intensity(spark: SparkSession, feed_folder: str, root: str, che
         daily = daily.fillna(0, ["periods"]).checkpoint(eager=True)  # no periods: the day has become empty
         zones.write_days(daily, f"{root}/daily", ["period_date"])
 
-    q = (read_feed_stream(spark, feed_folder, files_per_batch, NATIONAL_INTENSITY).writeStream
+    q = (read_feed_stream(spark, feed_folder, batch_bytes, NATIONAL_INTENSITY).writeStream
          .foreachBatch(apply).option("checkpointLocation", checkpoint).start())
     _run(q)
     return zones.read_days(spark, f"{root}/daily", marker_col=None).where("periods > 0").select(
@@ -190,7 +198,7 @@ def quarantine_rows(batch: DataFrame) -> DataFrame:
 
 
 def stream_quarantine(spark: SparkSession, feed_folder: str, root: str, checkpoint: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Append failed fetches and rejected records to a quarantine table as batches arrive.
 
     Each micro-batch writes its own partition (batch_id), so a replay after a
@@ -200,7 +208,7 @@ def stream_quarantine(spark: SparkSession, feed_folder: str, root: str, checkpoi
         rows = quarantine_rows(batch).withColumn("batch_id", F.lit(batch_id))
         zones.write_days(rows, f"{root}/quarantine", ["batch_id"])
 
-    q = (read_feed_stream(spark, feed_folder, files_per_batch).writeStream
+    q = (read_feed_stream(spark, feed_folder, batch_bytes).writeStream
          .foreachBatch(apply).option("checkpointLocation", checkpoint).start())
     _run(q)
     if not zones.exists(spark, f"{root}/quarantine"):
@@ -209,7 +217,7 @@ def stream_quarantine(spark: SparkSession, feed_folder: str, root: str, checkpoi
 
 
 def stream_replace_days(spark: SparkSession, feed_folder: str, raw_regional: DataFrame, root: str,
-                        checkpoint: str, loaded_at: datetime, files_per_batch: int = 1) -> DataFrame:
+                        checkpoint: str, loaded_at: datetime, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Apply each batch of regional fetches to the raw regional table by replacing batch days."""
     table = f"{root}/raw_regional"
     if not zones.exists(spark, table):
@@ -231,7 +239,7 @@ def stream_replace_days(spark: SparkSession, feed_folder: str, raw_regional: Dat
         zones.write_days(replaced, table, ["batch_date"])
         state.save(chosen)
 
-    q = (read_feed_stream(spark, feed_folder, files_per_batch, REGIONAL).writeStream
+    q = (read_feed_stream(spark, feed_folder, batch_bytes, REGIONAL).writeStream
          .foreachBatch(apply).option("checkpointLocation", checkpoint).start())
     _run(q)
     return (spark.read.schema(schemas.RAW_REGIONAL).parquet(table)
@@ -239,12 +247,12 @@ def stream_replace_days(spark: SparkSession, feed_folder: str, raw_regional: Dat
 
 
 def stream_freshness_monitor(spark: SparkSession, feed_folder: str, root: str, checkpoint: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per batch day D: whether a good fetch has held a valid record starting on or after D.
 
     A streaming aggregate keeps per-day state; each batch writes the days it updated.
     """
-    stream = read_feed_stream(spark, feed_folder, files_per_batch, NATIONAL_INTENSITY)
+    stream = read_feed_stream(spark, feed_folder, batch_bytes, NATIONAL_INTENSITY)
     recs = ingest.day_records(ingest.spread(stream.where(F.col("http_status") == 200)), day_filter=False).select(
         *KEYS, "position", "fetch_id", "fetched_at", "element")
     valid = validation.assess(recs, NATIONAL_INTENSITY).where(F.col("reason").isNull())

@@ -57,3 +57,11 @@ def test_quarantine_is_append_only_without_repeats(spark, tmp_root):
     got = sorted((r.fetch_id, r.kind, r.position) for r in
                  feed_stream.stream_quarantine(spark, files, root, ckpt).collect())
     assert got == [(1, "record", 0), (2, "fetch", None), (3, "fetch", None)]
+
+
+def test_a_backlog_of_small_files_takes_one_micro_batch(spark, tmp_root):
+    files, root, ckpt = (os.path.join(tmp_root, n) for n in ("files", "out", "ckpt"))
+    for i in range(3):
+        arrive(spark, files, [(i, "national_intensity", None, D1, datetime(2022, 1, 2, i), 500, "made-up error")])
+    assert feed_stream.stream_quarantine(spark, files, root, ckpt).count() == 3
+    assert [n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()] == ["0"]
