@@ -136,3 +136,16 @@ def test_a_stream_that_fails_before_its_daily_write_leaves_no_stale_day(spark, t
             monkeypatch.undo()
         got = feed_stream.stream_daily_intensity(spark, files, root, ckpt).collect()
         assert [r.period_date for r in got] == [day]
+
+
+def test_writing_tasks_hold_few_responses_at_once(spark, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+    setting, held, save = "spark.sql.execution.arrow.maxRecordsPerBatch", [], DataFrameWriter.save
+    usual = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda w, *a, **k: (held.append(int(spark.conf.get(setting))), save(w, *a, **k)))
+    made_up = spark.range(40).coalesce(1).selectExpr(
+        "'national_intensity' AS dataset", "date_add(DATE'2022-01-01', CAST(id AS int)) AS batch_date",
+        "CAST(NULL AS int) AS region_group", "'{}' AS body")
+    write_feed_files(made_up, str(tmp_path))
+    assert held[0] < 40 and spark.conf.get(setting) == usual
+    assert len(list((tmp_path / "national_intensity").glob("2022-*.json"))) == 40
