@@ -40,3 +40,11 @@ def test_clean_table_passes_and_strict_mode_raises(spark):
         raise AssertionError("expected a failure")
     except DataCheckError as e:
         assert "unique" in str(e)
+
+
+def test_repeated_keys_are_found_whether_digests_or_other_text(spark):
+    keys = ["00ff", "00ff", "00FF", "ff", "0ff", "xyz", "xyz", "", "", None, None]
+    got = failures(spark, [(k,) for k in keys], "some_key string", TableChecks(unique=["some_key"]))
+    assert got == {("unique", "some_key"): 3}
+    df = spark.createDataFrame([(k,) for k in keys], "some_key string")
+    assert "unhex" in run_table_checks("t", df, TableChecks(unique=["some_key"]))._jdf.queryExecution().toString()

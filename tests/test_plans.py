@@ -55,3 +55,14 @@ def test_first_rows_are_sorted_in_partitions_of_bounded_size(spark):
     plan = out._jdf.queryExecution().sparkPlan().toString()
     # Below the limit that each task applies to its own rows, these have been rebalanced.
     assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.rindex("WindowGroupLimit"):]
+
+
+def test_facts_are_moved_and_sorted_before_their_keys_are_added(spark, data_dir):
+    from gridmetrics.plans import facts
+    s = jobs.star_schema(spark, os.path.join(data_dir, "sf0.01"), persist=False)
+    df = facts.fct_half_hourly_generation(s.stg_generation, s.stg_regional, s.dim_date, s.dim_region, s.dim_fuel,
+                                          s.date_rows, s._rows("dim_region"), s._rows("dim_fuel"), by_day=True)
+    p = plan(df)
+    # Printed top-down: the fact's shuffle and sort stand below the joins with its dimensions.
+    assert p.index("BroadcastHashJoin") < p.index("Sort [period_date") < p.index("Exchange hashpartitioning(period_date")
+    assert p.index("AS generation_key") < p.index("Exchange hashpartitioning(period_date")
