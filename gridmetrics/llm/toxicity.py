@@ -13,11 +13,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.labelled import held_out, training_rows
+from gridmetrics.llm.labelled import held_out, labelled_rows, training_rows
 from gridmetrics.llm.tables import free_name, read
 
-#: Labelled documents used for fitting at most.
-MAX_TRAINING_ROWS = 8_000
+#: Labelled documents that the first steps of fitting use at most, and tasks at most that learn from all of them after.
+FIRST_ROWS, SHARDS = 8_000, 256
+#: Numbers of a model that are averaged together.
+BLOCK = 1 << 15
 #: Hash buckets of the embeddings, their length, filters of each width, and the widths in words.
 BUCKETS, DIM, FILTERS, WIDTHS = 1 << 15, 16, 12, (1, 2, 3)
 #: Letters of the word starts that are embedded with the word; parts of a word together.
@@ -71,6 +73,12 @@ class ToxicityModel:
     output: np.ndarray
     offset: np.ndarray
     thresholds: dict[str, float] = field(default_factory=dict)
+    #: Sums of squared gradients, which make the steps of later training smaller.
+    squares: list[np.ndarray] = field(default_factory=list)
+
+    def parameters(self) -> list[np.ndarray]:
+        """All arrays that training changes."""
+        return [self.embeddings, *self.filters.values(), self.bias, self.output, self.offset]
 
     def responses(self, words: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each width, every filter's response at every word."""
@@ -164,16 +172,36 @@ def train(texts: list[str | None], y: np.ndarray, seed: int = SEED) -> ToxicityM
     model.embeddings[:BUCKETS, 0] = bucket_evidence(t, y) * EVIDENCE_SCALE
     for weights in model.filters.values():
         weights[:, 0] = np.abs(weights[:, 0])
-    sums = {id(p): np.full_like(p, 1e-6) for p in (model.embeddings, *model.filters.values(), model.bias, model.output, model.offset)}
+    model.squares = [np.full_like(p, 1e-6) for p in model.parameters()]
+    pos, neg = np.flatnonzero(y == 1), np.flatnonzero(y != 1)
+    # A quarter of each batch is toxic, so that rare labels are learnt too.
+    descend(model, t, y, (np.r_[rng.choice(pos, BATCH_DOCS // 4), rng.choice(neg, BATCH_DOCS - BATCH_DOCS // 4)]
+                          for _ in range(STEPS if len(pos) and len(neg) else 0)))
+    return model
+
+
+def learn_all(model: ToxicityModel, texts: list[str | None], y: np.ndarray, seed: int = SEED) -> None:
+    """Go on training `model` with every one of these texts, in batches of which a quarter is toxic."""
+    if not len(y):
+        return
+    rng = np.random.default_rng(seed)
+    toxic = BATCH_DOCS // 4
+    kinds = [(np.flatnonzero(y == 1), toxic), (np.flatnonzero(y != 1), BATCH_DOCS - toxic)]
+    n = max(-(-len(ids) // size) for ids, size in kinds)
+    # The rarer kind is repeated until it fills its part of all batches.
+    parts = [np.resize(rng.permutation(ids), (n, size)) for ids, size in kinds if len(ids)]
+    descend(model, read_texts(texts), y, iter(np.concatenate(parts, 1)))
+
+
+def descend(model: ToxicityModel, t: Texts, y: np.ndarray, batches: Iterator[np.ndarray]) -> None:
+    """Change `model` by one gradient step for each batch of texts."""
+    sums = {id(p): s for p, s in zip(model.parameters(), model.squares)}
 
     def step(p: np.ndarray, grad: np.ndarray) -> None:
         sums[id(p)] += grad * grad
         p -= RATE * grad / np.sqrt(sums[id(p)])
 
-    pos, neg = np.flatnonzero(y == 1), np.flatnonzero(y != 1)
-    for _ in range(STEPS if len(pos) and len(neg) else 0):
-        # A quarter of each batch is toxic, so that rare labels are learnt too.
-        batch = np.r_[rng.choice(pos, BATCH_DOCS // 4), rng.choice(neg, BATCH_DOCS - BATCH_DOCS // 4)]
+    for batch in batches:
         part = np.concatenate([np.arange(t.starts[d], t.ends[d] + max(WIDTHS) - 1) for d in batch])
         used, words = np.unique(t.words[part], return_inverse=True)
         vectors = model.embeddings[t.parts[used]].mean(1)
@@ -208,53 +236,92 @@ def train(texts: list[str | None], y: np.ndarray, seed: int = SEED) -> ToxicityM
         step(model.bias, g_raw.sum(0))
         for w, grad in g_filters.items():
             step(model.filters[w], grad)
-    return model
 
 
-def best_threshold(scores: np.ndarray, y: np.ndarray) -> float:
-    """The threshold with the fewest errors; of several, the one nearest to a half."""
-    options = np.round(np.arange(0.2, 0.81, 0.05), 2)
-    errors = [((scores >= t) != (y == 1)).sum() for t in options]
-    return float(min(zip(errors, np.abs(options - 0.5), options))[2])
+#: Thresholds to choose from.
+OPTIONS = [float(t) for t in np.round(np.arange(0.2, 0.81, 0.05), 2)]
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-    """Train on at most `most` labelled documents and calibrate a threshold for each language.
+def best_thresholds(scored: DataFrame) -> dict[str, float]:
+    """For each `lang`, the threshold of SCORE with the fewest errors; of several, the one nearest to a half.
 
-    Thresholds come from a fifth of these documents that a first model did not
-    learn from; the final model learns from all.  A language without both kinds
-    of document there keeps the threshold 0.5.  Without labelled documents every
-    text scores next to 0.
+    Languages without both kinds of document get none.
     """
-    rows = training_rows(docs.select("doc_id", "text", "lang"), labels, "toxic", most).select("doc_id", "text", "lang", "y").toPandas().sort_values("doc_id")
-    texts, y, lang = rows.text.tolist(), rows.y.to_numpy(), rows.lang.to_numpy()
-    if not len(y):
+    toxic = F.col("y") == 1
+    errors = [F.count_if((F.col(SCORE) >= t) != toxic) for t in OPTIONS]
+    rows = (scored.where(F.col("lang").isNotNull()).groupBy("lang")
+            .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"), F.array(*errors).alias("errors"))
+            .where("toxic > 0 AND clean > 0").collect())  # one row a language
+    return {r.lang: min(zip(r.errors, (abs(t - 0.5) for t in OPTIONS), OPTIONS))[2] for r in rows}
+
+
+def fit(docs: DataFrame, labels: DataFrame, first: int = FIRST_ROWS) -> ToxicityModel:
+    """Train on all labelled documents and calibrate a threshold for each language.
+
+    Training starts with at most `first` documents and goes on with all others but a
+    fifth.  Thresholds come from that fifth, which the model has not learnt from so
+    far; it does so last.  A language without both kinds of document there keeps the
+    threshold 0.5.  Without labelled documents every text scores next to 0.
+    """
+    docs = docs.select("doc_id", "text", "lang")
+    checks = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(5)) == 0
+    for pool in (labels.where(~checks), labels):
+        rows = training_rows(docs, pool, "toxic", first).select("doc_id", "text", "y").toPandas().sort_values("doc_id")
+        if len(rows):
+            break
+    else:
         return ToxicityModel(np.zeros((BUCKETS + 1, DIM), np.float32),
                              {w: np.zeros((w, DIM, FILTERS), np.float32) for w in WIDTHS},
                              np.zeros(len(WIDTHS) * FILTERS), np.zeros(len(WIDTHS) * FILTERS), np.array([-20.0]))
-    check = np.arange(len(y)) % 5 == 0
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((texts, y))  # at most `most` documents
+    shared = spark.sparkContext.broadcast((rows.text.tolist(), rows.y.to_numpy()))  # at most `first` documents
+
+    def start(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _ in parts:
+            yield pd.DataFrame({"model": [pickle.dumps(train(*shared.value))]})
+
+    model = pickle.loads(spark.range(0, 1, 1, 1).mapInPandas(start, "model binary").first().model)
+    known = labelled_rows(docs, labels, "toxic")
+    learn_in_shards(model, known.where(~checks))
+    thresholds = best_thresholds(score(known.where(checks), model))
+    learn_in_shards(model, known.where(checks))
+    model.thresholds, model.squares = thresholds, []
+    return model
+
+
+def learn_in_shards(model: ToxicityModel, known: DataFrame) -> None:
+    """Go on training with all rows of `known`: each task with its own, then their changes are averaged."""
+    shared = known.sparkSession.sparkContext.broadcast(model)
 
     def learn(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts, y = shared.value
-        for calibrates in (bool(i) for part in parts for i in part.id):
-            if calibrates:
-                model = train([t for t, c in zip(texts, check) if not c], y[~check])
-                out = model.score([t for t, c in zip(texts, check) if c])
-            else:
-                out = train(texts, y)
-            yield pd.DataFrame({"calibrates": [calibrates], "result": [pickle.dumps(out)]})
-
-    # Two tasks, so that both models are trained at the same time.
-    trained = spark.range(0, 1 + bool((~check).any()), 1, 2).mapInPandas(learn, "calibrates boolean, result binary")
-    results = {r.calibrates: pickle.loads(r.result) for r in trained.collect()}
-    model = results[False]
-    for name in {x for x in lang[check] if isinstance(x, str)} if True in results else ():
-        own = lang[check] == name
-        if 0 < y[check][own].sum() < own.sum():
-            model.thresholds[name] = best_threshold(results[True][own], y[check][own])
-    return model
+        own = pickle.loads(pickle.dumps(shared.value))
+        for part in parts:
+            size = part.text.str.len().fillna(0).cumsum() // (16 * CHUNK_CHARS)
+            for _, some in part.groupby(size):
+                learn_all(own, some.text.tolist(), some.y.to_numpy())
+        change = _numbers(own) - _numbers(shared.value)
+        for at in range(0, len(change) if change.any() else 0, BLOCK):
+            yield pd.DataFrame({"at": [at], "change": [change[at:at + BLOCK].tobytes()]})
+
+    def average(part: pd.DataFrame) -> pd.DataFrame:
+        # A word counts in the shards that hold it.
+        changes = np.stack([np.frombuffer(c, np.float32) for c in sorted(part.change)])
+        mean = changes.sum(0) / np.maximum((changes != 0).sum(0), 1)
+        return part.head(1).assign(change=[mean.astype(np.float32).tobytes()])
+
+    kind = "at int, change binary"
+    changes = known.select("text", "y").coalesce(SHARDS).mapInPandas(learn, kind).groupBy("at").applyInPandas(average, kind)
+    for r in changes.collect():  # as large as the model
+        change, begin = np.frombuffer(r.change, np.float32), 0
+        for p in model.parameters():
+            low, high = max(r.at, begin), min(r.at + len(change), begin + p.size)
+            if low < high:
+                p.reshape(-1)[low - begin:high - begin] += change[low - r.at:high - r.at]
+            begin += p.size
+
+
+def _numbers(model: ToxicityModel) -> np.ndarray:
+    return np.concatenate([p.ravel() for p in model.parameters()]).astype(np.float32)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = SCORE) -> DataFrame:

@@ -325,3 +325,22 @@ def test_toxicity_scores_do_not_depend_on_batches_or_memory(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
     got = {r.doc_id: r[toxicity.SCORE] for r in toxicity.score(docs, model).collect()}
     assert np.allclose([got[i] for i in range(len(odd))], whole, atol=1e-5)
+
+
+def test_toxicity_is_learnt_from_all_labelled_documents(spark):
+    # Made-up texts: "grubbel" and "snarv" stand for toxic words; the first steps never see most documents.
+    texts = [f"{prose(i, 20)} {['', '', 'grubbel', '', '', 'snarv'][i % 6]}" for i in range(600)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 2)) for i in range(600)], "doc_id long, toxic int")
+    few = toxicity.fit(docs, labels.where("doc_id % 6 <> 5"), first=60)
+    more = toxicity.fit(docs, labels, first=60)
+    assert set(few.thresholds) == set(more.thresholds) == {"en"}
+    clean, toxic = more.score([prose(700, 20), prose(700, 20) + " snarv"])
+    assert clean < 0.5 < toxic and not np.allclose(few.embeddings, more.embeddings)
+    seen = []
+    toxicity.descend, plain = (lambda m, t, y, batches: seen.extend(np.concatenate(list(batches)))), toxicity.descend
+    try:
+        toxicity.learn_all(more, texts, np.arange(600) % 3 == 2)
+    finally:
+        toxicity.descend = plain
+    assert set(seen) == set(range(600))
