@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gridmetrics import schemas
 from gridmetrics.plans import ingest, load, pipeline
+from gridmetrics.sources import zones
 
 from tests import sample
 
@@ -207,3 +208,25 @@ def test_later_run_reuses_the_stored_raw_zone(spark, tmp_root):
     run = lambda **skip: pipeline.range_run(spark, f, sample.raw_tables(spark), tmp_root, D1, D1, datetime(2022, 1, 3),
                                             skip_transform=True, **skip)[0].collect()
     assert run() == run(skip_ingest=True) != []
+
+
+def test_small_days_are_written_by_many_tasks(spark, tmp_root):
+    rows = spark.range(64).selectExpr("id AS position", "date_add(DATE'2022-01-01', int(id)) AS batch_date")
+    folder = os.path.join(tmp_root, "zone")
+    zones.write_days(rows, folder, ["batch_date"])
+    tasks = {name[:10] for _, _, names in os.walk(folder) for name in names if name.startswith("part-")}
+    assert len(tasks) > 1
+    assert zones.read_days(spark, folder).count() == 64
+
+
+def test_days_without_rejects_write_no_files_but_replace_old_ones(spark, tmp_root):
+    p = pipeline.FeedPipeline(spark, tmp_root)
+    late = datetime(2022, 1, 4)
+    p.ingest(feed(spark, [(1, "national_intensity", None, D1, late, 200, body([{"from": 5}])),
+                          (2, "national_intensity", None, D2, late, 200, body([nat("2022-01-02", "00:00", 1)]))]))
+    p.validate(D1, D2)
+    rejected = os.path.join(tmp_root, "rejected", "dataset=national_intensity")
+    assert [n for n in os.listdir(rejected) if n[0] != "."] == ["batch_date=2022-01-01"]
+    p.ingest(feed(spark, [(3, "national_intensity", None, D1, late, 200, body([nat("2022-01-01", "00:00", 1)]))]))
+    p.validate(D1, D2)
+    assert zones.read_days(spark, os.path.join(tmp_root, "rejected")).count() == 0
