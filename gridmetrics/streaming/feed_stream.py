@@ -62,7 +62,11 @@ def _run(query: StreamingQuery) -> bool:
 
 
 class ChosenFetches:
-    """The chosen (latest good) fetch per dataset, day and group, kept in a small table."""
+    """The chosen (latest good) fetch per dataset, day and group, kept in a small table.
+
+    Every micro-batch appends its choices; the latest one of a key counts, so
+    repeating a batch after a restart changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -70,13 +74,17 @@ class ChosenFetches:
     def read(self) -> DataFrame:
         if not zones.exists(self.spark, self.path):
             return self.spark.createDataFrame([], CHOSEN_SCHEMA)
-        return zones.read_days(self.spark, self.path, marker_col=None).select(*KEYS, "fetched_at", "fetch_id")
+        return self._latest(self.spark.read.schema(CHOSEN_SCHEMA).parquet(self.path))
+
+    @staticmethod
+    def _latest(fetches: DataFrame) -> DataFrame:
+        return (fetches.groupBy(*KEYS).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("b"))
+                .select(*KEYS, F.col("b.fetched_at").alias("fetched_at"), F.col("b.fetch_id").alias("fetch_id")))
 
     def newer(self, batch: DataFrame) -> DataFrame:
         """Good fetches of the batch that are at least as late as what was chosen before."""
         good = ingest.classify_fetches(batch).where(F.col("outcome") == "ok")
-        best = (good.groupBy(*KEYS).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("b"))
-                .select(*KEYS, F.col("b.fetched_at").alias("fetched_at"), F.col("b.fetch_id").alias("fetch_id")))
+        best = self._latest(good)
         old = self.read().select(*KEYS, F.struct("fetched_at", "fetch_id").alias("old"))
         cond = [best[k].eqNullSafe(old[k]) for k in KEYS]
         j = best.join(old, cond, "left")
@@ -84,7 +92,8 @@ class ChosenFetches:
                 .select(*[best[k] for k in KEYS], best["fetched_at"], best["fetch_id"]))
 
     def save(self, chosen: DataFrame) -> None:
-        zones.write_days(chosen.select("fetched_at", "fetch_id", *KEYS), self.path, KEYS)
+        # Rebalanced into few files: they hold some numbers for each day.
+        chosen.select(*KEYS, "fetched_at", "fetch_id").hint("rebalance").write.mode("append").parquet(self.path)
 
 
 def _records_of(batch: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -65,3 +65,12 @@ def test_a_backlog_of_small_files_takes_one_micro_batch(spark, tmp_root):
         arrive(spark, files, [(i, "national_intensity", None, D1, datetime(2022, 1, 2, i), 500, "made-up error")])
     assert feed_stream.stream_quarantine(spark, files, root, ckpt).count() == 3
     assert [n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()] == ["0"]
+
+
+def test_chosen_fetches_of_many_days_take_few_files(spark, tmp_root):
+    state = feed_stream.ChosenFetches(spark, os.path.join(tmp_root, "chosen"))
+    for hour in (2, 3, 2):
+        state.save(spark.createDataFrame([("national_intensity", date(2022, 1, d), None, datetime(2022, 2, 1, hour), hour)
+                                          for d in range(1, 31)], feed_stream.CHOSEN_SCHEMA))
+    assert {r.fetch_id for r in state.read().collect()} == {3} and state.read().count() == 30
+    assert sum(n.startswith("part-") for _, _, names in os.walk(state.path) for n in names) < 30
