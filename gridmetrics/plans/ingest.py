@@ -44,6 +44,24 @@ def fetch_outcome() -> Column:
             .otherwise("unusable"))
 
 
+def parsed_fetches(feed: DataFrame) -> DataFrame:
+    """Every fetch with its outcome and its records, each body parsed once.
+
+    One row per element of a good fetch's 'data' array, in array order; a fetch
+    without any gives one row with a NULL position.  Elements of other days are
+    still among them; `of_requested_day` tells them apart.
+    """
+    good = F.when(F.col("http_status") == 200, strict_array(F.col("body"), ".data"))
+    # Behind a one-row explode, the filters and columns that follow cannot repeat the parsing.
+    fetches = spread(feed).select("fetch_id", *GROUP_KEYS, "fetched_at", "http_status",
+                                  F.explode_outer(F.array(F.struct(good.alias("data")))).alias("body"))
+    outcome = (F.when(F.col("http_status").isNull(), "timeout").when(F.col("http_status") != 200, "server_error")
+               .when(F.col("body.data").isNotNull(), "ok").otherwise("unusable"))
+    return (fetches.select("fetch_id", *GROUP_KEYS, "fetched_at", "http_status", outcome.alias("outcome"),
+                           F.posexplode_outer("body.data").alias("position", "element"))
+            .withColumn("position", F.col("position").cast("int")))
+
+
 def classify_fetches(feed: DataFrame) -> DataFrame:
     """Feed rows without their bodies, with an outcome."""
     return spread(feed).select("fetch_id", *GROUP_KEYS, "fetched_at", "http_status",
@@ -121,16 +139,23 @@ def day_records(fetches: DataFrame, day_filter: bool = True) -> DataFrame:
     data = strict_array(F.col("body"), ".data")
     rows = fetches.select("fetch_id", *GROUP_KEYS, "fetched_at",
                           F.posexplode(data).alias("position", "element"))
-    from_text = as_string(get(F.col("element"), "$.from"))
-    rows = rows.withColumn("from_text", from_text)
+    rows = rows.withColumn("from_text", from_text())
     if day_filter:
-        filtered = F.col("dataset").isin(NATIONAL_GENERATION, REGIONAL)
-        day = F.date_format("batch_date", "yyyy-MM-dd")
-        keep = ~filtered | F.col("from_text").isNull() | F.col("from_text").startswith(day)
-        rows = rows.where(keep)
+        rows = rows.where(of_requested_day(F.col("from_text")))
     return rows.withColumn("position", F.col("position").cast("int"))
 
 
+def from_text() -> Column:
+    """The text of a record's 'from'; NULL when it is none."""
+    return as_string(get(F.col("element"), "$.from"))
+
+
+def of_requested_day(text: Column) -> Column:
+    """Whether a record with this 'from' text is kept for the day that was asked for."""
+    filtered = F.col("dataset").isin(NATIONAL_GENERATION, REGIONAL)
+    return ~filtered | text.isNull() | text.startswith(F.date_format("batch_date", "yyyy-MM-dd"))
+
+
 def ingest_feed_days(feed: DataFrame) -> DataFrame:
     """Records of each day's chosen fetch, day-filtered, with position, 'from' text and JSON text."""
     recs = day_records(chosen_fetches(feed))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.constants import INTENSITY_INDEX_VALUES, NATIONAL_GENERATION, NATIONAL_INTENSITY, REGIONAL
-from gridmetrics.functions.jsonvalues import as_array, as_float, as_int32, as_string, get, is_json_null
+from gridmetrics.functions.jsonvalues import as_array, as_float, as_int32, as_string, get, is_json_null, once
 
 SHARE_MIN, SHARE_MAX = 0.0, 100.0
 KEYS = ["dataset", "batch_date", "region_group", "position"]
@@ -26,11 +26,14 @@ def _ok(c: Column) -> Column:
 
 # -- typed reads ---------------------------------------------------------------------------------
 def _typed_intensity(obj: Column) -> Column:
-    actual_raw = get(obj, "$.actual")
-    actual = as_int32(actual_raw)
-    actual_ok = actual_raw.isNull() | _ok(is_json_null(actual_raw)) | actual.isNotNull()
-    return F.struct(as_int32(get(obj, "$.forecast")).alias("forecast"), actual.alias("actual"),
-                    actual_ok.alias("actual_ok"), as_string(get(obj, "$.index")).alias("index"))
+    def read(o: Column) -> Column:
+        actual_raw = get(o, "$.actual")
+        actual = as_int32(actual_raw)
+        actual_ok = actual_raw.isNull() | _ok(is_json_null(actual_raw)) | actual.isNotNull()
+        return F.struct(as_int32(get(o, "$.forecast")).alias("forecast"), actual.alias("actual"),
+                        actual_ok.alias("actual_ok"), as_string(get(o, "$.index")).alias("index"))
+
+    return once(obj, read)
 
 
 def _typed_mix(mix: Column) -> Column:

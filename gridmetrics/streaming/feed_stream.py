@@ -81,10 +81,9 @@ class ChosenFetches:
         return (fetches.groupBy(*KEYS).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("b"))
                 .select(*KEYS, F.col("b.fetched_at").alias("fetched_at"), F.col("b.fetch_id").alias("fetch_id")))
 
-    def newer(self, batch: DataFrame) -> DataFrame:
-        """Good fetches of the batch that are at least as late as what was chosen before."""
-        good = ingest.classify_fetches(batch).where(F.col("outcome") == "ok")
-        best = self._latest(good)
+    def newer(self, fetched: DataFrame) -> DataFrame:
+        """Good fetches among the parsed ones that are at least as late as what was chosen before."""
+        best = self._latest(_fetches(fetched).where(F.col("outcome") == "ok"))
         old = self.read().select(*KEYS, F.struct("fetched_at", "fetch_id").alias("old"))
         cond = [best[k].eqNullSafe(old[k]) for k in KEYS]
         j = best.join(old, cond, "left")
@@ -96,10 +95,25 @@ class ChosenFetches:
         chosen.select(*KEYS, "fetched_at", "fetch_id").hint("rebalance").write.mode("append").parquet(self.path)
 
 
-def _records_of(batch: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Records of the chosen fetches, parsed once and checkpointed: every dataset's checks read them."""
-    fetches = batch.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
-    return ingest.day_records(ingest.spread(fetches)).select(*KEYS, "position", "fetch_id", "element").checkpoint(eager=True)
+def _parsed(batch: DataFrame) -> DataFrame:
+    """The batch's fetches and records, parsed once and checkpointed: choices and checks read them again and again."""
+    return ingest.parsed_fetches(batch).checkpoint(eager=True)
+
+
+def _fetches(parsed: DataFrame) -> DataFrame:
+    """One row per parsed fetch."""
+    return parsed.where(F.coalesce("position", F.lit(0)) == 0)
+
+
+def _records(parsed: DataFrame) -> DataFrame:
+    """The parsed records of the days that were asked for."""
+    return (parsed.where(F.col("position").isNotNull() & ingest.of_requested_day(ingest.from_text()))
+            .select(*KEYS, "position", "fetch_id", "element"))
+
+
+def _records_of(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Records of the chosen fetches."""
+    return _records(parsed).join(F.broadcast(chosen.select("fetch_id")), "fetch_id", "left_semi")
 
 
 def _validated_rows(records: DataFrame) -> DataFrame:
@@ -114,10 +128,11 @@ def _validated_rows(records: DataFrame) -> DataFrame:
 def _apply_validated(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     """Validate the batch's newly chosen fetches into the validated zone; returns them."""
     state = ChosenFetches(spark, f"{root}/chosen")
-    chosen = state.newer(batch).checkpoint(eager=True)
+    parsed = _parsed(batch)
+    chosen = state.newer(parsed).checkpoint(eager=True)
     if chosen.isEmpty():
         return chosen
-    rows = _validated_rows(_records_of(batch, chosen))
+    rows = _validated_rows(_records_of(parsed, chosen))
     zones.write_days(rows, f"{root}/validated", KEYS, chosen.select(*KEYS))
     state.save(chosen)
     return chosen
@@ -193,11 +208,10 @@ def stream_daily_intensity(spark: SparkSession, feed_folder: str, root: str, che
 
 def quarantine_rows(batch: DataFrame) -> DataFrame:
     """Failed fetches, and rejected records of every good fetch, from one batch of fetches."""
-    classified = ingest.classify_fetches(batch)
-    bad = (classified.where(F.col("outcome") != "ok")
+    parsed = _parsed(batch)
+    bad = (_fetches(parsed).where(F.col("outcome") != "ok")
            .select("fetch_id", F.lit("fetch").alias("kind"), F.lit(None).cast("int").alias("position")))
-    good = batch.join(classified.where(F.col("outcome") == "ok").select("fetch_id"), "fetch_id", "left_semi")
-    recs = ingest.day_records(ingest.spread(good)).select(*KEYS, "position", "fetch_id", "element").checkpoint(eager=True)
+    recs = _records(parsed)
     out = bad
     for ds in (NATIONAL_INTENSITY, "national_generation_mix", REGIONAL):
         rej = (validation.assess(recs, ds).where(F.col("reason").isNotNull())
@@ -234,10 +248,11 @@ def stream_replace_days(spark: SparkSession, feed_folder: str, raw_regional: Dat
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         state = ChosenFetches(spark, f"{root}/chosen")
-        chosen = state.newer(batch).checkpoint(eager=True)
+        parsed = _parsed(batch)
+        chosen = state.newer(parsed).checkpoint(eager=True)
         if chosen.isEmpty():
             return
-        recs = _records_of(batch, chosen)
+        recs = _records_of(parsed, chosen)
         valid = validation.validate(recs, REGIONAL)
         new_rows = load.regional_rows(flatten.flatten_regional(valid), loaded_at).checkpoint(eager=True)
         touched = new_rows.select("batch_date").distinct()

@@ -10,6 +10,7 @@ import os
 from datetime import date, datetime
 
 from gridmetrics import schemas
+from gridmetrics.plans import ingest
 from gridmetrics.streaming import feed_stream
 
 D1 = date(2022, 1, 1)
@@ -74,3 +75,15 @@ def test_chosen_fetches_of_many_days_take_few_files(spark, tmp_root):
                                           for d in range(1, 31)], feed_stream.CHOSEN_SCHEMA))
     assert {r.fetch_id for r in state.read().collect()} == {3} and state.read().count() == 30
     assert sum(n.startswith("part-") for _, _, names in os.walk(state.path) for n in names) < 30
+
+
+def test_each_response_is_parsed_once(spark):
+    good = json.dumps({"data": [nat("00:00", 100, None), nat("00:30", 110, None)]})
+    bodies = [(200, good), (200, '{"data": []}'), (200, good + " made-up tail"), (500, good), (None, None)]
+    feed = spark.createDataFrame([(i, "national_intensity", None, D1, datetime(2022, 1, 2), status, body)
+                                  for i, (status, body) in enumerate(bodies)], schemas.FEED_RESPONSES)
+    parsed = ingest.parsed_fetches(feed)
+    assert sorted((r.fetch_id, r.outcome, r.position) for r in parsed.where("fetch_id < 1 OR position IS NULL").collect()) == [
+        (0, "ok", 0), (0, "ok", 1), (1, "ok", None), (2, "unusable", None), (3, "server_error", None), (4, "timeout", None)]
+    for rows in (parsed.where("outcome <> 'ok'"), ingest.classify_fetches(feed)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
