@@ -66,3 +66,18 @@ def test_facts_are_moved_and_sorted_before_their_keys_are_added(spark, data_dir)
     # Printed top-down: the fact's shuffle and sort stand below the joins with its dimensions.
     assert p.index("BroadcastHashJoin") < p.index("Sort [period_date") < p.index("Exchange hashpartitioning(period_date")
     assert p.index("AS generation_key") < p.index("Exchange hashpartitioning(period_date")
+
+
+def test_first_rows_are_rebalanced_without_collecting_them_in_memory(spark):
+    """More partitions than these, and each task that reads a file would hold its rows."""
+    from gridmetrics.operators.dedup import first_row_per_key
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "400")
+    try:
+        out = first_row_per_key(spark.range(4).selectExpr("id % 2 AS k", "id AS v"), ["k"], ["v"])
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, usual)
+    exchange = next(line for line in plan.splitlines() if "REBALANCE_PARTITIONS_BY_COL" in line)
+    assert ", 200)" in exchange
